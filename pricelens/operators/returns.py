@@ -1,12 +1,19 @@
 """Per-ticker returns, the equal-weighted portfolio return and its calendar labels.
 
-Ordering rows within a ticker is the one step that is naturally a window over a
-whole ticker.  A single ticker can hold a large share of a panel and deliver the
-same (ticker, date) many times, so ``log_returns`` never windows over raw rows:
-it windows over *runs* -- distinct (ticker, date, close) values -- and joins the
-result back to the rows by a unique row id.  The window then holds one entry per
-distinct close of a ticker and date however many copies were delivered, and the
-join key is unique, so no task receives a hot ticker or a hot group of copies.
+Ordering rows within a ticker is naturally a window over the whole ticker, and a
+single ticker can hold a large share of a panel and deliver the same (ticker,
+date) many times.  ``log_return_groups`` therefore never windows over raw rows:
+
+1. exact copies are collapsed into counted groups by a partial aggregate;
+2. the window runs over *runs* -- distinct (ticker, date, close) values -- so it
+   holds one entry per distinct close of a ticker and date, however many copies;
+3. each group learns whether it holds the first row of its run (smallest open,
+   then labels) and the close of the previous run.
+
+Inside a run every row but the first follows a row with the same close, so a
+group of n copies yields n returns of ln(1) = 0, except that the run's first row
+takes the previous run's close.  The portfolio mean is computed straight from
+the counted groups; ``log_returns`` expands them when every row must be listed.
 """
 
 from __future__ import annotations
@@ -14,16 +21,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.columns import as_date, col, iso_date, nan_to_null
+from pricelens.functions.columns import as_date, col, nan_to_null
+from pricelens.functions.multiset import expand_copies
 from pricelens.schema import DEFAULT_COLUMNS, PanelColumns
 
+RETURN_COLUMNS = ["ticker", "trade_date", "close_price", "quarter", "year", "PrevClose", "LogReturn"]
+
 
 def _close_as_double(df: DataFrame, name: str):
     return nan_to_null(col(name).cast("double"))
 
 
+def log_return_groups(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Log returns as counted groups: the columns of ``log_returns`` plus ``copies``."""
+    rows = panel.select(
+        col(cols.ticker).alias("ticker"),
+        as_date(panel, cols.date).alias("trade_date"),
+        _close_as_double(panel, cols.close).alias("close_price"),
+        col(cols.open).cast("double").alias("open_price"),
+        col(cols.quarter).cast("int").alias("quarter"),
+        col(cols.year).cast("int").alias("year"),
+    ).where(F.col("ticker").isNotNull() & F.col("trade_date").isNotNull())
+    groups = rows.groupBy("ticker", "trade_date", "close_price", "open_price", "quarter", "year").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    order = Window.partitionBy("ticker").orderBy("trade_date", F.col("close_price").asc_nulls_first())
+    runs = (
+        groups.groupBy("ticker", "trade_date", "close_price")
+        .agg(F.min(F.struct("open_price", "quarter", "year")).alias("first"))
+        .withColumn("run_prev", F.lag("close_price").over(order))
+    )
+    g, r = groups.alias("g"), runs.alias("r")
+    joined = g.join(
+        r,
+        (F.col("g.ticker") == F.col("r.ticker"))
+        & (F.col("g.trade_date") == F.col("r.trade_date"))
+        & F.col("g.close_price").eqNullSafe(F.col("r.close_price")),
+    )
+    is_first = F.struct(F.col("g.open_price"), F.col("g.quarter"), F.col("g.year")).eqNullSafe(F.col("r.first"))
+    first = F.when(is_first, 1).otherwise(0)
+    entries = F.array(
+        F.struct(F.col("r.run_prev").alias("PrevClose"), first.cast("long").alias("copies")),
+        F.struct(F.col("g.close_price").alias("PrevClose"), (F.col("g.copies") - first).cast("long").alias("copies")),
+    )
+    out = joined.select(
+        F.col("g.ticker").alias("ticker"),
+        F.col("g.trade_date").alias("trade_date"),
+        F.col("g.close_price").alias("close_price"),
+        F.col("g.quarter").alias("quarter"),
+        F.col("g.year").alias("year"),
+        F.inline(entries),
+    ).where(F.col("PrevClose").isNotNull() & (F.col("copies") > 0))
+    return out.select(
+        *RETURN_COLUMNS[:6],
+        F.ln(F.try_divide(F.col("close_price"), F.col("PrevClose"))).alias("LogReturn"),
+        "copies",
+    )
+
+
 def log_returns(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """Per-ticker log returns from consecutive closes.
+    """Per-ticker log returns from consecutive closes, one row per kept panel row.
 
     Rows need a non-NULL ticker and an ISO date; NaN closes count as NULL.  Within
     a ticker, rows are ordered by date, close and open (ascending, NULL first) and
@@ -31,51 +88,24 @@ def log_returns(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataF
     first row of each ticker and the row after a NULL close) are dropped;
     LogReturn is ln(close / PrevClose), NULL when that is undefined.  Repeated
     rows remain separate rows.
-
-    Columns: ticker, trade_date (date), close_price, quarter, year, PrevClose, LogReturn.
     """
-    rows = (
-        panel.select(
-            col(cols.ticker).alias("ticker"),
-            as_date(panel, cols.date).alias("trade_date"),
-            _close_as_double(panel, cols.close).alias("close_price"),
-            col(cols.open).cast("double").alias("__open"),
-            col(cols.quarter).cast("int").alias("quarter"),
-            col(cols.year).cast("int").alias("year"),
-        )
-        .where(F.col("ticker").isNotNull() & F.col("trade_date").isNotNull())
-        .withColumn("__rid", F.monotonically_increasing_id())
-    )
-    # One entry per run of equal (ticker, date, close); the run's first row is the
-    # one with the smallest open (NULL first, NaN last), ties broken by labels and id.
-    runs = rows.groupBy("ticker", "trade_date", "close_price").agg(
-        F.min(F.struct("__open", "quarter", "year", "__rid")).getField("__rid").alias("__rid")
-    )
-    order = Window.partitionBy("ticker").orderBy("trade_date", F.col("close_price").asc_nulls_first())
-    firsts = runs.select(
-        "__rid",
-        F.lag("close_price").over(order).alias("__run_prev"),
-        F.lit(True).alias("__first"),
-    )
-    joined = rows.join(firsts, "__rid", "left")
-    # Inside a run every row but the first follows a row with the same close.
-    prev = F.when(F.col("__first"), F.col("__run_prev")).otherwise(F.col("close_price"))
-    return (
-        joined.select(
-            "ticker", "trade_date", "close_price", "quarter", "year", prev.alias("PrevClose")
-        )
-        .where(F.col("PrevClose").isNotNull())
-        .withColumn("LogReturn", F.ln(F.try_divide(F.col("close_price"), F.col("PrevClose"))))
-    )
+    return expand_copies(log_return_groups(panel, cols), "copies").select(*RETURN_COLUMNS)
 
 
 def portfolio_returns(returns: DataFrame, date_col: str = "trade_date", value_col: str = "LogReturn") -> DataFrame:
     """Equal-weighted portfolio return per date: the mean of that date's log returns.
 
     Each row counts once, so a repeated row weighs twice; NULL returns are skipped
-    and a date whose returns are all NULL gets NULL.
+    and a date whose returns are all NULL gets NULL.  Counted groups (a
+    ``copies`` column) are weighted by their count without being expanded.
     """
-    return returns.groupBy(date_col).agg(F.avg(value_col).alias("PortfolioLogReturn"))
+    if "copies" not in returns.columns:
+        return returns.groupBy(date_col).agg(F.avg(value_col).alias("PortfolioLogReturn"))
+    value = F.col(value_col)
+    weight = F.when(value.isNotNull(), F.col("copies"))
+    return returns.groupBy(date_col).agg(
+        F.try_divide(F.sum(value * F.col("copies")), F.sum(weight)).alias("PortfolioLogReturn")
+    )
 
 
 def date_labels(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:

@@ -26,7 +26,7 @@ from pricelens.functions.rules import passes_all, preset_rules
 from pricelens.functions.stats import nearest_rank
 from pricelens.operators.returns import (
     entity_daily_close,
-    log_returns,
+    log_return_groups,
     portfolio_calendar,
     portfolio_returns,
 )
@@ -95,7 +95,7 @@ def add_var_svar(
 
 def portfolio_series(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
     """trade_date, quarter, year, PortfolioLogReturn: the labelled portfolio return series."""
-    return portfolio_calendar(portfolio_returns(log_returns(panel, cols)), panel, cols)
+    return portfolio_calendar(portfolio_returns(log_return_groups(panel, cols)), panel, cols)
 
 
 def stressed_returns(series: DataFrame, stress_years: Sequence[int] = STRESS_YEARS) -> DataFrame:

@@ -29,7 +29,7 @@ def log_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RT.portfolio_returns(RT.log_returns(panel(spark, data_dir)))
+    return RT.portfolio_returns(RT.log_return_groups(panel(spark, data_dir)))
 
 
 def portfolio_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:

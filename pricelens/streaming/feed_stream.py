@@ -29,7 +29,7 @@ from pricelens.functions.columns import col, iso_date
 from pricelens.functions.rules import fails_any, preset_rules
 from pricelens.operators import quality as Q
 from pricelens.operators.feed import latest_per_key
-from pricelens.operators.returns import log_returns, portfolio_returns
+from pricelens.operators.returns import log_return_groups, portfolio_returns
 from pricelens.schema import DEFAULT_COLUMNS, FEED_SCHEMA, PanelColumns
 
 LATEST_PAYLOAD = ["open_price", "close_price", "volume", "quarter", "year", "loaded_at", "batch_id"]
@@ -96,7 +96,7 @@ def start_portfolio_returns(stream: DataFrame, table_dir: str, checkpoint: str,
         _write_epoch(latest_per_key(batch, cols, LATEST_PAYLOAD), f"{table_dir}/changes", epoch_id)
         spark = batch.sparkSession
         current = latest_values(spark, table_dir, cols)
-        _write_epoch(portfolio_returns(log_returns(current, cols)), f"{table_dir}/portfolio", epoch_id)
+        _write_epoch(portfolio_returns(log_return_groups(current, cols)), f"{table_dir}/portfolio", epoch_id)
 
     return _start(stream, step, checkpoint, available_now)
 
