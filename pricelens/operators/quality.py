@@ -73,20 +73,24 @@ def transpose(df: DataFrame, by: Sequence[str] = (), name_col: str = "LogicalAtt
 # --------------------------------------------------------------------------- reports
 
 
+def _rule_entries(rules: Sequence[Rule], total: str, offset: int = 0, first_ordinal: int | None = None) -> list[Column]:
+    """Report entries (ordinal, label, pass, total, check type) for rules counted as ``__p<offset+i>``."""
+    start = offset if first_ordinal is None else first_ordinal
+    return [
+        F.struct(
+            F.lit(start + i).alias("ordinal"),
+            F.lit(r.label).alias("logical_attribute"),
+            F.col(f"__p{offset + i}").cast("bigint").alias("pass_count"),
+            F.col(total).cast("bigint").alias("total_count"),
+            F.lit(r.check_type).alias("check_type"),
+        )
+        for i, r in enumerate(rules)
+    ]
+
+
 def _counts_to_report(counts: DataFrame, rules: Sequence[Rule], total: str, checked_on, offset: int = 0) -> DataFrame:
     """Long report rows from a one-row frame of per-rule pass counts and a total."""
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(offset + i).alias("ordinal"),
-                F.lit(r.label).alias("logical_attribute"),
-                F.col(f"__p{offset + i}").cast("bigint").alias("pass_count"),
-                F.lit(r.check_type).alias("check_type"),
-            )
-            for i, r in enumerate(rules)
-        ]
-    )
-    long = counts.select(F.col(total).cast("bigint").alias("total_count"), F.inline(entries))
+    long = counts.select(F.inline(F.array(*_rule_entries(rules, total, offset))))
     return _finish_report(long, checked_on)
 
 
@@ -204,17 +208,29 @@ def consolidated_from_counts(counts: DataFrame, occurrences: DataFrame, complete
 
     ``counts`` holds the columns of ``rule_counts`` for completeness followed by
     the row rules.  Both inputs are additive, so counts gathered over separate
-    batches of rows can be summed first.
+    batches of rows can be summed first.  The two one-row summaries are joined
+    and turned into all report rows by a single ``inline``.
     """
     n_comp = len(completeness)
-    comp = _counts_to_report(counts, list(completeness), "__total", checked_on, offset=0)
-    rest = _counts_to_report(
-        counts.select("__total", *[F.col(f"__p{n_comp + i}").alias(f"__p{n_comp + 1 + i}")
-                                   for i in range(len(row_rules))]),
-        list(row_rules), "__total", checked_on, offset=n_comp + 1,
+    summary = occurrences.agg(
+        F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("__keys_total"),
+        F.count_if(F.col("occurrences") > 1).cast("bigint").alias("__keys_repeated"),
+    )
+    uniqueness = F.struct(
+        F.lit(n_comp).alias("ordinal"),
+        F.lit(" + ".join(keys)).alias("logical_attribute"),
+        (F.col("__keys_total") - F.col("__keys_repeated")).alias("pass_count"),
+        F.col("__keys_total").alias("total_count"),
+        F.lit(UNIQUENESS).alias("check_type"),
+    )
+    entries = (
+        _rule_entries(completeness, "__total")
+        + [uniqueness]
+        + _rule_entries(row_rules, "__total", offset=n_comp, first_ordinal=n_comp + 1)
     )
-    uniq = uniqueness_from_occurrences(occurrences, keys, checked_on, n_comp)
-    return _ordered(comp.unionByName(uniq).unionByName(rest))
+    # Both sides are single rows, so this join pairs exactly one row with one row.
+    long = counts.crossJoin(summary).select(F.inline(F.array(*entries)))
+    return _ordered(_finish_report(long, checked_on))
 
 
 def consolidated_report(df: DataFrame, checked_on: dt.date | None = None,

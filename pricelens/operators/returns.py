@@ -32,15 +32,20 @@ def _close_as_double(df: DataFrame, name: str):
     return nan_to_null(col(name).cast("double"))
 
 
+def _optional(df: DataFrame, name: str, dtype: str):
+    """The column cast to ``dtype``, or NULL when the panel lacks it (open prices are optional)."""
+    return col(name).cast(dtype) if name in df.columns else F.lit(None).cast(dtype)
+
+
 def log_return_groups(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Log returns as counted groups: the columns of ``log_returns`` plus ``copies``."""
     rows = panel.select(
         col(cols.ticker).alias("ticker"),
         as_date(panel, cols.date).alias("trade_date"),
         _close_as_double(panel, cols.close).alias("close_price"),
-        col(cols.open).cast("double").alias("open_price"),
-        col(cols.quarter).cast("int").alias("quarter"),
-        col(cols.year).cast("int").alias("year"),
+        _optional(panel, cols.open, "double").alias("open_price"),
+        _optional(panel, cols.quarter, "int").alias("quarter"),
+        _optional(panel, cols.year, "int").alias("year"),
     ).where(F.col("ticker").isNotNull() & F.col("trade_date").isNotNull())
     groups = rows.groupBy("ticker", "trade_date", "close_price", "open_price", "quarter", "year").agg(
         F.count(F.lit(1)).alias("copies")

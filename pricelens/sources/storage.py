@@ -8,8 +8,10 @@ temporary folder created when the setting is absent.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +55,10 @@ def read_report_files(spark: SparkSession, path: str, fmt: str = "csv") -> DataF
     if fmt == "csv":
         reader = reader.option("header", True).schema(data_schema)
     df = reader.load(path)
+    if "check_type" not in df.columns:
+        # A single dimension's folder: the dimension is named by the folder itself.
+        found = re.search(r"check_type=([^/]+)/?$", path)
+        df = df.withColumn("check_type", F.lit(unquote(found.group(1)) if found else None).cast("string"))
     return df.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in REPORT_SCHEMA.fields]
     )
