@@ -72,15 +72,27 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, exact: bool =
              accuracy: int = 10_000) -> DataFrame:
     """count, mean, std, min, quartiles, max per numeric column; NULL and NaN are skipped.
 
-    ``exact=False`` estimates the quartiles with a bounded sketch whose rank error
-    is 1 / ``accuracy`` of the count, for columns too large for exact quantiles.
+    Rows are turned into one (column, value) entry per numeric column and
+    aggregated per column, so every column's statistics come from one pass.
+    ``exact=False`` estimates the quartiles with a bounded sketch whose rank
+    error is 1 / ``accuracy`` of the count, for columns too large for exact
+    quantiles.
     """
     names = _numeric_columns(df, columns)
-    aggs = []
-    for i, c in enumerate(names):
-        aggs += summary_aggs(non_missing_value(col(c), df.schema[c].dataType), f"__{i}_", exact, accuracy)
-    stats = df.agg(*aggs)
-    return stats.select(F.inline(F.array(*[summary_struct(f"__{i}_", c) for i, c in enumerate(names)])))
+    entries = F.array(
+        *[F.struct(F.lit(i).alias("__i"), non_missing_value(col(c), df.schema[c].dataType).alias("v"))
+          for i, c in enumerate(names)]
+    )
+    long = df.select(F.inline(entries))
+    stats = long.groupBy("__i").agg(*summary_aggs(F.col("v"), "__s_", exact, accuracy))
+    # Columns without a single row still get their (empty) summary row.
+    grid = df.sparkSession.range(1).select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("__i"), F.lit(c).alias("column")) for i, c in enumerate(names)]))
+    )
+    return grid.join(stats, "__i", "left").select("column", summary_struct("__s_").alias("__s")).select(
+        "column", F.coalesce(F.col("__s.count"), F.lit(0)).cast("bigint").alias("count"),
+        "__s.mean", "__s.std", "__s.min", "__s.p25", "__s.p50", "__s.p75", "__s.max",
+    )
 
 
 def required_columns(df: DataFrame, required: Sequence[str] = ("ticker", "trade_date", "close_price", "volume")) -> DataFrame:
@@ -303,32 +315,44 @@ def top_entities(counts: DataFrame, k: int = 10, entity_col: str = "ticker", cou
 def correlation_pairs(df: DataFrame, columns: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation and pair count for every ordered pair of columns.
 
-    One aggregation computes each unordered pair once over rows where both values
-    are present; the mirror rows are filled from it.  The diagonal is 1 unless NULL.
+    Each row is turned into one (pair, x, y) entry per unordered column pair
+    where both values are present, and a partial aggregate per pair follows
+    straight away, so only one small row per pair and task is shuffled.  The
+    mirror rows are filled from the unordered pair; the diagonal is 1 unless
+    NULL.  Correlation is NULL below two pairs or when either side is constant
+    over the pairs (tested with min < max, which rounding cannot fool).
     """
     columns = list(columns)
     names = list(names or columns)
+    k = len(columns)
+    unordered = [(i, j) for i in range(k) for j in range(i, k)]
+    pair_id = {pair: n for n, pair in enumerate(unordered)}
     values = [non_missing_value(col(c), df.schema[c].dataType) for c in columns]
     vals = df.select(*[v.alias(f"__v{i}") for i, v in enumerate(values)])
-    aggs = []
-    for i in range(len(columns)):
-        for j in range(i, len(columns)):
-            x, y = F.col(f"__v{i}"), F.col(f"__v{j}")
-            aggs.append(F.count_if(x.isNotNull() & y.isNotNull()).alias(f"__n{i}_{j}"))
-            aggs.append(guarded_corr(x, y).alias(f"__c{i}_{j}"))
-    stats = vals.agg(*aggs)
-    entries = []
-    for i in range(len(columns)):
-        for j in range(len(columns)):
-            a, b = min(i, j), max(i, j)
-            corr = F.col(f"__c{a}_{b}")
-            if i == j:
-                corr = F.when(corr.isNotNull(), F.lit(1.0))
-            entries.append(
-                F.struct(F.lit(names[i]).alias("a"), F.lit(names[j]).alias("b"),
-                         F.col(f"__n{a}_{b}").cast("bigint").alias("n"), corr.cast("double").alias("corr"))
-            )
-    return stats.select(F.inline(F.array(*entries)))
+    entries = F.array(
+        *[F.struct(F.lit(n).alias("pair"), F.col(f"__v{i}").alias("x"), F.col(f"__v{j}").alias("y"))
+          for (i, j), n in pair_id.items()]
+    )
+    long = vals.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    x, y = F.col("x"), F.col("y")
+    stats = long.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varying"),
+        F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("r"),
+    )
+    # All ordered pairs, as a fixed list of k * k literal rows on a one-row frame.
+    grid = df.sparkSession.range(1).select(
+        F.inline(F.array(*[
+            F.struct(F.lit(names[i]).alias("a"), F.lit(names[j]).alias("b"),
+                     F.lit(pair_id[(min(i, j), max(i, j))]).alias("pair"), F.lit(i == j).alias("diagonal"))
+            for i in range(k) for j in range(k)
+        ]))
+    )
+    valid = (F.col("n") >= 2) & F.col("varying")
+    corr = F.when(valid, F.when(F.col("diagonal"), F.lit(1.0)).otherwise(F.col("r")))
+    return grid.join(stats, "pair", "left").select(
+        "a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), corr.cast("double").alias("corr")
+    )
 
 
 def column_correlation(df: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:

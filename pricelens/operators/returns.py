@@ -4,16 +4,16 @@ Ordering rows within a ticker is naturally a window over the whole ticker, and a
 single ticker can hold a large share of a panel and deliver the same (ticker,
 date) many times.  ``log_return_groups`` therefore never windows over raw rows:
 
-1. exact copies are collapsed into counted groups by a partial aggregate;
-2. the window runs over *runs* -- distinct (ticker, date, close) values -- so it
-   holds one entry per distinct close of a ticker and date, however many copies;
-3. each group learns whether it holds the first row of its run (smallest open,
-   then labels) and the close of the previous run.
-
-Inside a run every row but the first follows a row with the same close, so a
-group of n copies yields n returns of ln(1) = 0, except that the run's first row
-takes the previous run's close.  The portfolio mean is computed straight from
-the counted groups; ``log_returns`` expands them when every row must be listed.
+1. exact copies are collapsed into counted groups by a partial aggregate, so a
+   hot group of copies shrinks to one row before any shuffle;
+2. one window per ticker runs over the distinct groups, ordered by date, close
+   and open, and gives each group the close of the group before it.
+
+Within a group of n identical rows the first row follows the previous group and
+the other n - 1 follow a row with the same close (a return of ln(1) = 0).  The
+ticker's window therefore holds one entry per distinct row of the ticker, not
+one per delivered copy.  The portfolio mean is computed straight from the
+counted groups; ``log_returns`` expands them when every row must be listed.
 """
 
 from __future__ import annotations
@@ -50,33 +50,20 @@ def log_return_groups(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) ->
     groups = rows.groupBy("ticker", "trade_date", "close_price", "open_price", "quarter", "year").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    order = Window.partitionBy("ticker").orderBy("trade_date", F.col("close_price").asc_nulls_first())
-    runs = (
-        groups.groupBy("ticker", "trade_date", "close_price")
-        .agg(F.min(F.struct("open_price", "quarter", "year")).alias("first"))
-        .withColumn("run_prev", F.lag("close_price").over(order))
-    )
-    g, r = groups.alias("g"), runs.alias("r")
-    joined = g.join(
-        r,
-        (F.col("g.ticker") == F.col("r.ticker"))
-        & (F.col("g.trade_date") == F.col("r.trade_date"))
-        & F.col("g.close_price").eqNullSafe(F.col("r.close_price")),
+    order = Window.partitionBy("ticker").orderBy(
+        "trade_date",
+        F.col("close_price").asc_nulls_first(),
+        F.col("open_price").asc_nulls_first(),
+        F.col("quarter").asc_nulls_first(),
+        F.col("year").asc_nulls_first(),
     )
-    is_first = F.struct(F.col("g.open_price"), F.col("g.quarter"), F.col("g.year")).eqNullSafe(F.col("r.first"))
-    first = F.when(is_first, 1).otherwise(0)
     entries = F.array(
-        F.struct(F.col("r.run_prev").alias("PrevClose"), first.cast("long").alias("copies")),
-        F.struct(F.col("g.close_price").alias("PrevClose"), (F.col("g.copies") - first).cast("long").alias("copies")),
+        F.struct(F.col("__prev").alias("PrevClose"), F.lit(1).cast("long").alias("copies")),
+        F.struct(F.col("close_price").alias("PrevClose"), (F.col("copies") - 1).alias("copies")),
+    )
+    out = groups.withColumn("__prev", F.lag("close_price").over(order)).select("ticker", "trade_date", "close_price", "quarter", "year", F.inline(entries)).where(
+        F.col("PrevClose").isNotNull() & (F.col("copies") > 0)
     )
-    out = joined.select(
-        F.col("g.ticker").alias("ticker"),
-        F.col("g.trade_date").alias("trade_date"),
-        F.col("g.close_price").alias("close_price"),
-        F.col("g.quarter").alias("quarter"),
-        F.col("g.year").alias("year"),
-        F.inline(entries),
-    ).where(F.col("PrevClose").isNotNull() & (F.col("copies") > 0))
     return out.select(
         *RETURN_COLUMNS[:6],
         F.ln(F.try_divide(F.col("close_price"), F.col("PrevClose"))).alias("LogReturn"),
@@ -114,7 +101,11 @@ def portfolio_returns(returns: DataFrame, date_col: str = "trade_date", value_co
 
 
 def date_labels(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """Per ISO trading date, the smallest stored (year, quarter) pair with both labels set."""
+    """Per ISO trading date, the smallest stored (year, quarter) pair with both labels set.
+
+    The pair is packed into one long that orders like the pair, so the minimum is
+    a plain hash aggregate.
+    """
     return (
         panel.select(
             as_date(panel, cols.date).alias("trade_date"),
@@ -123,7 +114,21 @@ def date_labels(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataF
         )
         .where(F.col("trade_date").isNotNull() & F.col("y").isNotNull() & F.col("q").isNotNull())
         .groupBy("trade_date")
-        .agg(F.min(F.struct("y", "q")).alias("__label"))
+        .agg(F.min(pack_pair(F.col("y"), F.col("q"))).alias("__label"))
+        .select("trade_date", unpack_pair(F.col("__label")).alias("__label"))
+    )
+
+
+def pack_pair(high, low):
+    """Two ints packed into one long whose order is the order of (high, low)."""
+    return high.cast("long") * F.lit(1 << 32) + (low.cast("long") + F.lit(1 << 31))
+
+
+def unpack_pair(packed):
+    """struct(y, q) from a long made by ``pack_pair``."""
+    return F.struct(
+        F.shiftright(packed, 32).cast("int").alias("y"),
+        ((packed - F.shiftleft(F.shiftright(packed, 32), 32)) - F.lit(1 << 31)).cast("int").alias("q"),
     )
 
 

@@ -49,10 +49,27 @@ def _in_years(year: Column, years: Sequence[int] | None) -> Column:
     return F.coalesce(year.isin(*years), F.lit(False))
 
 
-def _rolling_quantile(losses: Column, min_obs: int, confidence: float) -> Column:
-    sorted_losses = F.array_sort(losses)
-    n = F.size(sorted_losses)
-    return F.when(n >= min_obs, nearest_rank(sorted_losses, n, confidence))
+def _quantile_of_sorted(sorted_col: str, min_obs: int, confidence: float) -> Column:
+    n = F.size(F.col(sorted_col))
+    return F.when(n >= min_obs, nearest_rank(F.col(sorted_col), n, confidence))
+
+
+def _reachable_rows(series: DataFrame, report: Column, order: Window, partition: Window, window: int) -> DataFrame:
+    """Drop rows that no reported row's windows can reach.
+
+    A reported row looks back ``window`` rows, so rows more than ``window``
+    positions before the first reported row of their partition are only needed
+    when stressed (the stressed window skips over unstressed rows).
+    """
+    ranked = series.withColumn("__rn", F.row_number().over(order)).withColumn(
+        "__report", F.coalesce(report, F.lit(False))
+    )
+    first = F.min(F.when(F.col("__report"), F.col("__rn"))).over(partition)
+    return (
+        ranked.withColumn("__first", first)
+        .where(F.col("__stressed") | (F.col("__rn") >= F.col("__first") - window))
+        .drop("__rn", "__report", "__first")
+    )
 
 
 def add_var_svar(
@@ -61,6 +78,7 @@ def add_var_svar(
     date_col: str = "trade_date",
     stressed: Column | None = None,
     group_keys: Sequence[str] = (),
+    report: Column | None = None,
     window: int = WINDOW,
     var_min_obs: int = VAR_MIN_OBS,
     svar_min_obs: int = SVAR_MIN_OBS,
@@ -71,25 +89,43 @@ def add_var_svar(
 
     ``stressed`` flags the rows that form the stressed sample; SVaR is NULL on
     other rows and where fewer than ``svar_min_obs`` stressed losses precede.  VaR
-    is NULL where fewer than ``var_min_obs`` losses precede.
+    is NULL where fewer than ``var_min_obs`` losses precede.  When ``report`` is
+    given only rows where it holds are returned, and rows no returned window can
+    reach are dropped before the windows run.
+
+    Both windows share one partitioning: the stressed window orders rows by their
+    running count of stressed rows and takes the ``window`` counts before the
+    row's own, which is exactly the previous ``window`` stressed rows.
     """
     stressed = F.lit(False) if stressed is None else F.coalesce(stressed, F.lit(False))
     keys = [col(k) for k in group_keys]
+    partition = Window.partitionBy(*keys)
+    order = partition.orderBy(date_col)
     loss = -F.col(return_col)
-    all_rows = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(-window, -1)
-    stressed_rows = Window.partitionBy(*keys, F.col("__stressed")).orderBy(date_col).rowsBetween(-window, -1)
     scale = F.sqrt(F.lit(float(horizon_days)))
-    out = (
-        series.withColumn("__stressed", stressed)
-        .withColumn("__var", _rolling_quantile(F.collect_list(loss).over(all_rows), var_min_obs, confidence))
-        .withColumn("__svar", _rolling_quantile(F.collect_list(loss).over(stressed_rows), svar_min_obs, confidence))
+    out = series.withColumn("__stressed", stressed)
+    if report is not None:
+        out = _reachable_rows(out, report, order, partition, window)
+    out = out.withColumn(
+        "__sidx", F.sum(F.col("__stressed").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("__losses", F.collect_list(loss).over(order.rowsBetween(-window, -1)))
+    by_stressed = partition.orderBy("__sidx").rangeBetween(-window, -1)
+    out = out.withColumn("__slosses", F.collect_list(F.when(F.col("__stressed"), loss)).over(by_stressed))
+    if report is not None:
+        out = out.where(report)
+    # Sorted once into their own columns, then indexed.
+    out = out.withColumn("__sorted", F.array_sort("__losses")).withColumn(
+        "__ssorted", F.when(F.col("__stressed"), F.array_sort("__slosses"))
+    )
+    out = out.withColumn("__var", _quantile_of_sorted("__sorted", var_min_obs, confidence)).withColumn(
+        "__svar", F.when(F.col("__stressed"), _quantile_of_sorted("__ssorted", svar_min_obs, confidence))
     )
     return out.select(
         *series.columns,
         F.col("__var").alias(VAR_COLUMNS[0]),
         (scale * F.col("__var")).alias(VAR_COLUMNS[1]),
-        F.when(F.col("__stressed"), F.col("__svar")).alias(SVAR_COLUMNS[0]),
-        F.when(F.col("__stressed"), scale * F.col("__svar")).alias(SVAR_COLUMNS[1]),
+        F.col("__svar").alias(SVAR_COLUMNS[0]),
+        (scale * F.col("__svar")).alias(SVAR_COLUMNS[1]),
     )
 
 
@@ -114,8 +150,9 @@ def var_svar(
     ``report_years=None`` reports every such date.  History before the reported
     years still fills the windows.
     """
-    out = add_var_svar(series, stressed=_in_years(F.col("year"), stress_years), **params)
-    return out.where(F.col(VAR_COLUMNS[0]).isNotNull() & _in_years(F.col("year"), report_years)).select(
+    report = None if report_years is None else _in_years(F.col("year"), report_years)
+    out = add_var_svar(series, stressed=_in_years(F.col("year"), stress_years), report=report, **params)
+    return out.where(F.col(VAR_COLUMNS[0]).isNotNull()).select(
         "trade_date", "quarter", "year", "PortfolioLogReturn", *VAR_COLUMNS, *SVAR_COLUMNS
     )
 
@@ -182,8 +219,8 @@ def entity_var(
     )
     cal_year = F.year("trade_date")
     out = add_var_svar(returns, return_col="r", stressed=_in_years(cal_year, stress_years),
-                       group_keys=["ticker"], **params)
-    return out.where(F.col(VAR_COLUMNS[0]).isNotNull() & _in_years(cal_year, report_years)).select(
+                       group_keys=["ticker"], report=_in_years(cal_year, report_years), **params)
+    return out.where(F.col(VAR_COLUMNS[0]).isNotNull()).select(
         "ticker", "trade_date", *VAR_COLUMNS, *SVAR_COLUMNS
     )
 
