@@ -35,8 +35,15 @@ def is_numeric_type(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.NumericType)
 
 
-def is_present(c: Column, tokens: tuple[str, ...] = MISSING_TEXT_TOKENS) -> Column:
-    """True when the value is neither NULL nor one of ``tokens`` in its text form."""
+def is_present(c: Column, tokens: tuple[str, ...] = MISSING_TEXT_TOKENS, dtype: T.DataType | None = None) -> Column:
+    """True when the value is neither NULL nor one of ``tokens`` in its text form.
+
+    The text form of a number, date or boolean never spells a token, so for
+    columns of a known non-text type only NULL is tested and nothing is formatted.
+    """
+    if dtype is not None and not isinstance(dtype, T.StringType):
+        if not any(t.strip().lstrip("+-").replace(".", "", 1).isdigit() for t in tokens):
+            return c.isNotNull()
     return c.isNotNull() & ~c.cast("string").isin(*tokens)
 
 

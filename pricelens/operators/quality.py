@@ -45,7 +45,7 @@ def _date_lit(checked_on: dt.date | None) -> Column:
 def present_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One wide row: per column, the values that are neither NULL nor the text NULL/Null/null."""
     columns = list(columns or df.columns)
-    return df.agg(*[F.count_if(is_present(col(c))).alias(c) for c in columns])
+    return df.agg(*[F.count_if(is_present(col(c), dtype=df.schema[c].dataType)).alias(c) for c in columns])
 
 
 def total_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -137,7 +137,7 @@ def rule_report(df: DataFrame, rules: Sequence[Rule], checked_on: dt.date | None
 
 
 def completeness_rules(df: DataFrame, columns: Sequence[str] | None = None) -> list[Rule]:
-    return [Rule(c, COMPLETENESS, is_present(col(c))) for c in (columns or df.columns)]
+    return [Rule(c, COMPLETENESS, is_present(col(c), dtype=df.schema[c].dataType)) for c in (columns or df.columns)]
 
 
 def completeness_report(df: DataFrame, checked_on: dt.date | None = None,
@@ -189,9 +189,11 @@ def uniqueness_report(df: DataFrame, checked_on: dt.date | None = None,
     return _ordered(_uniqueness(df, keys, checked_on, 0))
 
 
-def report_rules(columns: Sequence[str], cols: PanelColumns = DEFAULT_COLUMNS) -> tuple[list[Rule], list[Rule]]:
+def report_rules(columns: Sequence[str], cols: PanelColumns = DEFAULT_COLUMNS,
+                 schema: T.StructType | None = None) -> tuple[list[Rule], list[Rule]]:
     """Completeness rules for ``columns`` and the twelve validity and conformity rules."""
-    completeness = [Rule(c, COMPLETENESS, is_present(col(c))) for c in columns]
+    types = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
+    completeness = [Rule(c, COMPLETENESS, is_present(col(c), dtype=types.get(c))) for c in columns]
     row_rules = validity_rules(cols) + conformity_rules(cols)
     check_unique_labels(completeness + row_rules)
     return completeness, row_rules
@@ -241,7 +243,7 @@ def consolidated_report(df: DataFrame, checked_on: dt.date | None = None,
     Completeness, validity and conformity counts come from one aggregation over
     the panel; uniqueness groups the two key columns in a second, narrow scan.
     """
-    completeness, row_rules = report_rules(list(columns or df.columns), cols)
+    completeness, row_rules = report_rules(list(columns or df.columns), cols, df.schema)
     counts = _rule_counts(df, completeness + row_rules)
     return consolidated_from_counts(counts, key_counts(df, cols.key), completeness, row_rules, cols.key, checked_on)
 

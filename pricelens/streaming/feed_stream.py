@@ -112,7 +112,7 @@ def portfolio_from_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _report_rules(cols: PanelColumns):
-    return Q.report_rules(cols.core, cols)
+    return Q.report_rules(cols.core, cols, FEED_SCHEMA)
 
 
 def start_report_counts(stream: DataFrame, out_dir: str, checkpoint: str, cols: PanelColumns = DEFAULT_COLUMNS,
