@@ -1,4 +1,4 @@
-"""Statistical column expressions: percentages, quantiles and guarded correlation."""
+"""Statistical column expressions: percentages, nearest-rank quantiles and summaries."""
 
 from __future__ import annotations
 
@@ -26,11 +26,6 @@ def percent_double(count: Column, total: Column) -> Column:
     return F.try_divide(count.cast("double") * F.lit(100.0), total.cast("double"))
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    """A double rounded half up to ``places`` decimals (through an exact decimal)."""
-    return F.round(c.cast("decimal(38,18)"), places).cast("double")
-
-
 def nearest_rank(sorted_values: Column, n: Column, confidence: float) -> Column:
     """The k-th smallest element, counting from 1, with k = ceil(confidence * n).
 
@@ -41,21 +36,6 @@ def nearest_rank(sorted_values: Column, n: Column, confidence: float) -> Column:
     return F.get(sorted_values, k - 1)
 
 
-def guarded_corr(x: Column, y: Column) -> Column:
-    """Pearson correlation over rows where both values are non-NULL.
-
-    NULL when fewer than two pairs exist or when either side is constant over the
-    pairs, which is tested with min < max rather than with a variance that rounding
-    can leave slightly above zero.
-    """
-    both = x.isNotNull() & y.isNotNull()
-    xs = F.when(both, x)
-    ys = F.when(both, y)
-    varying = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
-    value = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.when((F.count_if(both) >= 2) & varying, value)
-
-
 def summary_aggs(value: Column, prefix: str, exact: bool = True, accuracy: int = 10_000) -> list[Column]:
     """Aggregates count, mean, std, min, p25, p50, p75, max of a double column.
 
@@ -77,9 +57,6 @@ def summary_aggs(value: Column, prefix: str, exact: bool = True, accuracy: int =
     ]
 
 
-SUMMARY_FIELDS = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-
-
 def summary_struct(prefix: str, name: str | None = None) -> Column:
     """Struct of one column's summary from the aggregates of ``summary_aggs``."""
     q = F.col(f"{prefix}q")

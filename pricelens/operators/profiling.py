@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricelens.functions.columns import (
     as_date,
@@ -22,13 +21,10 @@ from pricelens.functions.columns import (
     non_missing_value,
     simple_type_name,
 )
-from pricelens.functions.stats import guarded_corr, percent_double, summary_aggs, summary_struct
+from pricelens.functions.stats import percent_double, summary_aggs, summary_struct
 from pricelens.operators.quality import duplicate_surplus, key_counts
 from pricelens.schema import DEFAULT_COLUMNS, PanelColumns
 
-HISTOGRAM_COLUMNS = ["bin", "lower", "upper", "count"]
-
-
 def _numeric_columns(df: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
     names = list(columns) if columns is not None else df.columns
     return [c for c in names if is_numeric_type(df.schema[c].dataType)]

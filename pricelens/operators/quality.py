@@ -12,11 +12,10 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.functions.columns import as_date, col, is_missing, is_present, iso_date
+from pricelens.functions.columns import col, is_missing, is_present, iso_date
 from pricelens.functions.rules import (
     COMPLETENESS,
     UNIQUENESS,

@@ -2,18 +2,20 @@
 
 Ordering rows within a ticker is naturally a window over the whole ticker, and a
 single ticker can hold a large share of a panel and deliver the same (ticker,
-date) many times.  ``log_return_groups`` therefore never windows over raw rows:
+date) many times.  ``log_return_groups`` therefore never windows over a whole
+ticker's raw rows:
 
 1. exact copies are collapsed into counted groups by a partial aggregate, so a
    hot group of copies shrinks to one row before any shuffle;
-2. one window per ticker runs over the distinct groups, ordered by date, close
-   and open, and gives each group the close of the group before it.
-
-Within a group of n identical rows the first row follows the previous group and
-the other n - 1 follow a row with the same close (a return of ln(1) = 0).  The
-ticker's window therefore holds one entry per distinct row of the ticker, not
-one per delivered copy.  The portfolio mean is computed straight from the
-counted groups; ``log_returns`` expands them when every row must be listed.
+2. the window that orders rows by close and open runs per (ticker, date), so a
+   window partition holds one trading day of one ticker;
+3. the first row of each day takes the last close of the ticker's previous day,
+   found by a window over one row per (ticker, date).
+
+Within a group of n identical rows the first row follows the row before the
+group and the other n - 1 follow a row with the same close (a return of
+ln(1) = 0).  The portfolio mean is computed straight from the counted groups;
+``log_returns`` expands them when every row must be listed.
 """
 
 from __future__ import annotations
@@ -50,18 +52,29 @@ def log_return_groups(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) ->
     groups = rows.groupBy("ticker", "trade_date", "close_price", "open_price", "quarter", "year").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    order = Window.partitionBy("ticker").orderBy(
-        "trade_date",
+    # Last close of each (ticker, date): NULL closes sort first, so it is the
+    # largest close, or NULL when the day has only NULL closes.
+    days = groups.groupBy("ticker", "trade_date").agg(F.max("close_price").alias("__last"))
+    days = days.select(
+        "ticker", "trade_date",
+        F.lag("__last").over(Window.partitionBy("ticker").orderBy("trade_date")).alias("__prev_day"),
+    )
+    within_day = Window.partitionBy("ticker", "trade_date").orderBy(
         F.col("close_price").asc_nulls_first(),
         F.col("open_price").asc_nulls_first(),
         F.col("quarter").asc_nulls_first(),
         F.col("year").asc_nulls_first(),
     )
+    ordered = groups.withColumn("__prev_in_day", F.lag("close_price").over(within_day)).withColumn(
+        "__pos", F.row_number().over(within_day)
+    )
+    joined = ordered.join(days, ["ticker", "trade_date"])
+    first_prev = F.when(F.col("__pos") == 1, F.col("__prev_day")).otherwise(F.col("__prev_in_day"))
     entries = F.array(
-        F.struct(F.col("__prev").alias("PrevClose"), F.lit(1).cast("long").alias("copies")),
+        F.struct(first_prev.alias("PrevClose"), F.lit(1).cast("long").alias("copies")),
         F.struct(F.col("close_price").alias("PrevClose"), (F.col("copies") - 1).alias("copies")),
     )
-    out = groups.withColumn("__prev", F.lag("close_price").over(order)).select("ticker", "trade_date", "close_price", "quarter", "year", F.inline(entries)).where(
+    out = joined.select("ticker", "trade_date", "close_price", "quarter", "year", F.inline(entries)).where(
         F.col("PrevClose").isNotNull() & (F.col("copies") > 0)
     )
     return out.select(

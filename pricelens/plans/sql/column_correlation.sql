@@ -1,5 +1,5 @@
 -- Pearson correlation of every pair of ratio columns.
-WITH v AS (SELECT CASE WHEN isnan(current_ratio) THEN NULL ELSE current_ratio END AS current_ratio, CASE WHEN isnan(debt_equity_ratio) THEN NULL ELSE debt_equity_ratio END AS debt_equity_ratio, CASE WHEN isnan(return_on_equity) THEN NULL ELSE return_on_equity END AS return_on_equity, CASE WHEN isnan(return_on_assets) THEN NULL ELSE return_on_assets END AS return_on_assets, CASE WHEN isnan(net_profit_margin) THEN NULL ELSE net_profit_margin END AS net_profit_margin, CASE WHEN isnan(gross_margin) THEN NULL ELSE gross_margin END AS gross_margin FROM daily_prices)
+WITH v AS (SELECT CASE WHEN (current_ratio::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE current_ratio END AS current_ratio, CASE WHEN (debt_equity_ratio::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE debt_equity_ratio END AS debt_equity_ratio, CASE WHEN (return_on_equity::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE return_on_equity END AS return_on_equity, CASE WHEN (return_on_assets::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE return_on_assets END AS return_on_assets, CASE WHEN (net_profit_margin::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE net_profit_margin END AS net_profit_margin, CASE WHEN (gross_margin::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE gross_margin END AS gross_margin FROM daily_prices)
 SELECT 'current_ratio' AS a, 'current_ratio' AS b, count_if(current_ratio IS NOT NULL AND current_ratio IS NOT NULL)::BIGINT AS n, CASE WHEN count_if(current_ratio IS NOT NULL AND current_ratio IS NOT NULL) >= 2
    AND min(CASE WHEN current_ratio IS NOT NULL THEN current_ratio END) < max(CASE WHEN current_ratio IS NOT NULL THEN current_ratio END)
    AND min(CASE WHEN current_ratio IS NOT NULL THEN current_ratio END) < max(CASE WHEN current_ratio IS NOT NULL THEN current_ratio END) THEN 1.0 END AS corr FROM v

@@ -1,5 +1,5 @@
 -- Per column: position, type, non-missing values and the row count.
-WITH c AS (SELECT count(*) AS t, count_if(NOT ticker IS NULL) AS n0, count_if(NOT trade_date IS NULL) AS n1, count_if(NOT (open_price IS NULL OR isnan(open_price))) AS n2, count_if(NOT (close_price IS NULL OR isnan(close_price))) AS n3, count_if(NOT (volume IS NULL OR isnan(volume))) AS n4, count_if(NOT quarter IS NULL) AS n5, count_if(NOT year IS NULL) AS n6, count_if(NOT (current_ratio IS NULL OR isnan(current_ratio))) AS n7, count_if(NOT (debt_equity_ratio IS NULL OR isnan(debt_equity_ratio))) AS n8, count_if(NOT (return_on_equity IS NULL OR isnan(return_on_equity))) AS n9, count_if(NOT (return_on_assets IS NULL OR isnan(return_on_assets))) AS n10, count_if(NOT (net_profit_margin IS NULL OR isnan(net_profit_margin))) AS n11, count_if(NOT (gross_margin IS NULL OR isnan(gross_margin))) AS n12 FROM daily_prices)
+WITH c AS (SELECT count(*) AS t, count_if(NOT ticker IS NULL) AS n0, count_if(NOT trade_date IS NULL) AS n1, count_if(NOT (open_price IS NULL OR (open_price::VARCHAR IN ('nan', '-nan')))) AS n2, count_if(NOT (close_price IS NULL OR (close_price::VARCHAR IN ('nan', '-nan')))) AS n3, count_if(NOT (volume IS NULL OR (volume::VARCHAR IN ('nan', '-nan')))) AS n4, count_if(NOT quarter IS NULL) AS n5, count_if(NOT year IS NULL) AS n6, count_if(NOT (current_ratio IS NULL OR (current_ratio::VARCHAR IN ('nan', '-nan')))) AS n7, count_if(NOT (debt_equity_ratio IS NULL OR (debt_equity_ratio::VARCHAR IN ('nan', '-nan')))) AS n8, count_if(NOT (return_on_equity IS NULL OR (return_on_equity::VARCHAR IN ('nan', '-nan')))) AS n9, count_if(NOT (return_on_assets IS NULL OR (return_on_assets::VARCHAR IN ('nan', '-nan')))) AS n10, count_if(NOT (net_profit_margin IS NULL OR (net_profit_margin::VARCHAR IN ('nan', '-nan')))) AS n11, count_if(NOT (gross_margin IS NULL OR (gross_margin::VARCHAR IN ('nan', '-nan')))) AS n12 FROM daily_prices)
 SELECT 1 AS position, 'ticker' AS column_name, 'string' AS data_type, n0::BIGINT AS non_missing, t::BIGINT AS rows FROM c
 UNION ALL
 SELECT 2 AS position, 'trade_date' AS column_name, 'string' AS data_type, n1::BIGINT AS non_missing, t::BIGINT AS rows FROM c

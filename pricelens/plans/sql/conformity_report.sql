@@ -4,9 +4,9 @@ WITH c AS (
     count(*) AS t,
     count_if(coalesce((regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')), false)) AS p0,
     count_if(coalesce((length(ticker) BETWEEN 1 AND 5), false)) AS p1,
-    count_if(coalesce((coalesce(NOT isnan(open_price), true)), false)) AS p2,
-    count_if(coalesce((coalesce(NOT isnan(close_price), true)), false)) AS p3,
-    count_if(coalesce((coalesce(NOT isnan(volume), true)), false)) AS p4
+    count_if(coalesce((coalesce(NOT (open_price::VARCHAR IN ('nan', '-nan')), true)), false)) AS p2,
+    count_if(coalesce((coalesce(NOT (close_price::VARCHAR IN ('nan', '-nan')), true)), false)) AS p3,
+    count_if(coalesce((coalesce(NOT (volume::VARCHAR IN ('nan', '-nan')), true)), false)) AS p4
   FROM daily_prices
 ),
 r AS (

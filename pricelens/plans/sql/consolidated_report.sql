@@ -24,9 +24,9 @@ WITH c AS (
     count_if(coalesce((open_price > 0 AND abs(open_price - close_price) / open_price < 0.5), false)) AS p19,
     count_if(coalesce((regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')), false)) AS p20,
     count_if(coalesce((length(ticker) BETWEEN 1 AND 5), false)) AS p21,
-    count_if(coalesce((coalesce(NOT isnan(open_price), true)), false)) AS p22,
-    count_if(coalesce((coalesce(NOT isnan(close_price), true)), false)) AS p23,
-    count_if(coalesce((coalesce(NOT isnan(volume), true)), false)) AS p24
+    count_if(coalesce((coalesce(NOT (open_price::VARCHAR IN ('nan', '-nan')), true)), false)) AS p22,
+    count_if(coalesce((coalesce(NOT (close_price::VARCHAR IN ('nan', '-nan')), true)), false)) AS p23,
+    count_if(coalesce((coalesce(NOT (volume::VARCHAR IN ('nan', '-nan')), true)), false)) AS p24
   FROM daily_prices
 ),
 keys AS (SELECT ticker, trade_date, count(*) AS n FROM daily_prices GROUP BY ticker, trade_date),

@@ -1,7 +1,7 @@
 -- Simple and log returns of the ten top tickers.
 WITH top AS (SELECT row_number() OVER (ORDER BY n DESC, ticker)::INT AS rank, ticker, n FROM (SELECT ticker, count(*)::BIGINT AS n FROM daily_prices WHERE ticker IS NOT NULL GROUP BY ticker) ORDER BY n DESC, ticker LIMIT 10),
 daily AS (
-  SELECT p.ticker, CASE WHEN regexp_full_match(p.trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(p.trade_date, '%Y-%m-%d')::DATE END AS trade_date, avg(CASE WHEN isnan(p.close_price) THEN NULL ELSE p.close_price END) AS close_price
+  SELECT p.ticker, CASE WHEN regexp_full_match(p.trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(p.trade_date, '%Y-%m-%d')::DATE END AS trade_date, avg(CASE WHEN (p.close_price::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE p.close_price END) AS close_price
   FROM daily_prices p WHERE p.ticker IN (SELECT ticker FROM top) AND CASE WHEN regexp_full_match(p.trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(p.trade_date, '%Y-%m-%d')::DATE END IS NOT NULL
   GROUP BY p.ticker, CASE WHEN regexp_full_match(p.trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(p.trade_date, '%Y-%m-%d')::DATE END
 ),

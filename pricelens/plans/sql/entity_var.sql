@@ -2,7 +2,7 @@
 WITH daily AS (
   SELECT ticker, CASE WHEN regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(trade_date, '%Y-%m-%d')::DATE END AS trade_date, avg(close_price) AS close_price
   FROM daily_prices
-  WHERE ticker IS NOT NULL AND close_price IS NOT NULL AND NOT isnan(close_price) AND CASE WHEN regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(trade_date, '%Y-%m-%d')::DATE END IS NOT NULL
+  WHERE ticker IS NOT NULL AND close_price IS NOT NULL AND NOT (close_price::VARCHAR IN ('nan', '-nan')) AND CASE WHEN regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(trade_date, '%Y-%m-%d')::DATE END IS NOT NULL
   GROUP BY ticker, CASE WHEN regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(trade_date, '%Y-%m-%d')::DATE END
 ),
 r0 AS (

@@ -1,5 +1,5 @@
 -- Histogram of closes, 100 bins.
-WITH vals AS (SELECT close_price AS v FROM daily_prices WHERE close_price IS NOT NULL AND NOT isnan(close_price)),
+WITH vals AS (SELECT close_price AS v FROM daily_prices WHERE close_price IS NOT NULL AND NOT (close_price::VARCHAR IN ('nan', '-nan'))),
 rng0 AS (SELECT min(v) AS lo0, max(v) AS hi0, count(*) AS n FROM vals),
 rng AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM rng0 WHERE n > 0),
 cnt AS (SELECT least(100, floor((v - lo) / (hi - lo) * 100)::INT + 1) AS bin, count(*) AS c FROM vals, rng GROUP BY 1),

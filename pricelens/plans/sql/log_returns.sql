@@ -1,7 +1,7 @@
 -- Per ticker log returns from consecutive closes.
 WITH rows AS (
   SELECT ticker, CASE WHEN regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(trade_date, '%Y-%m-%d')::DATE END AS trade_date,
-    CASE WHEN isnan(close_price) THEN NULL ELSE close_price END AS close_price,
+    CASE WHEN (close_price::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE close_price END AS close_price,
     open_price, quarter, year
   FROM daily_prices
 ),

@@ -6,5 +6,5 @@ SELECT count(*)::BIGINT AS rows, 13 AS columns, count(DISTINCT ticker)::BIGINT A
   count_if(close_price < 0)::BIGINT AS negative_close, count_if(close_price = 0)::BIGINT AS zero_close,
   count_if(volume < 0)::BIGINT AS negative_volume, d.duplicate_rows > 0 AS has_duplicates,
   count_if(close_price <= 0) > 0 AS has_nonpositive_close,
-  count_if(ticker IS NULL OR trade_date IS NULL OR (open_price IS NULL OR isnan(open_price)) OR (close_price IS NULL OR isnan(close_price)) OR (volume IS NULL OR isnan(volume)) OR quarter IS NULL OR year IS NULL OR (current_ratio IS NULL OR isnan(current_ratio)) OR (debt_equity_ratio IS NULL OR isnan(debt_equity_ratio)) OR (return_on_equity IS NULL OR isnan(return_on_equity)) OR (return_on_assets IS NULL OR isnan(return_on_assets)) OR (net_profit_margin IS NULL OR isnan(net_profit_margin)) OR (gross_margin IS NULL OR isnan(gross_margin))) > 0 AS has_missing
+  count_if(ticker IS NULL OR trade_date IS NULL OR (open_price IS NULL OR (open_price::VARCHAR IN ('nan', '-nan'))) OR (close_price IS NULL OR (close_price::VARCHAR IN ('nan', '-nan'))) OR (volume IS NULL OR (volume::VARCHAR IN ('nan', '-nan'))) OR quarter IS NULL OR year IS NULL OR (current_ratio IS NULL OR (current_ratio::VARCHAR IN ('nan', '-nan'))) OR (debt_equity_ratio IS NULL OR (debt_equity_ratio::VARCHAR IN ('nan', '-nan'))) OR (return_on_equity IS NULL OR (return_on_equity::VARCHAR IN ('nan', '-nan'))) OR (return_on_assets IS NULL OR (return_on_assets::VARCHAR IN ('nan', '-nan'))) OR (net_profit_margin IS NULL OR (net_profit_margin::VARCHAR IN ('nan', '-nan'))) OR (gross_margin IS NULL OR (gross_margin::VARCHAR IN ('nan', '-nan')))) > 0 AS has_missing
 FROM daily_prices, d GROUP BY d.duplicate_rows

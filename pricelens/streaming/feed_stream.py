@@ -19,7 +19,6 @@ table is resolved from the change folders, so late rows of any age still win.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -5,7 +5,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricelens.functions.multiset import expand_copies
 from pricelens.operators import returns as RT

@@ -147,3 +147,39 @@ def test_report_files_round_trip_per_dimension(spark, scratch_dir):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, report.collect()))
     validity = read_report_files(spark, os.path.join(path, "check_type=Validity"))
     assert validity.count() == 7
+
+
+def test_read_csv_panel_with_fixed_schema(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "panel.csv")
+    with open(path, "w") as fh:
+        fh.write(HEADER + "\n")
+        fh.write("AAA,2020-01-02,1.5,1.6,1000,1,2020,1,2,3,4,5,6\n")
+        fh.write("NA,2020/01/04,x,NaN,7,q,2020,,,,,,\n")
+    rows = X.read_csv_panel(spark, path).collect()
+    assert rows[0]["volume"] == 1000.0 and rows[0]["quarter"] == 1
+    assert rows[1]["ticker"] is None and rows[1]["open_price"] is None and rows[1]["close_price"] is None
+    assert rows[1]["quarter"] is None and rows[1]["trade_date"] == "2020/01/04"
+
+
+def test_quarantine_and_clean_tables_partition_the_panel(spark, data_root, scratch_dir):
+    from pricelens.plans import quality_jobs
+
+    data = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch_dir, "split")
+    clean = quality_jobs.quarantine_split_job(spark, data, out)
+    quarantined = quality_jobs.quarantine_table(spark, out)
+    total = spark.read.parquet(f"{data}/daily_prices.parquet").count()
+    assert clean.count() + quarantined.count() == total
+    assert quarantined.where("size(failed_rules) = 0").count() == 0
+
+
+def test_risk_files_read_back(spark, data_root, scratch_dir):
+    data = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch_dir, "files")
+    report = io_jobs.report_file_sink_job(spark, data, out_dir=out)
+    assert report.count() == 26
+    risk = io_jobs.risk_files(spark, out)
+    from pricelens.plans import risk_jobs
+
+    expected = risk_jobs.var_svar_run_job(spark, data, out_dir=os.path.join(scratch_dir, "risk"), show=False)
+    assert sorted(map(tuple, risk.collect())) == sorted(map(tuple, expected.collect()))
