@@ -174,11 +174,12 @@ def duplicate_summary(df: DataFrame, keys: Sequence[str] | None = None) -> DataF
     )
 
 
-def duplicate_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def duplicate_rows(df: DataFrame, keys: Sequence[str] | None = None, limit: int | None = None) -> DataFrame:
     """Every row whose key occurs more than once, with the number of rows sharing its key.
 
     Keys are counted with a partial aggregate and joined back with NULL-safe
-    equality; adaptive execution splits the partitions of a hot key.
+    equality; adaptive execution splits the partitions of a hot key.  ``limit``
+    keeps only the first rows in key order, for a quick look.
     """
     keys = list(keys or DEFAULT_COLUMNS.key)
     repeated = (
@@ -186,7 +187,10 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFram
         .select(*[col(k).alias(f"__k{i}") for i, k in enumerate(keys)], F.col("occurrences").alias("key_rows"))
     )
     cond = [col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
-    return df.join(repeated, cond, "inner").select(*[col(c) for c in df.columns], F.col("key_rows").cast("bigint"))
+    rows = df.join(repeated, cond, "inner").select(*[col(c) for c in df.columns], F.col("key_rows").cast("bigint"))
+    if limit is None:
+        return rows
+    return rows.orderBy(*[col(k).asc_nulls_first() for k in keys]).limit(limit)
 
 
 def sign_profile(df: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:

@@ -43,6 +43,16 @@ VAR_COLUMNS = ["VaR1Day99Rolling", "VaR10Day99Rolling"]
 SVAR_COLUMNS = ["SVaR1Day99Rolling", "SVaR10Day99Rolling"]
 
 
+def risk_inputs(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """The five columns risk reads: ticker, trade_date, close_price, quarter, year."""
+    return panel.select(*[col(c) for c in (cols.ticker, cols.date, cols.close, cols.quarter, cols.year)])
+
+
+def horizon_scaled(one_day: Column, horizon_days: int = HORIZON_DAYS) -> Column:
+    """A 1-day figure scaled to ``horizon_days`` by the square-root-of-time rule."""
+    return F.sqrt(F.lit(float(horizon_days))) * one_day
+
+
 def _in_years(year: Column, years: Sequence[int] | None) -> Column:
     if years is None:
         return F.lit(True)
@@ -102,7 +112,6 @@ def add_var_svar(
     partition = Window.partitionBy(*keys)
     order = partition.orderBy(date_col)
     loss = -F.col(return_col)
-    scale = F.sqrt(F.lit(float(horizon_days)))
     out = series.withColumn("__stressed", stressed)
     if report is not None:
         out = _reachable_rows(out, report, order, partition, window)
@@ -123,9 +132,9 @@ def add_var_svar(
     return out.select(
         *series.columns,
         F.col("__var").alias(VAR_COLUMNS[0]),
-        (scale * F.col("__var")).alias(VAR_COLUMNS[1]),
+        horizon_scaled(F.col("__var"), horizon_days).alias(VAR_COLUMNS[1]),
         F.col("__svar").alias(SVAR_COLUMNS[0]),
-        (scale * F.col("__svar")).alias(SVAR_COLUMNS[1]),
+        horizon_scaled(F.col("__svar"), horizon_days).alias(SVAR_COLUMNS[1]),
     )
 
 

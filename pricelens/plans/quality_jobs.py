@@ -59,24 +59,22 @@ def quarantine_split_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the clean and quarantine tables; return the clean table read back.
 
     Both tables come from one pass that tags each row with its failed rules; the
-    tagged rows are written once, split by a ``quarantined`` partition column, so
-    the panel is read a single time and no row can land in both tables.
+    tagged rows are written once, split into the folders ``table=clean`` and
+    ``table=quarantine``, so the panel is read a single time and no row can land
+    in both tables.
     """
     out = out_dir or run_dir(spark, "quarantine_split")
     p = panel(spark, data_dir)
     tagged = p.withColumn("failed_rules", failed_labels(preset_rules())).withColumn(
-        "quarantined", F.size("failed_rules") > 0
+        "table", F.when(F.size("failed_rules") > 0, "quarantine").otherwise("clean")
     )
-    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(out)
-    stored = spark.read.parquet(out)
-    clean = stored.where(~F.col("quarantined")).select(*p.columns)
-    return clean
+    tagged.write.mode("overwrite").partitionBy("table").parquet(out)
+    return spark.read.parquet(out).where(F.col("table") == "clean").select(*p.columns)
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined rows with their failed rule labels, from a quarantine_split output."""
-    stored = spark.read.parquet(out_dir)
-    return stored.where(F.col("quarantined")).drop("quarantined")
+    return spark.read.parquet(out_dir).where(F.col("table") == "quarantine").drop("table")
 
 
 def ticker_quality_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:

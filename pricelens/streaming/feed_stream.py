@@ -22,6 +22,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelens.functions.columns import col, iso_date
@@ -73,10 +74,48 @@ def start_latest_values(stream: DataFrame, table_dir: str, checkpoint: str, cols
     return _start(stream, step, checkpoint, available_now)
 
 
+def _last_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    """Epoch covered by the newest compacted snapshot, or None when there is none."""
+    try:
+        found = spark.read.parquet(f"{table_dir}/snapshots").agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+    return None if found is None else int(found)
+
+
 def latest_values(spark: SparkSession, table_dir: str, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """The latest-value table: one row per key, the latest load over all written epochs."""
-    changes = spark.read.parquet(f"{table_dir}/changes").drop("epoch")
-    return latest_per_key(changes, cols, LATEST_PAYLOAD).select(*cols.key, *LATEST_PAYLOAD)
+    """The latest-value table: one row per key, the latest load over all written epochs.
+
+    Reads the newest compacted snapshot, if any, plus the change folders of later
+    epochs, so the read cost follows the data since the last compaction.
+    """
+    upto = _last_snapshot(spark, table_dir)
+    changes = spark.read.parquet(f"{table_dir}/changes")
+    if upto is None:
+        rows = changes.drop("epoch")
+    else:
+        snapshot = spark.read.parquet(f"{table_dir}/snapshots").where(F.col("upto") == upto).drop("upto")
+        rows = snapshot.unionByName(changes.where(F.col("epoch") > upto).drop("epoch"))
+    return latest_per_key(rows, cols, LATEST_PAYLOAD).select(*cols.key, *LATEST_PAYLOAD)
+
+
+def compact_latest_values(spark: SparkSession, table_dir: str, upto_epoch: int,
+                          cols: PanelColumns = DEFAULT_COLUMNS) -> None:
+    """Write the latest values of all epochs up to ``upto_epoch`` as a snapshot.
+
+    ``upto_epoch`` must be a committed batch (for example the stream's last
+    progress ``batchId``).  The snapshot folder is written with overwrite, so
+    repeating a compaction replaces it; change folders are left in place.
+    """
+    previous = _last_snapshot(spark, table_dir)
+    changes = spark.read.parquet(f"{table_dir}/changes").where(F.col("epoch") <= upto_epoch)
+    if previous is None:
+        rows = changes.drop("epoch")
+    else:
+        snapshot = spark.read.parquet(f"{table_dir}/snapshots").where(F.col("upto") == previous).drop("upto")
+        rows = snapshot.unionByName(changes.where(F.col("epoch") > previous).drop("epoch"))
+    latest = latest_per_key(rows, cols, LATEST_PAYLOAD).select(*cols.key, *LATEST_PAYLOAD)
+    latest.write.mode("overwrite").parquet(f"{table_dir}/snapshots/upto={upto_epoch}")
 
 
 # --------------------------------------------------------------------------- portfolio

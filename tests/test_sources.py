@@ -183,3 +183,15 @@ def test_risk_files_read_back(spark, data_root, scratch_dir):
 
     expected = risk_jobs.var_svar_run_job(spark, data, out_dir=os.path.join(scratch_dir, "risk"), show=False)
     assert sorted(map(tuple, risk.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_onboard_into_database_and_append_reports(spark):
+    url = J.embedded_url("onboard_test")
+    stored = io_jobs.onboard_lines_to_database(spark, lines_frame(spark), url, "PANEL")
+    assert stored.count() == X.parse_extract_lines(lines_frame(spark)).count()
+    report = Q.validity_report(X.parse_extract_lines(lines_frame(spark)), dt.date(2026, 1, 2))
+    J.append_report(report, url, "DQ", run_id=1)
+    J.append_report(report, url, "DQ", run_id=2)
+    back = J.table_scan(spark, url, "DQ")
+    assert back.count() == 14 and back.columns[0] == "run_id"
+    assert dict(back.dtypes)["percentage_pass"] == "decimal(10,4)"

@@ -113,3 +113,18 @@ def test_feed_merge_is_idempotent(spark):
     twice = FD.merge_latest(once, feed)
     assert diff_rows(*spark_rows(once), *spark_rows(twice)) is None
     assert once.where(F.col("ticker") == "ZZZ").count() == 2 and once.where(F.col("ticker").isNull()).count() == 1
+
+
+def test_compaction_keeps_latest_values(spark, scratch_dir):
+    rows = made_up_feed(seed=17)
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "out")
+    write_loads(spark, landing, rows, range(3))
+    query = S.start_latest_values(stream_of(spark, landing), out, os.path.join(out, "_cp"))
+    run(query)
+    S.compact_latest_values(spark, out, query.lastProgress["batchId"])
+    write_loads(spark, landing, rows, range(3, 6))
+    run(S.start_latest_values(stream_of(spark, landing), out, os.path.join(out, "_cp")))
+    got = S.latest_values(spark, out)
+    expected = FD.latest_per_key(spark.createDataFrame(rows, FEED_SCHEMA), payload=S.LATEST_PAYLOAD).select(*got.columns)
+    assert diff_rows(*spark_rows(got), *spark_rows(expected)) is None
