@@ -1,4 +1,4 @@
-"""Reference SQL for the stored-table jobs, used to test them against an independent engine.
+"""Plain SQL stating what each stored-table job returns, used to test the jobs with another engine.
 
 Each ``sql/<name>.sql`` file states in plain SQL what one job returns, over
 views named after the stored tables (``daily_prices``, ``price_feed`` ...).
@@ -9,6 +9,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The text of ``sql/<name>.sql``."""
     return resources.files("pricelens.plans").joinpath("sql", f"{name}.sql").read_text()
