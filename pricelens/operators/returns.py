@@ -52,21 +52,25 @@ def log_return_groups(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) ->
     groups = rows.groupBy("ticker", "trade_date", "close_price", "open_price", "quarter", "year").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    # Last close of each (ticker, date): NULL closes sort first, so it is the
-    # largest close, or NULL when the day has only NULL closes.
-    days = groups.groupBy("ticker", "trade_date").agg(F.max("close_price").alias("__last"))
-    days = days.select(
-        "ticker", "trade_date",
-        F.lag("__last").over(Window.partitionBy("ticker").orderBy("trade_date")).alias("__prev_day"),
-    )
     within_day = Window.partitionBy("ticker", "trade_date").orderBy(
         F.col("close_price").asc_nulls_first(),
         F.col("open_price").asc_nulls_first(),
         F.col("quarter").asc_nulls_first(),
         F.col("year").asc_nulls_first(),
     )
-    ordered = groups.withColumn("__prev_in_day", F.lag("close_price").over(within_day)).withColumn(
-        "__pos", F.row_number().over(within_day)
+    # The last close of a day: NULL closes sort first, so it is the day's largest
+    # close, or NULL when the day has only NULL closes.
+    ordered = (
+        groups.withColumn("__prev_in_day", F.lag("close_price").over(within_day))
+        .withColumn("__pos", F.row_number().over(within_day))
+        .withColumn("__day_last", F.max("close_price").over(Window.partitionBy("ticker", "trade_date")))
+    )
+    # One row per (ticker, date) carrying the previous day's last close.  It is
+    # taken from the same counted groups; reading ``copies`` here keeps both
+    # branches on one aggregated shuffle instead of a second scan of the panel.
+    days = ordered.where((F.col("__pos") == 1) & (F.col("copies") > 0)).select(
+        "ticker", "trade_date",
+        F.lag("__day_last").over(Window.partitionBy("ticker").orderBy("trade_date")).alias("__prev_day"),
     )
     joined = ordered.join(days, ["ticker", "trade_date"])
     first_prev = F.when(F.col("__pos") == 1, F.col("__prev_day")).otherwise(F.col("__prev_in_day"))
