@@ -195,3 +195,67 @@ def test_onboard_into_database_and_append_reports(spark):
     back = J.table_scan(spark, url, "DQ")
     assert back.count() == 14 and back.columns[0] == "run_id"
     assert dict(back.dtypes)["percentage_pass"] == "decimal(10,4)"
+
+
+def split_outside_quotes(text):
+    """Split on commas that are not inside double quotes, scanning character by character."""
+    fields, current, quoted = [], [], False
+    for ch in text:
+        if ch == '"':
+            quoted = not quoted
+        if ch == "," and not quoted:
+            fields.append("".join(current))
+            current = []
+        else:
+            current.append(ch)
+    fields.append("".join(current))
+    return fields
+
+
+def onboard_by_hand(lines):
+    """The onboarding rules applied line by line in Python."""
+    tokens = set(X.MISSING_FIELD_TOKENS) | {""}
+    accepted, rejected = [], []
+    for line_id, file_name, line_no, line in lines:
+        text = line[:-1] if line.endswith("\r") else line
+        if line_no == 1 or text.strip(" ") == "":
+            continue
+        fields = split_outside_quotes(text)
+        if len(fields) != 13:
+            rejected.append((line_id, "too_few_fields" if len(fields) < 13 else "too_many_fields", len(fields)))
+            continue
+        row = []
+        for f, raw in zip(PANEL_SCHEMA.fields, fields):
+            v = raw.strip(" ")
+            if len(v) >= 2 and v.startswith('"') and v.endswith('"'):
+                v = v[1:-1].strip(" ")
+            row.append(None if v in tokens else v)
+        accepted.append(tuple(row))
+    return accepted, rejected
+
+
+def test_onboarding_matches_hand_parsing_on_stored_extracts(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    lines = spark.read.parquet(f"{data}/price_csv.parquet")
+    raw = [tuple(r) for r in lines.collect()]
+    accepted, rejected = onboard_by_hand(raw)
+    got_rejected = sorted((r["line_id"], r["reason"], r["n_fields"]) for r in X.rejected_lines(lines).collect())
+    assert got_rejected == sorted(rejected)
+    # Compare the text fields exactly and the parsed numbers against Python's own parsing.
+    parsed = X.parse_extract_lines(lines).collect()
+    assert len(parsed) == len(accepted)
+    got_text = sorted(((r["ticker"], r["trade_date"]) for r in parsed), key=repr)
+    assert got_text == sorted(((a[0], a[1]) for a in accepted), key=repr)
+
+    def number(v, integer):
+        if v is None:
+            return None
+        try:
+            return int(v) if integer else float(v)
+        except ValueError:
+            return None
+
+    got_close = sorted((r["close_price"] for r in parsed), key=repr)
+    assert got_close == sorted((number(a[3], False) for a in accepted), key=repr)
+    got_year = sorted((r["year"] for r in parsed), key=repr)
+    assert got_year == sorted((number(a[6], True) for a in accepted), key=repr)
