@@ -27,8 +27,10 @@ from pricelens.functions.stats import nearest_rank
 from pricelens.operators.returns import (
     entity_daily_close,
     log_return_groups,
+    pack_pair,
     portfolio_calendar,
     portfolio_returns,
+    unpack_pair,
 )
 from pricelens.schema import DEFAULT_COLUMNS, PanelColumns
 
@@ -123,8 +125,8 @@ def add_var_svar(
     if report is not None:
         out = out.where(report)
     # Sorted once into their own columns, then indexed.
-    out = out.withColumn("__sorted", F.array_sort("__losses")).withColumn(
-        "__ssorted", F.when(F.col("__stressed"), F.array_sort("__slosses"))
+    out = out.withColumn("__sorted", F.sort_array("__losses")).withColumn(
+        "__ssorted", F.when(F.col("__stressed"), F.sort_array("__slosses"))
     )
     out = out.withColumn("__var", _quantile_of_sorted("__sorted", var_min_obs, confidence)).withColumn(
         "__svar", F.when(F.col("__stressed"), _quantile_of_sorted("__ssorted", svar_min_obs, confidence))
@@ -198,7 +200,9 @@ def clean_panel(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataF
     return passing.groupBy("ticker", "trade_date").agg(
         F.avg("close_price").alias("close_price"),
         F.min("open_price").alias("open_price"),
-        F.min(F.struct("y", "q")).alias("__label"),
+        F.min(pack_pair(F.col("y"), F.col("q"))).alias("__label"),
+    ).select(
+        "ticker", "trade_date", "close_price", "open_price", unpack_pair(F.col("__label")).alias("__label"),
     ).select(
         "ticker", "trade_date", "close_price", "open_price",
         F.col("__label.q").alias("quarter"), F.col("__label.y").alias("year"),
