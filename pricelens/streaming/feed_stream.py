@@ -60,16 +60,27 @@ def _start(stream: DataFrame, step, checkpoint: str, available_now: bool = True,
 # --------------------------------------------------------------------------- latest values
 
 
+COMPACT_EVERY = 50
+
+
+def _upsert(batch: DataFrame, epoch_id: int, table_dir: str, cols: PanelColumns, compact_every: int | None) -> None:
+    _write_epoch(latest_per_key(batch, cols, LATEST_PAYLOAD), f"{table_dir}/changes", epoch_id)
+    if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
+        compact_latest_values(batch.sparkSession, table_dir, epoch_id, cols)
+
+
 def start_latest_values(stream: DataFrame, table_dir: str, checkpoint: str, cols: PanelColumns = DEFAULT_COLUMNS,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Upsert the feed into a latest-value table per (ticker, trade_date).
 
     Each micro-batch is reduced to its winner per key before it is written, so a
-    key delivered many times in one load costs one row.
+    key delivered many times in one load costs one row.  Every ``compact_every``
+    batches the table is compacted into a snapshot, so reads stay proportional to
+    the table plus the batches since the last snapshot.
     """
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        _write_epoch(latest_per_key(batch, cols, LATEST_PAYLOAD), f"{table_dir}/changes", epoch_id)
+        _upsert(batch, epoch_id, table_dir, cols, compact_every)
 
     return _start(stream, step, checkpoint, available_now)
 
@@ -122,7 +133,8 @@ def compact_latest_values(spark: SparkSession, table_dir: str, upto_epoch: int,
 
 
 def start_portfolio_returns(stream: DataFrame, table_dir: str, checkpoint: str,
-                            cols: PanelColumns = DEFAULT_COLUMNS, available_now: bool = True) -> StreamingQuery:
+                            cols: PanelColumns = DEFAULT_COLUMNS, available_now: bool = True,
+                            compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep the equal-weighted portfolio return current as feed loads arrive.
 
     After each micro-batch's upsert the portfolio is recomputed from the
@@ -131,7 +143,7 @@ def start_portfolio_returns(stream: DataFrame, table_dir: str, checkpoint: str,
     """
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        _write_epoch(latest_per_key(batch, cols, LATEST_PAYLOAD), f"{table_dir}/changes", epoch_id)
+        _upsert(batch, epoch_id, table_dir, cols, compact_every)
         spark = batch.sparkSession
         current = latest_values(spark, table_dir, cols)
         _write_epoch(portfolio_returns(log_return_groups(current, cols)), f"{table_dir}/portfolio", epoch_id)

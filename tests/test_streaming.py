@@ -128,3 +128,15 @@ def test_compaction_keeps_latest_values(spark, scratch_dir):
     got = S.latest_values(spark, out)
     expected = FD.latest_per_key(spark.createDataFrame(rows, FEED_SCHEMA), payload=S.LATEST_PAYLOAD).select(*got.columns)
     assert diff_rows(*spark_rows(got), *spark_rows(expected)) is None
+
+
+def test_periodic_compaction_during_the_stream(spark, scratch_dir):
+    rows = made_up_feed(seed=23)
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "out")
+    write_loads(spark, landing, rows, range(6))
+    run(S.start_latest_values(stream_of(spark, landing), out, os.path.join(out, "_cp"), compact_every=2))
+    assert spark.read.parquet(os.path.join(out, "snapshots")).select("upto").distinct().count() >= 2
+    got = S.latest_values(spark, out)
+    expected = FD.latest_per_key(spark.createDataFrame(rows, FEED_SCHEMA), payload=S.LATEST_PAYLOAD).select(*got.columns)
+    assert diff_rows(*spark_rows(got), *spark_rows(expected)) is None
