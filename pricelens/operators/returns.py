@@ -39,8 +39,11 @@ def _optional(df: DataFrame, name: str, dtype: str):
     return col(name).cast(dtype) if name in df.columns else F.lit(None).cast(dtype)
 
 
-def log_return_groups(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """Log returns as counted groups: the columns of ``log_returns`` plus ``copies``."""
+def counted_rows(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Rows with a ticker and an ISO date, collapsed into distinct values with a ``copies`` count.
+
+    Columns: ticker, trade_date, close_price (NaN as NULL), open_price, quarter, year, copies.
+    """
     rows = panel.select(
         col(cols.ticker).alias("ticker"),
         as_date(panel, cols.date).alias("trade_date"),
@@ -49,9 +52,31 @@ def log_return_groups(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) ->
         _optional(panel, cols.quarter, "int").alias("quarter"),
         _optional(panel, cols.year, "int").alias("year"),
     ).where(F.col("ticker").isNotNull() & F.col("trade_date").isNotNull())
-    groups = rows.groupBy("ticker", "trade_date", "close_price", "open_price", "quarter", "year").agg(
+    return rows.groupBy("ticker", "trade_date", "close_price", "open_price", "quarter", "year").agg(
         F.count(F.lit(1)).alias("copies")
     )
+
+
+def labels_of_counted(groups: DataFrame) -> DataFrame:
+    """Per date, the smallest (year, quarter) pair among counted rows with both labels set.
+
+    Reading ``copies`` keeps this on the counted rows' shuffle rather than a new scan.
+    """
+    return (
+        groups.where(F.col("quarter").isNotNull() & F.col("year").isNotNull() & (F.col("copies") > 0))
+        .groupBy("trade_date")
+        .agg(F.min(pack_pair(F.col("year"), F.col("quarter"))).alias("__label"))
+        .select("trade_date", unpack_pair(F.col("__label")).alias("__label"))
+    )
+
+
+def log_return_groups(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Log returns as counted groups: the columns of ``log_returns`` plus ``copies``."""
+    return returns_of_counted(counted_rows(panel, cols))
+
+
+def returns_of_counted(groups: DataFrame) -> DataFrame:
+    """Log returns from the counted rows of ``counted_rows``."""
     within_day = Window.partitionBy("ticker", "trade_date").orderBy(
         F.col("close_price").asc_nulls_first(),
         F.col("open_price").asc_nulls_first(),
@@ -149,13 +174,15 @@ def unpack_pair(packed):
     )
 
 
-def portfolio_calendar(portfolio: DataFrame, panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
+def portfolio_calendar(portfolio: DataFrame, panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS,
+                       labels: DataFrame | None = None) -> DataFrame:
     """Attach one stored (quarter, year) label to every portfolio date.
 
     Both sides hold one row per trading date, so the join is bounded by the
     calendar, not by the panel.  Labels are carried as stored, not derived.
+    ``labels`` (trade_date, __label) replaces the labels read from ``panel``.
     """
-    labels = date_labels(panel, cols)
+    labels = date_labels(panel, cols) if labels is None else labels
     return portfolio.join(labels, "trade_date", "left").select(
         "trade_date",
         F.col("__label.q").alias("quarter"),

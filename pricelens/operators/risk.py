@@ -25,7 +25,10 @@ from pricelens.functions.columns import as_date, col
 from pricelens.functions.rules import passes_all, preset_rules
 from pricelens.functions.stats import nearest_rank
 from pricelens.operators.returns import (
+    counted_rows,
     entity_daily_close,
+    labels_of_counted,
+    returns_of_counted,
     log_return_groups,
     pack_pair,
     portfolio_calendar,
@@ -183,6 +186,17 @@ def rolling_stressed_var(series: DataFrame, stress_years: Sequence[int] = STRESS
     )
 
 
+def clean_portfolio_series(clean: DataFrame) -> DataFrame:
+    """The labelled portfolio series of a panel from ``clean_panel``.
+
+    Every row of a clean panel has a ticker, an ISO date and both labels, so the
+    date labels come from the same counted rows as the returns.
+    """
+    groups = counted_rows(clean)
+    portfolio = portfolio_returns(returns_of_counted(groups))
+    return portfolio_calendar(portfolio, clean, labels=labels_of_counted(groups))
+
+
 def clean_panel(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Rows passing all preset rules with an ISO date, one row per (ticker, date).
 

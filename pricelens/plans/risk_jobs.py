@@ -83,4 +83,4 @@ def var_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_panel_var_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """VaR and SVaR after removing rule-failing rows and collapsing repeated keys."""
     clean = R.clean_panel(panel(spark, data_dir))
-    return R.var_svar(R.portfolio_series(clean))
+    return R.var_svar(R.clean_portfolio_series(clean))
