@@ -29,7 +29,7 @@ from pricelens.functions.columns import col, iso_date
 from pricelens.functions.rules import fails_any, preset_rules
 from pricelens.operators import quality as Q
 from pricelens.operators.feed import latest_per_key
-from pricelens.operators.returns import log_return_groups, portfolio_returns
+from pricelens.operators.returns import log_return_groups
 from pricelens.schema import DEFAULT_COLUMNS, FEED_SCHEMA, PanelColumns
 
 LATEST_PAYLOAD = ["open_price", "close_price", "volume", "quarter", "year", "loaded_at", "batch_id"]
@@ -132,30 +132,97 @@ def compact_latest_values(spark: SparkSession, table_dir: str, upto_epoch: int,
 # --------------------------------------------------------------------------- portfolio
 
 
+def _snapshot_upto(spark: SparkSession, table_dir: str, max_epoch: int) -> int | None:
+    """The newest snapshot covering no epoch after ``max_epoch``, or None."""
+    try:
+        found = (
+            spark.read.parquet(f"{table_dir}/snapshots").where(F.col("upto") <= max_epoch).agg(F.max("upto")).first()[0]
+        )
+    except AnalysisException:
+        return None
+    return None if found is None else int(found)
+
+
+def _rows_upto(spark: SparkSession, table_dir: str, max_epoch: int) -> DataFrame:
+    """Unresolved latest-value rows of every epoch up to ``max_epoch`` (snapshot plus later changes)."""
+    upto = _snapshot_upto(spark, table_dir, max_epoch)
+    changes = spark.read.parquet(f"{table_dir}/changes").where(F.col("epoch") <= max_epoch)
+    if upto is None:
+        return changes.drop("epoch")
+    snapshot = spark.read.parquet(f"{table_dir}/snapshots").where(F.col("upto") == upto).drop("upto")
+    return snapshot.unionByName(changes.where(F.col("epoch") > upto).drop("epoch"))
+
+
+def _contributions(rows: DataFrame, bounds: DataFrame, cols: PanelColumns) -> DataFrame:
+    """Per date: sum, non-NULL count and row count of the touched tickers' log returns from their first changed date."""
+    latest = latest_per_key(rows, cols, LATEST_PAYLOAD)
+    d = iso_date(col(cols.date))
+    scoped = latest.join(bounds, cols.ticker).where(
+        d.isNotNull() & (F.col("__from").isNull() | (d >= F.col("__from")))
+    )
+    returns = (
+        log_return_groups(scoped, cols)
+        .join(bounds.select(F.col(cols.ticker).alias("ticker"), "__first"), "ticker")
+        .where(F.col("trade_date") >= F.col("__first"))
+    )
+    return returns.groupBy("trade_date").agg(
+        F.coalesce(F.sum(F.col("LogReturn") * F.col("copies")), F.lit(0.0)).alias("d_sum"),
+        F.sum(F.when(F.col("LogReturn").isNotNull(), F.col("copies")).otherwise(0)).alias("d_values"),
+        F.sum("copies").alias("d_rows"),
+    )
+
+
 def start_portfolio_returns(stream: DataFrame, table_dir: str, checkpoint: str,
                             cols: PanelColumns = DEFAULT_COLUMNS, available_now: bool = True,
                             compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep the equal-weighted portfolio return current as feed loads arrive.
 
-    After each micro-batch's upsert the portfolio is recomputed from the
-    latest-value table, so late or restated prices revise their own date and the
-    ticker's following date.
+    The portfolio is kept as additive per-date deltas.  For each ticker a
+    micro-batch touches, returns can only change from its earliest changed date
+    on (that date and every later one whose previous close moved), so the batch
+    recomputes that ticker's returns from the last date before it, under the
+    table before and after the batch, and writes the difference of the per-date
+    sums and counts.  Late or restated prices thus revise their own date and the
+    dates after it without recomputing untouched tickers.
     """
 
     def step(batch: DataFrame, epoch_id: int) -> None:
         _upsert(batch, epoch_id, table_dir, cols, compact_every)
         spark = batch.sparkSession
-        current = latest_values(spark, table_dir, cols)
-        _write_epoch(portfolio_returns(log_return_groups(current, cols)), f"{table_dir}/portfolio", epoch_id)
+        changed = spark.read.parquet(f"{table_dir}/changes/epoch={epoch_id}")
+        d = iso_date(col(cols.date))
+        # Each touched ticker's earliest changed ISO date.
+        first = changed.where(d.isNotNull()).groupBy(cols.ticker).agg(F.min(d).alias("__first"))
+        after = _rows_upto(spark, table_dir, epoch_id)
+        keys = after.select(cols.ticker, d.alias("__d")).where(F.col("__d").isNotNull())
+        # The last date before each touched ticker's first changed date (unchanged by the batch).
+        previous = keys.join(first, cols.ticker).where(F.col("__d") < F.col("__first")).groupBy(cols.ticker).agg(
+            F.max("__d").alias("__from")
+        )
+        bounds = first.join(previous, cols.ticker, "left")
+        new = _contributions(after, bounds, cols)
+        if epoch_id > 0:
+            old = _contributions(_rows_upto(spark, table_dir, epoch_id - 1), bounds, cols)
+            deltas = new.unionByName(
+                old.select("trade_date", (-F.col("d_sum")).alias("d_sum"), (-F.col("d_values")).alias("d_values"),
+                           (-F.col("d_rows")).alias("d_rows"))
+            )
+        else:
+            deltas = new
+        _write_epoch(deltas, f"{table_dir}/portfolio_deltas", epoch_id)
 
     return _start(stream, step, checkpoint, available_now)
 
 
 def portfolio_from_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The portfolio written by the last epoch."""
-    snapshots = spark.read.parquet(f"{table_dir}/portfolio")
-    last = snapshots.agg(F.max("epoch").alias("epoch"))
-    return snapshots.join(F.broadcast(last), "epoch", "left_semi").select("trade_date", "PortfolioLogReturn")
+    """The portfolio return per date: the sum of all written deltas."""
+    deltas = spark.read.parquet(f"{table_dir}/portfolio_deltas")
+    totals = deltas.groupBy("trade_date").agg(
+        F.sum("d_sum").alias("s"), F.sum("d_values").alias("v"), F.sum("d_rows").alias("r")
+    )
+    return totals.where(F.col("r") > 0).select(
+        "trade_date", F.when(F.col("v") > 0, F.col("s") / F.col("v")).alias("PortfolioLogReturn")
+    )
 
 
 # --------------------------------------------------------------------------- report counts

@@ -140,3 +140,19 @@ def test_periodic_compaction_during_the_stream(spark, scratch_dir):
     got = S.latest_values(spark, out)
     expected = FD.latest_per_key(spark.createDataFrame(rows, FEED_SCHEMA), payload=S.LATEST_PAYLOAD).select(*got.columns)
     assert diff_rows(*spark_rows(got), *spark_rows(expected)) is None
+
+
+def test_incremental_portfolio_with_late_rows_and_compaction(spark, scratch_dir):
+    rows = made_up_feed(n_loads=9, seed=31)
+    # A late restatement of the very first session, delivered last (made up for the test).
+    late = dt.datetime(2025, 7, 20, 18, 0)
+    rows += [(8, late, "AAA", "2025-07-01", 9.0, 15.0, 100.0, 3, 2025), (8, late, "BBB", "2025-06-30", 9.0, 3.0, 100.0, 2, 2025)]
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "out")
+    for loads in (range(3), range(3, 7), range(7, 9)):
+        write_loads(spark, landing, rows, loads)
+        run(S.start_portfolio_returns(stream_of(spark, landing), out, os.path.join(out, "_cp"), compact_every=3))
+    got = S.portfolio_from_table(spark, out)
+    latest = FD.latest_per_key(spark.createDataFrame(rows, FEED_SCHEMA), payload=S.LATEST_PAYLOAD)
+    expected = portfolio_returns(log_returns(latest))
+    assert diff_rows(*spark_rows(got), *spark_rows(expected), rel=1e-9, abs_=1e-12) is None
