@@ -69,22 +69,22 @@ def _quantile_of_sorted(sorted_col: str, min_obs: int, confidence: float) -> Col
     return F.when(n >= min_obs, nearest_rank(F.col(sorted_col), n, confidence))
 
 
-def _reachable_rows(series: DataFrame, report: Column, order: Window, partition: Window, window: int) -> DataFrame:
+def _reachable_rows(series: DataFrame, report: Column, keys: list[Column], date_col: str, window: int) -> DataFrame:
     """Drop rows that no reported row's windows can reach.
 
-    A reported row looks back ``window`` rows, so rows more than ``window``
-    positions before the first reported row of their partition are only needed
-    when stressed (the stressed window skips over unstressed rows).
+    A reported row looks back ``window`` rows (and ``window`` stressed rows), so
+    a row is needed only when a reported row follows it within ``window``
+    positions, or when it is stressed and some reported row follows it.  The
+    next reported position comes from a running minimum in reverse date order.
     """
-    ranked = series.withColumn("__rn", F.row_number().over(order)).withColumn(
+    forward = Window.partitionBy(*keys).orderBy(date_col)
+    backward = Window.partitionBy(*keys).orderBy(F.desc(date_col)).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = series.withColumn("__rn", F.row_number().over(forward)).withColumn(
         "__report", F.coalesce(report, F.lit(False))
     )
-    first = F.min(F.when(F.col("__report"), F.col("__rn"))).over(partition)
-    return (
-        ranked.withColumn("__first", first)
-        .where(F.col("__stressed") | (F.col("__rn") >= F.col("__first") - window))
-        .drop("__rn", "__report", "__first")
-    )
+    nxt = ranked.withColumn("__next", F.min(F.when(F.col("__report"), F.col("__rn"))).over(backward))
+    needed = F.col("__next").isNotNull() & (F.col("__stressed") | (F.col("__next") - F.col("__rn") <= window))
+    return nxt.where(needed).drop("__rn", "__report", "__next")
 
 
 def add_var_svar(
@@ -119,7 +119,7 @@ def add_var_svar(
     loss = -F.col(return_col)
     out = series.withColumn("__stressed", stressed)
     if report is not None:
-        out = _reachable_rows(out, report, order, partition, window)
+        out = _reachable_rows(out, report, keys, date_col, window)
     out = out.withColumn(
         "__sidx", F.sum(F.col("__stressed").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("__losses", F.collect_list(loss).over(order.rowsBetween(-window, -1)))
