@@ -105,8 +105,8 @@ def add_var_svar(
     ``stressed`` flags the rows that form the stressed sample; SVaR is NULL on
     other rows and where fewer than ``svar_min_obs`` stressed losses precede.  VaR
     is NULL where fewer than ``var_min_obs`` losses precede.  When ``report`` is
-    given only rows where it holds are returned, and rows no returned window can
-    reach are dropped before the windows run.
+    given only rows where it holds are returned; for grouped series, rows no
+    returned window can reach are dropped before the windows run.
 
     Both windows share one partitioning: the stressed window orders rows by their
     running count of stressed rows and takes the ``window`` counts before the
@@ -118,7 +118,9 @@ def add_var_svar(
     order = partition.orderBy(date_col)
     loss = -F.col(return_col)
     out = series.withColumn("__stressed", stressed)
-    if report is not None:
+    # Pruning pays off for many long series (one per group); a single portfolio
+    # series is one row per date, and extra ordering passes would cost more.
+    if report is not None and group_keys:
         out = _reachable_rows(out, report, keys, date_col, window)
     out = out.withColumn(
         "__sidx", F.sum(F.col("__stressed").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0))
