@@ -405,9 +405,10 @@ def report_trend(current: DataFrame, history: DataFrame, checked_on: dt.date) ->
     )
     # One row: the (date_checked, run_id) of the previous run.
     last = runs.agg(F.max(F.struct("date_checked", "run_id")).alias("last")).select(F.col("last.run_id").alias("run_id"))
+    # Rows repeated within one run are copies, so one row per attribute is kept.
     previous = history.join(F.broadcast(last), "run_id", "left_semi").select(
         "check_type", "logical_attribute", F.col("percentage_fail").alias("previous_fail_pct")
-    )
+    ).dropDuplicates(["check_type", "logical_attribute"])
     now = current.select("check_type", "logical_attribute", F.col("percentage_fail").alias("current_fail_pct"))
     joined = previous.join(now, ["check_type", "logical_attribute"], "full")
     return joined.select(

@@ -173,3 +173,27 @@ def test_scorecard_and_calendar_conflicts(spark):
     conflicts = {r["trade_date"]: r for r in Q.calendar_conflicts(df).collect()}
     assert conflicts[dt.date(2020, 1, 2)]["n_labels"] == 2 and conflicts[dt.date(2020, 1, 2)]["n_mismatched"] == 1
     assert conflicts[dt.date(2020, 4, 1)]["n_mismatched"] == 1
+
+
+def test_report_trend_picks_the_last_run_and_keeps_both_sides(spark):
+    from decimal import Decimal as D
+
+    hist_schema = ("run_id bigint, logical_attribute string, pass_count bigint, fail_count bigint, total_count bigint, "
+                   "percentage_pass decimal(10,4), percentage_fail decimal(10,4), check_type string, date_checked date")
+    history = spark.createDataFrame(
+        [
+            (1, "ticker", 9, 1, 10, D("90"), D("10"), "Completeness", dt.date(2025, 1, 1)),
+            (2, "ticker", 8, 2, 10, D("80"), D("20"), "Completeness", dt.date(2025, 1, 2)),
+            (3, "ticker", 7, 3, 10, D("70"), D("30"), "Completeness", dt.date(2025, 1, 2)),
+            (3, "old rule", 7, 3, 10, D("70"), D("30"), "Validity", dt.date(2025, 1, 2)),
+            (4, "ticker", 1, 9, 10, D("10"), D("90"), "Completeness", dt.date(2027, 1, 1)),
+        ],
+        hist_schema,
+    )
+    current = Q.completeness_report(spark.createDataFrame([("A",), (None,)], "ticker string"), DAY)
+    got = {(r["check_type"], r["logical_attribute"]): r for r in Q.report_trend(current, history, DAY).collect()}
+    assert got[("Completeness", "ticker")]["previous_fail_pct"] == D("30.0000")
+    assert got[("Completeness", "ticker")]["change_pct"] == 20.0
+    assert got[("Validity", "old rule")]["current_fail_pct"] is None and got[("Validity", "old rule")]["change_pct"] is None
+    empty = Q.report_trend(current, history.where("run_id > 3"), DAY).collect()
+    assert [r["previous_fail_pct"] for r in empty] == [None]
