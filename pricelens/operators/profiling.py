@@ -21,7 +21,8 @@ from pricelens.functions.columns import (
     non_missing_value,
     simple_type_name,
 )
-from pricelens.functions.stats import percent_double, summary_aggs, summary_struct
+from pricelens.functions.quantiles import exact_quantiles
+from pricelens.functions.stats import QUARTILES, percent_double, summary_aggs, summary_struct
 from pricelens.operators.quality import duplicate_surplus, key_counts
 from pricelens.schema import DEFAULT_COLUMNS, PanelColumns
 
@@ -69,10 +70,9 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, exact: bool =
     """count, mean, std, min, quartiles, max per numeric column; NULL and NaN are skipped.
 
     Rows are turned into one (column, value) entry per numeric column and
-    aggregated per column, so every column's statistics come from one pass.
-    ``exact=False`` estimates the quartiles with a bounded sketch whose rank
-    error is 1 / ``accuracy`` of the count, for columns too large for exact
-    quantiles.
+    aggregated per column.  Exact quartiles come from ``exact_quantiles``, which
+    never gathers a column's values in one task; ``exact=False`` instead
+    estimates them with a bounded sketch whose rank error is 1 / ``accuracy``.
     """
     names = _numeric_columns(df, columns)
     entries = F.array(
@@ -80,14 +80,27 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, exact: bool =
           for i, c in enumerate(names)]
     )
     long = df.select(F.inline(entries))
-    stats = long.groupBy("__i").agg(*summary_aggs(F.col("v"), "__s_", exact, accuracy))
+    v = F.col("v")
+    moments = [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+               F.min(v).alias("min"), F.max(v).alias("max")]
+    if exact:
+        stats = long.groupBy("__i").agg(*moments).join(
+            exact_quantiles(long, ["__i"], "v", QUARTILES).select("__i", F.col("quantiles").alias("__q")), "__i", "left"
+        )
+    else:
+        stats = long.groupBy("__i").agg(*moments, F.percentile_approx(v, list(QUARTILES), accuracy).alias("__q"))
     # Columns without a single row still get their (empty) summary row.
     grid = df.sparkSession.range(1).select(
         F.inline(F.array(*[F.struct(F.lit(i).alias("__i"), F.lit(c).alias("column")) for i, c in enumerate(names)]))
     )
-    return grid.join(stats, "__i", "left").select("column", summary_struct("__s_").alias("__s")).select(
-        "column", F.coalesce(F.col("__s.count"), F.lit(0)).cast("bigint").alias("count"),
-        "__s.mean", "__s.std", "__s.min", "__s.p25", "__s.p50", "__s.p75", "__s.max",
+    return grid.join(stats, "__i", "left").select(
+        "column",
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        F.col("mean").cast("double").alias("mean"),
+        F.col("std").cast("double").alias("std"),
+        F.col("min").cast("double").alias("min"),
+        *[F.get("__q", j).cast("double").alias(name) for j, name in enumerate(("p25", "p50", "p75"))],
+        F.col("max").cast("double").alias("max"),
     )
 
 
@@ -282,10 +295,12 @@ def box_stats(values: DataFrame, value_col: str, exact: bool = True, accuracy: i
     v = non_missing_value(col(value_col), values.schema[value_col].dataType)
     vals = values.select(v.alias("v")).where(F.col("v").isNotNull())
     if exact:
-        q = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        quart = exact_quantiles(vals, [], "v", QUARTILES).select(F.col("quantiles").alias("q"))
     else:
-        q = F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy)
-    quart = vals.agg(q.alias("q")).select(
+        quart = vals.agg(F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"))
+    # An empty column still gets one row of NULL quartiles.
+    quart = values.sparkSession.range(1).join(quart, F.lit(True), "left").select("q") if exact else quart
+    quart = quart.select(
         F.get("q", 0).cast("double").alias("q1"),
         F.get("q", 1).cast("double").alias("median"),
         F.get("q", 2).cast("double").alias("q3"),

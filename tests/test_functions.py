@@ -1,6 +1,7 @@
 """Column helpers: packed label pairs, ISO dates, presence and nearest-rank quantiles."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -34,3 +35,37 @@ def test_nearest_rank_uses_exact_decimal_arithmetic(spark):
     df = spark.range(1).select(F.sequence(F.lit(1), F.lit(100)).alias("a"))
     assert df.select(nearest_rank(F.col("a"), F.size("a"), 0.55)).first()[0] == 55
     assert df.select(nearest_rank(F.col("a"), F.size("a"), 0.99)).first()[0] == 99
+
+
+def interpolated(values, q):
+    s = sorted(values)
+    h = q * (len(s) - 1)
+    lo = int(h)
+    hi = min(lo + 1, len(s) - 1)
+    return s[lo] + (h - lo) * (s[hi] - s[lo])
+
+
+def test_exact_quantiles_by_selection_match_brute_force(spark):
+    import random
+
+    from pricelens.functions.quantiles import exact_quantiles
+
+    rnd = random.Random(5)
+    groups = {
+        "ties": [rnd.choice([0.0, 0.0, 0.0, 1.0, 2.5]) for _ in range(3000)],
+        "spread": [rnd.gauss(10, 3) for _ in range(4000)],
+        "one": [7.0],
+        "two": [1.0, 2.0],
+        "const": [0.3] * 500,
+    }
+    rows = [(g, v) for g, vs in groups.items() for v in vs] + [("spread", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    # A small sketch accuracy makes the large groups use narrow brackets.
+    got = {r["g"]: (r["n"], r["quantiles"]) for r in exact_quantiles(df, ["g"], "v", qs, accuracy=200).collect()}
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        n, values = got[g]
+        assert n == len(vs)
+        for q, value in zip(qs, values):
+            assert math.isclose(value, interpolated(vs, q), rel_tol=1e-12, abs_tol=1e-12), (g, q)
