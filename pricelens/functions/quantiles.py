@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rank error of the bracketing sketch, as a fraction of the count.
@@ -23,22 +23,28 @@ BRACKET_MARGIN = 3
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], value_col: str, qs: Sequence[float],
-                    accuracy: int = BRACKET_ACCURACY) -> DataFrame:
-    """Per group of ``keys``: ``n`` and an array of the interpolated quantiles ``qs``.
+                    accuracy: int = BRACKET_ACCURACY, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Per group of ``keys``: ``n``, an array of the interpolated quantiles ``qs`` and ``extra`` aggregates.
 
     NULL values are skipped; groups without values get no row.  The result
     equals linear interpolation at position q * (n - 1) of the sorted values.
+    ``extra`` maps output names to aggregates over ``value_col``; they ride along
+    in the sketch pass, so summaries need no further scan.
     """
     if not keys:
-        grouped = exact_quantiles(values.withColumn("__all", F.lit(0)), ["__all"], value_col, qs, accuracy)
+        grouped = exact_quantiles(values.withColumn("__all", F.lit(0)), ["__all"], value_col, qs, accuracy, extra)
         return grouped.drop("__all")
     keys = list(keys)
+    extra = dict(extra or {})
+    extra_names = list(extra)
     v = F.col(value_col)
     vals = values.select(*keys, v.alias("__v")).where(F.col("__v").isNotNull())
     margin = BRACKET_MARGIN / accuracy
     lows = [max(0.0, q - margin) for q in qs]
     highs = [min(1.0, q + margin) for q in qs]
+    vals = vals.withColumn(value_col, F.col("__v")) if value_col != "__v" else vals
     sketch = vals.groupBy(*keys).agg(
+        *[agg.alias(name) for name, agg in extra.items()],
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx("__v", lows + highs, accuracy).alias("__br"),
         F.min("__v").alias("__min"),
@@ -96,6 +102,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value_col: str, qs:
     return (
         per_q.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("__qi", "__value"))).alias("__vals"))
-        .join(sketch.select(*keys, "__n"), keys)
-        .select(*keys, F.col("__n").alias("n"), F.transform("__vals", lambda s: s["__value"]).alias("quantiles"))
+        .join(sketch.select(*keys, "__n", *extra_names), keys)
+        .select(*keys, F.col("__n").alias("n"), F.transform("__vals", lambda s: s["__value"]).alias("quantiles"),
+                *extra_names)
     )

@@ -81,14 +81,12 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, exact: bool =
     )
     long = df.select(F.inline(entries))
     v = F.col("v")
-    moments = [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-               F.min(v).alias("min"), F.max(v).alias("max")]
+    moments = {"count": F.count(v), "mean": F.avg(v), "std": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)}
     if exact:
-        stats = long.groupBy("__i").agg(*moments).join(
-            exact_quantiles(long, ["__i"], "v", QUARTILES).select("__i", F.col("quantiles").alias("__q")), "__i", "left"
-        )
+        stats = exact_quantiles(long, ["__i"], "v", QUARTILES, extra=moments).withColumnRenamed("quantiles", "__q")
     else:
-        stats = long.groupBy("__i").agg(*moments, F.percentile_approx(v, list(QUARTILES), accuracy).alias("__q"))
+        stats = long.groupBy("__i").agg(*[m.alias(k) for k, m in moments.items()],
+                                        F.percentile_approx(v, list(QUARTILES), accuracy).alias("__q"))
     # Columns without a single row still get their (empty) summary row.
     grid = df.sparkSession.range(1).select(
         F.inline(F.array(*[F.struct(F.lit(i).alias("__i"), F.lit(c).alias("column")) for i, c in enumerate(names)]))
