@@ -232,11 +232,48 @@ def _report_rules(cols: PanelColumns):
     return Q.report_rules(cols.core, cols, FEED_SCHEMA)
 
 
+def _additive_parts(spark: SparkSession, out_dir: str, part: str, max_epoch: int | None = None) -> DataFrame:
+    """Rows of one additive part (``counts`` or ``keys``): newest snapshot plus the epochs after it."""
+    epochs = spark.read.parquet(f"{out_dir}/{part}")
+    if max_epoch is not None:
+        epochs = epochs.where(F.col("epoch") <= max_epoch)
+    try:
+        snapshots = spark.read.parquet(f"{out_dir}/{part}_snapshots")
+        if max_epoch is not None:
+            snapshots = snapshots.where(F.col("upto") <= max_epoch)
+        upto = snapshots.agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        upto = None
+    if upto is None:
+        return epochs.drop("epoch")
+    later = epochs.where(F.col("epoch") > upto).drop("epoch")
+    return snapshots.where(F.col("upto") == upto).drop("upto").unionByName(later)
+
+
+def _summed_counts(rows: DataFrame) -> DataFrame:
+    return rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in rows.columns])
+
+
+def _summed_keys(rows: DataFrame, cols: PanelColumns) -> DataFrame:
+    return rows.groupBy(*[col(k) for k in cols.key]).agg(F.sum("occurrences").cast("bigint").alias("occurrences"))
+
+
+def compact_report_counts(spark: SparkSession, out_dir: str, upto_epoch: int,
+                          cols: PanelColumns = DEFAULT_COLUMNS) -> None:
+    """Sum the report counts and key occurrences of all epochs up to ``upto_epoch`` into snapshots."""
+    counts = _summed_counts(_additive_parts(spark, out_dir, "counts", upto_epoch))
+    keys = _summed_keys(_additive_parts(spark, out_dir, "keys", upto_epoch), cols)
+    counts.write.mode("overwrite").parquet(f"{out_dir}/counts_snapshots/upto={upto_epoch}")
+    keys.write.mode("overwrite").parquet(f"{out_dir}/keys_snapshots/upto={upto_epoch}")
+
+
 def start_report_counts(stream: DataFrame, out_dir: str, checkpoint: str, cols: PanelColumns = DEFAULT_COLUMNS,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep the consolidated quality counts of the feed's seven price columns current.
 
-    Each micro-batch writes one row of rule counts and its per-key occurrences.
+    Each micro-batch writes one row of rule counts and its per-key occurrences;
+    both are additive, and every ``compact_every`` batches they are summed into
+    snapshots.
     """
     completeness, row_rules = _report_rules(cols)
 
@@ -244,6 +281,8 @@ def start_report_counts(stream: DataFrame, out_dir: str, checkpoint: str, cols:
         core = batch.select(*[col(c) for c in cols.core])
         _write_epoch(Q.rule_counts(core, completeness + row_rules), f"{out_dir}/counts", epoch_id)
         _write_epoch(Q.key_counts(core, cols.key), f"{out_dir}/keys", epoch_id)
+        if compact_every and epoch_id > 0 and epoch_id % compact_every == 0:
+            compact_report_counts(batch.sparkSession, out_dir, epoch_id, cols)
 
     return _start(stream, step, checkpoint, available_now)
 
@@ -252,13 +291,8 @@ def report_from_counts(spark: SparkSession, out_dir: str, checked_on: dt.date |
                        cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
     """The consolidated report of everything streamed so far."""
     completeness, row_rules = _report_rules(cols)
-    counts = spark.read.parquet(f"{out_dir}/counts").drop("epoch")
-    totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts.columns])
-    keys = (
-        spark.read.parquet(f"{out_dir}/keys")
-        .groupBy(*[col(k) for k in cols.key])
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
+    totals = _summed_counts(_additive_parts(spark, out_dir, "counts"))
+    keys = _summed_keys(_additive_parts(spark, out_dir, "keys"), cols)
     return Q.consolidated_from_counts(totals, keys, completeness, row_rules, cols.key, checked_on)
 
 

@@ -67,7 +67,7 @@ def test_report_counts_independent_of_batches(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     out = os.path.join(scratch_dir, "out")
     write_loads(spark, landing, rows, range(6))
-    run(S.start_report_counts(stream_of(spark, landing), out, os.path.join(out, "_cp")))
+    run(S.start_report_counts(stream_of(spark, landing), out, os.path.join(out, "_cp"), compact_every=2))
     got = S.report_from_counts(spark, out, DAY)
     whole = spark.createDataFrame(rows, FEED_SCHEMA).drop("batch_id", "loaded_at")
     expected = Q.consolidated_report(whole, DAY)
