@@ -43,3 +43,29 @@ def test_profile_run_writes_every_figure(spark, data_root, scratch_dir):
     stored = spark.read.parquet(index["quality_summary"]["path"]).collect()
     assert [tuple(r) for r in stored] == [tuple(r) for r in profile_jobs.quality_summary_job(spark, data).collect()]
     assert index["histogram_close"]["rows"] == 100
+
+
+def test_reruns_leave_one_copy(spark, data_root, scratch_dir):
+    from pricelens.plans import io_jobs, risk_jobs
+
+    data = os.path.join(data_root, "sf0.001")
+    risk_dir = os.path.join(scratch_dir, "risk")
+    first = risk_jobs.var_svar_run_job(spark, data, out_dir=risk_dir, show=False).count()
+    second = risk_jobs.var_svar_run_job(spark, data, out_dir=risk_dir, show=False).count()
+    assert first == second > 0
+    onboard_dir = os.path.join(scratch_dir, "onboard")
+    once = io_jobs.onboard_price_csv_job(spark, data, onboard_dir).count()
+    twice = io_jobs.onboard_price_csv_job(spark, data, onboard_dir).count()
+    assert once == twice > 0
+
+
+def test_feed_merge_replaces_the_stored_table_in_place(spark, data_root, scratch_dir):
+    from pricelens.plans import io_jobs
+
+    data = os.path.join(data_root, "sf0.001")
+    table = os.path.join(scratch_dir, "panel")
+    spark.read.parquet(f"{data}/daily_prices.parquet").write.parquet(table)
+    once = sorted(map(repr, io_jobs.feed_upsert_job(spark, data, table).collect()))
+    twice = sorted(map(repr, io_jobs.feed_upsert_job(spark, data, table).collect()))
+    assert once == twice
+    assert len(spark.read.parquet(table).columns) == 13
