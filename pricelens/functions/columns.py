@@ -28,10 +28,12 @@ def col(name: str) -> Column:
 
 
 def is_float_type(dtype: T.DataType) -> bool:
+    """True for float and double columns."""
     return isinstance(dtype, (T.FloatType, T.DoubleType))
 
 
 def is_numeric_type(dtype: T.DataType) -> bool:
+    """True for any numeric column type."""
     return isinstance(dtype, T.NumericType)
 
 

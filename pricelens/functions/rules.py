@@ -42,22 +42,27 @@ class Rule:
 
 
 def pattern_rule(label: str, check_type: str, c: Column, pattern: str) -> Rule:
+    """Passes when the value's text matches ``pattern``."""
     return Rule(label, check_type, c.cast("string").rlike(pattern))
 
 
 def set_rule(label: str, check_type: str, c: Column, values) -> Rule:
+    """Passes when the value is one of ``values``."""
     return Rule(label, check_type, c.isin(*values))
 
 
 def range_rule(label: str, check_type: str, c: Column, low, high) -> Rule:
+    """Passes when the value lies in [low, high]."""
     return Rule(label, check_type, c.between(low, high))
 
 
 def length_rule(label: str, check_type: str, c: Column, low: int, high: int) -> Rule:
+    """Passes when the text length lies in [low, high]."""
     return Rule(label, check_type, F.length(c).between(low, high))
 
 
 def greater_rule(label: str, check_type: str, c: Column, bound, inclusive: bool = False) -> Rule:
+    """Passes when the value is above ``bound`` (or at least ``bound`` when inclusive)."""
     return Rule(label, check_type, c >= bound if inclusive else c > bound)
 
 
@@ -111,6 +116,7 @@ def preset_rules(cols: PanelColumns = DEFAULT_COLUMNS) -> list[Rule]:
 
 
 def check_unique_labels(rules: list[Rule]) -> None:
+    """Raise ValueError when two rules share a label."""
     labels = [r.label for r in rules]
     repeated = sorted({label for label in labels if labels.count(label) > 1})
     if repeated:

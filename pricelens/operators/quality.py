@@ -136,6 +136,7 @@ def rule_report(df: DataFrame, rules: Sequence[Rule], checked_on: dt.date | None
 
 
 def completeness_rules(df: DataFrame, columns: Sequence[str] | None = None) -> list[Rule]:
+    """One completeness rule per column: present values pass."""
     return [Rule(c, COMPLETENESS, is_present(col(c), dtype=df.schema[c].dataType)) for c in (columns or df.columns)]
 
 
@@ -147,11 +148,13 @@ def completeness_report(df: DataFrame, checked_on: dt.date | None = None,
 
 def validity_report(df: DataFrame, checked_on: dt.date | None = None,
                     cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """The seven validity rules as report rows."""
     return rule_report(df, validity_rules(cols), checked_on)
 
 
 def conformity_report(df: DataFrame, checked_on: dt.date | None = None,
                       cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """The five conformity rules as report rows."""
     return rule_report(df, conformity_rules(cols), checked_on)
 
 

@@ -30,18 +30,22 @@ def transpose_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completeness_report_job(spark: SparkSession, data_dir: str, checked_on: dt.date = REPORT_DATE) -> DataFrame:
+    """Completeness section of the quality report."""
     return Q.completeness_report(panel(spark, data_dir), checked_on)
 
 
 def uniqueness_report_job(spark: SparkSession, data_dir: str, checked_on: dt.date = REPORT_DATE) -> DataFrame:
+    """Uniqueness section of the quality report."""
     return Q.uniqueness_report(panel(spark, data_dir), checked_on)
 
 
 def validity_report_job(spark: SparkSession, data_dir: str, checked_on: dt.date = REPORT_DATE) -> DataFrame:
+    """Validity section of the quality report."""
     return Q.validity_report(panel(spark, data_dir), checked_on)
 
 
 def conformity_report_job(spark: SparkSession, data_dir: str, checked_on: dt.date = REPORT_DATE) -> DataFrame:
+    """Conformity section of the quality report."""
     return Q.conformity_report(panel(spark, data_dir), checked_on)
 
 
@@ -52,6 +56,7 @@ def custom_rule_report_job(spark: SparkSession, data_dir: str, rules: list[Rule]
 
 
 def rule_violation_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows failing any of the twelve rules, with the failed labels."""
     return Q.rule_violation_rows(panel(spark, data_dir))
 
 
@@ -78,14 +83,17 @@ def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def ticker_quality_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker rows, failing rows, missing closes and repeated dates."""
     return Q.ticker_quality_scorecard(panel(spark, data_dir))
 
 
 def threshold_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed figures against the stored quality limits."""
     return Q.threshold_gate(panel(spark, data_dir), read_table(spark, data_dir, LIMITS))
 
 
 def calendar_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading dates whose stored labels conflict with each other or the date."""
     return Q.calendar_conflicts(panel(spark, data_dir))
 
 

@@ -24,33 +24,40 @@ RISK_SERIES_SCHEMA = T.StructType(
 
 
 def log_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker daily log returns of the stored panel."""
     return RT.log_returns(panel(spark, data_dir))
 
 
 def portfolio_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weighted portfolio log return per date."""
     return RT.portfolio_returns(RT.log_return_groups(panel(spark, data_dir)))
 
 
 def portfolio_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio returns with one stored (quarter, year) label per date."""
     return R.portfolio_series(panel(spark, data_dir))
 
 
 def rolling_var_job(spark: SparkSession, data_dir: str,
                     report_years: Sequence[int] | None = R.STRESS_YEARS) -> DataFrame:
+    """Rolling 252-day 99% VaR of the portfolio for ``report_years``."""
     return R.rolling_var(R.portfolio_series(panel(spark, data_dir)), report_years)
 
 
 def stressed_returns_job(spark: SparkSession, data_dir: str,
                          stress_years: Sequence[int] = R.STRESS_YEARS) -> DataFrame:
+    """Portfolio returns of the stress years."""
     return R.stressed_returns(R.portfolio_series(panel(spark, data_dir)), stress_years)
 
 
 def rolling_stressed_var_job(spark: SparkSession, data_dir: str,
                              stress_years: Sequence[int] = R.STRESS_YEARS) -> DataFrame:
+    """Rolling stressed VaR over the previous 252 stress-year returns."""
     return R.rolling_stressed_var(R.portfolio_series(panel(spark, data_dir)), stress_years)
 
 
 def var_svar_all_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VaR and SVaR for every date with a full VaR window."""
     return R.var_svar(R.portfolio_series(panel(spark, data_dir)), report_years=None)
 
 
@@ -73,10 +80,12 @@ def var_svar_run_job(spark: SparkSession, data_dir: str, stress_years: Sequence[
 
 
 def entity_var_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VaR and SVaR per ticker for the stress years."""
     return R.entity_var(panel(spark, data_dir))
 
 
 def var_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, days whose portfolio loss exceeded the 1-day VaR."""
     return R.var_backtest(R.var_svar(R.portfolio_series(panel(spark, data_dir)), report_years=None))
 
 

@@ -23,4 +23,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored price panel of ``data_dir``."""
     return read_table(spark, data_dir, PANEL)
