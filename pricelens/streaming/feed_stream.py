@@ -8,12 +8,17 @@ resume after the last committed batch.  Readers combine the epoch folders:
 
 * latest values: the row with the latest ``loaded_at`` per key over all epochs
   (ties by close, open, volume), which is the same whatever the batch split;
+* portfolio returns: additive per-date deltas (sum, non-NULL count, row count)
+  of the tickers each batch touched, summed over epochs;
 * report counts: additive counters summed over epochs;
 * per-load-batch figures: a stateful streaming aggregation whose updated rows
   are written per epoch; the last epoch holding a load batch has its final row.
 
-Nothing here holds per-key state in the streaming engine: the latest-value
-table is resolved from the change folders, so late rows of any age still win.
+Latest values and report counts are compacted into snapshots every
+``COMPACT_EVERY`` batches, and readers take the newest snapshot plus the epochs
+after it.  Nothing here holds per-key state in the streaming engine: the
+latest-value table is resolved from the change folders, so late rows of any age
+still win.
 """
 
 from __future__ import annotations
