@@ -43,3 +43,15 @@ def test_log_returns_ignore_row_order(spark, data):
     assert repr(sorted_rows(a)) == repr(sorted_rows(b))
     kept = [r for r in data if r[0] is not None and r[1] in ("2020-01-02", "2020-01-03")]
     assert a.count() <= len(kept)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=rows)
+def test_portfolio_from_counts_equals_portfolio_from_rows(spark, data):
+    panel = spark.createDataFrame(data, FULL)
+    from_counts = {r[0]: r[1] for r in RT.portfolio_returns(RT.log_return_groups(panel)).collect()}
+    from_rows = {r[0]: r[1] for r in RT.portfolio_returns(RT.log_returns(panel)).collect()}
+    assert set(from_counts) == set(from_rows)
+    for d, value in from_rows.items():
+        other = from_counts[d]
+        assert (value is None and other is None) or math.isclose(value, other, rel_tol=1e-12, abs_tol=1e-12)
