@@ -167,25 +167,27 @@ def _predict(shared):
     def run(batches):
         model = shared.value
         for batch in batches:
-            for texts in _blocks(batch.column(1)):
+            for texts in _blocks(batch.column(0)):
                 n = len(texts.offsets) - 1
                 ok = _has_letter(texts) if model else np.zeros(n, bool)
                 best, score = _decide(model, features(texts)) if model else (np.zeros(n, int), np.zeros(n))
                 names = [model.languages[b] if o else UNKNOWN for b, o in zip(best, ok)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, n), pa.array(names), pa.array(np.where(ok, score, 0.0))], ["id", "lang_pred", "score"])
+                kept = batch.slice(texts.first, n)
+                yield pa.RecordBatch.from_arrays([*kept.columns[1:], pa.array(names), pa.array(np.where(ok, score, 0.0))], [*batch.schema.names[1:], "lang_pred", "score"])
 
     return run
 
 
-def predict(docs: DataFrame, model: Model | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id_column``, ``lang_pred`` and ``score`` (0 to 1) of every text, read whole.
+def predict(docs: DataFrame, model: Model | None, text_column: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, and ``lang_pred`` and ``score`` (0 to 1) of every text, read whole.
 
     Texts that are NULL or have no letter, and all texts where no language was learned,
-    get ``und`` and 0.  Other columns are not looked at.
+    get ``und`` and 0.  Only the text is looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return source.mapInArrow(_predict(shared), "id long, lang_pred string, score double").withColumnRenamed("id", id_column)
+    source = docs.select(F.col(text_column).alias("__text"), *keep)
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in source.schema.fields[1:])
+    return source.mapInArrow(_predict(shared), f"{fields}lang_pred string, score double")
 
 
 def language_id_job(spark: SparkSession, data_dir: str) -> DataFrame:

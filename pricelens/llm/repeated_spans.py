@@ -191,7 +191,7 @@ def _cut(length: int):
             for k in range(0, len(batch), 500):
                 part = batch.slice(k, 500)
                 sizes, spans, kept = [], [], []
-                for text, found in zip(part.column(1), part.column(2)):
+                for text, found in zip(part.column(0), part.column(1)):
                     data = text.as_buffer().to_pybytes() if text.is_valid else b""
                     ranges = _covered(found.as_py(), length)
                     at, left = 0, []
@@ -202,17 +202,17 @@ def _cut(length: int):
                     sizes.append(len(data))
                     spans.append([{"start": a, "end": b} for a, b in ranges.tolist()])
                 kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
+                yield pa.RecordBatch.from_arrays([*part.columns[2:], pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())], [*part.schema.names[2:], "n_bytes", "spans", "kept"])
 
     return run
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = MIN_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = MIN_BYTES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``length`` UTF-8 bytes that also starts elsewhere.
 
     Strings lie within one text, may overlap, and are judged on the input; all places of
     a repeated string are removed, the first included.  Returns ``id_column`` (unique
-    integers), ``n_bytes``, ``spans`` (removed ranges, start and end in bytes) and ``kept``
+    integers), the columns ``keep``, ``n_bytes``, ``spans`` (removed ranges, start and end in bytes) and ``kept``
     (the remaining bytes, joined; a range may begin or end inside a character).  NULL
     counts as empty text; texts shorter than ``length`` are kept whole.
     """
@@ -237,11 +237,10 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .groupBy("id").agg(F.collect_list("span").alias("found"))
     )
     empty = F.expr("cast(array() as array<struct<low: bigint, high: bigint>>)")
-    return (
-        source.join(spans, "id", "left").select("id", "text", F.coalesce("found", empty).alias("found"))
-        .mapInArrow(_cut(length), "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
-        .withColumnRenamed("id", id_column)
-    )
+    whole = docs.select(F.col(text_column).alias("__text"), F.col(id_column).cast("long").alias("__id"), *keep)
+    cut = whole.join(spans, F.col("__id") == F.col("id"), "left").select("__text", F.coalesce("found", empty).alias("__found"), F.col("__id").alias(id_column), *keep)
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in cut.schema.fields[2:])
+    return cut.mapInArrow(_cut(length), f"{fields}n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
 def repeated_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
