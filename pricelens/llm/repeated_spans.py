@@ -5,8 +5,8 @@ the smallest hash.  Equal strings have equal anchors, so each anchor's texts can
 searched alone.  Consecutive strings with the same anchor form one segment.  The steps:
 
 1. count the anchors; a string can only be repeated if its anchor is;
-2. send the segments of repeated anchors, equal ones folded, to their anchor's task,
-   which finds the repeated strings from a Burrows-Wheeler transform (``bwt``);
+2. where an anchor has different segments, send them, equal ones folded, to the anchor's
+   task, which finds the repeated strings from a Burrows-Wheeler transform (``bwt``);
 3. carry the findings back to the documents and remove what they cover.
 
 An anchor with very many different segments is split: strings at nearly the same
@@ -78,13 +78,17 @@ def _count(length: int):
                 start = np.flatnonzero(new)
                 n = np.diff(np.append(start, len(keys)))
                 kinds = np.add.reduceat(other.astype(np.int64), start) if len(start) else n
-                yield pa.RecordBatch.from_arrays([pa.array(keys[start].view(np.int64)), pa.array(n), pa.array(kinds)], ["key", "n", "kinds"])
+                low, high = digest[start].view(np.int64), digest[start + n - 1].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[start].view(np.int64)), pa.array(n), pa.array(kinds), pa.array(np.minimum(low, high)), pa.array(np.maximum(low, high))],
+                    ["key", "n", "kinds", "low", "high"],
+                )
 
     return run
 
 
-def _candidates(length: int, repeated, crowded):
-    """Segments whose anchor is repeated; a task sends the bytes of equal ones once."""
+def _candidates(length: int, mixed, crowded):
+    """Segments whose anchor has different ones; a task sends the bytes of equal ones once."""
     def run(batches):
         sent = np.zeros(0, np.uint64)
         for batch in batches:
@@ -92,7 +96,7 @@ def _candidates(length: int, repeated, crowded):
                 found = _segments(texts, length, crowded.value)
                 if not len(found[0]):
                     continue
-                keep = passes(repeated.value, found[4])
+                keep = passes(mixed.value, found[4]) | passes(crowded.value, found[4])
                 keys, first, many, digest = (x[keep] for x in found[:4])
                 digest, at, n = np.unique(digest, return_index=True, return_counts=True)
                 old = np.isin(digest, sent, assume_unique=True)
@@ -164,11 +168,11 @@ def _places(length: int, repeated, crowded):
                 found = _segments(texts, length, crowded.value)
                 if not len(found[0]):
                     continue
-                keep = passes(repeated.value, found[4])
-                first, digest = found[1][keep], found[3][keep]
+                keep = passes(repeated.value, found[4]) | passes(crowded.value, found[4])
+                first, many, digest = (x[keep] for x in found[1:4])
                 text = np.searchsorted(texts.offsets, first, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digest.view(np.int64)), pa.array(ids[texts.first + text]), pa.array((first - texts.offsets[text]).astype(np.int64))], ["digest", "id", "start"]
+                    [pa.array(digest.view(np.int64)), pa.array(ids[texts.first + text]), pa.array(first - texts.offsets[text]), pa.array(many)], ["digest", "id", "start", "many"]
                 )
 
     return run
@@ -218,20 +222,26 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     context = docs.sparkSession.sparkContext
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    counted = source.mapInArrow(_count(length), "key long, n long, kinds long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("kinds").alias("kinds"))
-    anchors = stored(counted.where("n > 1").select("key", "kinds"), "anchors")
-    repeated = context.broadcast(key_filter(anchors, "key"))
-    crowded = context.broadcast(key_filter(anchors.where(F.col("kinds") > _CROWDED), "key"))
+    counted = source.mapInArrow(_count(length), "key long, n long, kinds long, low long, high long").groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum("kinds").alias("kinds"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    anchors = stored(counted.where("n > 1"), "anchors")
+    different = anchors.where("low <> high")
+    repeated, mixed = (context.broadcast(key_filter(keys, "key")) for keys in (anchors, different))
+    crowded = context.broadcast(key_filter(different.where(F.col("kinds") > _CROWDED), "key"))
 
-    found = (
-        source.mapInArrow(_candidates(length, repeated, crowded), "key long, digest long, n long, data binary")
+    searched = (
+        source.mapInArrow(_candidates(length, mixed, crowded), "key long, digest long, n long, data binary")
         .repartition("key").sortWithinPartitions("key", "digest")
         .mapInArrow(_search(length), "digest long, found array<int>")
     )
-    found = stored(found, "repeats")
-    places = source.mapInArrow(_places(length, repeated, crowded), "digest long, id long, start long")
+    # Where all segments of an anchor are equal, each is repeated whole.
+    equal = anchors.where("low = high").select(F.col("low").alias("digest"), F.lit(None).cast("array<int>").alias("found"))
+    found = stored(searched.unionByName(equal), "repeats")
+    places = source.mapInArrow(_places(length, repeated, crowded), "digest long, id long, start long, many long")
+    runs = F.coalesce("found", F.array(F.lit(0), F.col("many").cast("int")))
     spans = (
-        places.join(found, "digest")
+        places.join(found, "digest").select("id", "start", runs.alias("found"))
         .select("id", "start", "found", F.explode(F.expr("sequence(0, size(found) - 2, 2)")).alias("k"))
         .select("id", F.struct((F.col("start") + F.get("found", "k")).alias("low"), (F.col("start") + F.get("found", F.col("k") + 1)).alias("high")).alias("span"))
         .groupBy("id").agg(F.collect_list("span").alias("found"))
