@@ -27,6 +27,7 @@ from pricelens.llm.tables import documents, stored
 ORDER = 5
 TRIE_ENTRIES = 1 << 21
 FREQUENT_WORDS = 1 << 20
+_SCORED_BYTES = 1 << 19  # bytes scored at a time: each needs some hundred bytes of arrays
 _EDGE = 0xFF  # never part of UTF-8: stands before a text and ends it
 _END_WORD = 0
 
@@ -103,7 +104,7 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_grams(batches):
     for batch in batches:
-        for texts in B.slices(batch.column(0), 2 * B.SLICE_BYTES):
+        for texts in B.slices(batch.column(0)):
             gram, n = _runs(_grams(*_framed(texts)))
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
 
@@ -182,7 +183,7 @@ def _score(model):
         logs = np.log10(counts + 0.5)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for texts in B.slices(batch.column(1)):
+            for texts in B.slices(batch.column(1), _SCORED_BYTES):
                 n = len(texts.offsets) - 1
                 own = ids[texts.first : texts.first + n]
                 w = B.words(texts)

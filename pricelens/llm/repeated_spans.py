@@ -244,11 +244,11 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         places.join(found, "digest").select("id", "start", runs.alias("found"))
         .select("id", "start", "found", F.explode(F.expr("sequence(0, size(found) - 2, 2)")).alias("k"))
         .select("id", F.struct((F.col("start") + F.get("found", "k")).alias("low"), (F.col("start") + F.get("found", F.col("k") + 1)).alias("high")).alias("span"))
-        .groupBy("id").agg(F.collect_list("span").alias("found"))
+        .groupBy(F.col("id").alias("__id")).agg(F.collect_list("span").alias("__found"))
     )
     empty = F.expr("cast(array() as array<struct<low: bigint, high: bigint>>)")
     whole = docs.select(F.col(text_column).alias("__text"), F.col(id_column).cast("long").alias("__id"), *keep)
-    cut = whole.join(spans, F.col("__id") == F.col("id"), "left").select("__text", F.coalesce("found", empty).alias("__found"), F.col("__id").alias(id_column), *keep)
+    cut = whole.join(spans, "__id", "left").select("__text", F.coalesce("__found", empty).alias("__found"), F.col("__id").alias(id_column), *keep)
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in cut.schema.fields[2:])
     return cut.mapInArrow(_cut(length), f"{fields}n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
