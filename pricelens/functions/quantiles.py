@@ -66,7 +66,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value_col: str, qs:
             for i in range(k)
         ],
     )
-    joined = vals.join(brackets, keys)
+    # One row for each group; callers group by a handful of columns at most, so the values stay where they are.
+    joined = vals.join(F.broadcast(brackets), keys)
     # Per quantile, a value below its bracket counts as one NULL entry (the rank
     # offset) and a value inside as itself; values above the bracket drop out.
     entries = F.array(*[

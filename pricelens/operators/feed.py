@@ -42,15 +42,21 @@ def merge_latest(panel: DataFrame, feed: DataFrame, cols: PanelColumns = DEFAULT
 
     Keys compare exactly; panel rows with a NULL key never match and are kept.
     Inserted and replaced keys take the feed's values for ``keep_columns`` (the
-    core columns by default) and NULL for panel columns the feed lacks.
+    core columns by default).  Panel columns that the feed lacks are NULL for new keys
+    and keep their values for replaced ones; where a key had several rows, those of
+    the row that is largest in column order.
     Applying the same feed twice gives the same result.
     """
     keep = list(keep_columns or cols.core)
     winners = latest_per_key(feed, cols, [c for c in keep if c in feed.columns])
     keys = cols.key
     untouched = panel.join(winners.select(*keys), keys, "left_anti")
-    new_rows = winners.select(*[col(c) if c in winners.columns else F.lit(None).cast(panel.schema[c].dataType).alias(c)
-                                for c in panel.columns])
+    own = [c for c in panel.columns if c not in winners.columns]
+    if own:
+        replaced = panel.join(winners.select(*keys), keys, "left_semi")
+        held = replaced.groupBy(*[col(k) for k in keys]).agg(F.max(F.struct(*[col(c) for c in own])).alias("__held"))
+        winners = winners.join(held, keys, "left")
+    new_rows = winners.select(*[F.col("__held").getField(c).alias(c) if c in own else col(c) for c in panel.columns])
     return untouched.unionByName(new_rows).select(*[col(c) for c in keep])
 
 

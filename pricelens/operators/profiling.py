@@ -140,8 +140,9 @@ def missing_values(df: DataFrame) -> DataFrame:
     """Columns with missing values (NULL or NaN), worst first, ties by column order."""
     long = _missing_long(df).where(F.col("missing") > 0)
     rank = F.row_number().over(Window.orderBy(F.desc("missing"), "position")).cast("int")
-    pct = F.round(F.try_divide(F.col("missing").cast("decimal(38,0)") * F.lit(100), F.col("rows")), 2)
-    return long.select(rank.alias("rank"), "column", "missing", pct.cast("double").alias("missing_pct"))
+    # Whole numbers throughout, so the percentage is rounded half up only once.
+    hundredths = F.expr("(cast(missing as decimal(38,0)) * 20000 + rows) div (2 * rows)")
+    return long.select(rank.alias("rank"), "column", "missing", (hundredths.cast("double") / 100).alias("missing_pct"))
 
 
 def cell_completeness(df: DataFrame) -> DataFrame:

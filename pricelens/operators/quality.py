@@ -29,7 +29,7 @@ from pricelens.functions.rules import (
     validity_rules,
 )
 from pricelens.functions.stats import percent_double, percent_of
-from pricelens.schema import DEFAULT_COLUMNS, REPORT_COLUMNS, PanelColumns
+from pricelens.schema import DEFAULT_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA, PanelColumns
 
 DIMENSIONS = ("completeness", "uniqueness", "validity", "conformity")
 
@@ -131,6 +131,8 @@ def rule_report(df: DataFrame, rules: Sequence[Rule], checked_on: dt.date | None
     pass_count counts rows whose condition is TRUE; fail_count = total - pass.
     """
     rules = list(rules)
+    if not rules:
+        return df.sparkSession.createDataFrame([], REPORT_SCHEMA).select(*REPORT_COLUMNS)
     check_unique_labels(rules)
     return _ordered(_counts_to_report(_rule_counts(df, rules), rules, "__total", checked_on))
 
@@ -271,7 +273,7 @@ def single_dimension_report(df: DataFrame, dimension: str, checked_on: dt.date |
 def rule_violation_rows(df: DataFrame, rules: Sequence[Rule] | None = None,
                         cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Every row failing at least one rule, with the failed labels in rule order."""
-    rules = list(rules or preset_rules(cols))
+    rules = list(preset_rules(cols) if rules is None else rules)
     labels = failed_labels(rules)
     return (
         df.select(*[col(c) for c in df.columns], labels.alias("failed_rules"))
@@ -283,7 +285,7 @@ def rule_violation_rows(df: DataFrame, rules: Sequence[Rule] | None = None,
 def clean_rows(df: DataFrame, rules: Sequence[Rule] | None = None,
                cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Rows passing every rule, unchanged."""
-    rules = list(rules or preset_rules(cols))
+    rules = list(preset_rules(cols) if rules is None else rules)
     return df.where(passes_all(rules))
 
 

@@ -48,11 +48,6 @@ VAR_COLUMNS = ["VaR1Day99Rolling", "VaR10Day99Rolling"]
 SVAR_COLUMNS = ["SVaR1Day99Rolling", "SVaR10Day99Rolling"]
 
 
-def risk_inputs(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """The five columns risk reads: ticker, trade_date, close_price, quarter, year."""
-    return panel.select(*[col(c) for c in (cols.ticker, cols.date, cols.close, cols.quarter, cols.year)])
-
-
 def horizon_scaled(one_day: Column, horizon_days: int = HORIZON_DAYS) -> Column:
     """A 1-day figure scaled to ``horizon_days`` by the square-root-of-time rule."""
     return F.sqrt(F.lit(float(horizon_days))) * one_day

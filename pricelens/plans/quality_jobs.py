@@ -52,7 +52,7 @@ def conformity_report_job(spark: SparkSession, data_dir: str, checked_on: dt.dat
 def custom_rule_report_job(spark: SparkSession, data_dir: str, rules: list[Rule] | None = None,
                            checked_on: dt.date = REPORT_DATE) -> DataFrame:
     """Report for caller-supplied rules; the twelve preset rules by default."""
-    return Q.rule_report(panel(spark, data_dir), rules or preset_rules(), checked_on)
+    return Q.rule_report(panel(spark, data_dir), preset_rules() if rules is None else rules, checked_on)
 
 
 def rule_violation_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,12 @@ def dq_report_run_job(spark: SparkSession, data_dir: str, checked_on: dt.date =
         run_id = 1 if last is None else int(last) + 1
     report = Q.consolidated_report(panel(spark, data_dir), checked_on)
     append_report_history(report, history_path, run_id)
-    stored = spark.read.parquet(history_path).where(F.col("run_id") == run_id).select(*REPORT_COLUMNS)
+    # Files come back in any order: sections first, then columns and rules in theirs.
+    completeness, row_rules = Q.report_rules(panel(spark, data_dir).columns)
+    labels = F.array(*[F.lit(r.label) for r in completeness + row_rules])
+    sections = F.array(*[F.lit(d) for d in Q.DIMENSIONS])
+    order = [F.array_position(sections, F.lower("check_type")), F.array_position(labels, F.col("logical_attribute"))]
+    stored = spark.read.parquet(history_path).where(F.col("run_id") == run_id).orderBy(*order).select(*REPORT_COLUMNS)
     if show:
         stored.show(40, truncate=False)
     return stored

@@ -18,7 +18,8 @@ from pricelens.streaming import feed_stream as S
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.read_feed_stream(spark, data_dir, file_pattern=f"{FEED}.parquet", max_files_per_trigger=1)
+    # As a pattern, the path may be one file or a folder of part files.
+    return S.read_feed_stream(spark, f"{data_dir.rstrip('/')}/{FEED}.parque[t]")
 
 
 def _run_twice(start) -> None:
