@@ -87,15 +87,20 @@ def _examples(batches):
             at = np.arange(size.sum()) + np.repeat(middle - np.cumsum(size) + size, size)
             pieces = B.Texts(0, texts.data[at], np.concatenate(([0], np.cumsum(size))))
             for part in (texts, pieces):
-                rows = [x.tobytes() for x in features(part).astype(np.float16)]
-                yield pa.RecordBatch.from_arrays([langs.slice(texts.first, len(rows)), pa.array(rows, pa.binary())], ["lang", "x"])
+                x = features(part)
+                used = np.flatnonzero(x.any(1))
+                rows = [row.tobytes() for row in x[used].astype(np.float16)]
+                yield pa.RecordBatch.from_arrays([langs.take(pa.array(texts.first + used)), pa.array(rows, pa.binary())], ["lang", "x"])
 
 
 def _machine(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """A linear support vector machine (squared hinge loss) by accelerated gradient steps; classes weigh the same."""
-    weight = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
+    """A linear support vector machine (squared hinge loss) by accelerated gradient steps.
+
+    Both classes weigh the same, and rows with 0 in ``y`` nothing.
+    """
+    weight = (np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())) * (y != 0)).astype(np.float32)
     w, last, n, penalty = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32), 400, 1e-4
-    step = 1 / (2 * float((weight * (x * x).sum(1)).sum()) + penalty)
+    step = 1 / (2 * float(weight @ np.einsum("ij,ij->i", x, x)) + penalty)
     for k in range(n):
         ahead = w + (k / (k + 3)) * (w - last)
         slack = np.maximum(0, 1 - y * (x @ ahead))
@@ -118,21 +123,22 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < wanted * (1 << 20))
     found = chosen.mapInArrow(_examples, "lang string, x binary").toArrow()
     label = np.array(found["lang"].to_pylist())
-    x = np.frombuffer(b"".join(found["x"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    label, x = label[x.any(1)], x[x.any(1)]
+    x = np.ones((len(label), FEATURES + 1), np.float32)  # the last column carries the bias
+    for k, row in enumerate(found["x"]):
+        x[k, :-1] = np.frombuffer(row.as_buffer(), np.float16)
+    del found
     languages = sorted(set(label))
     if not languages:
         return None
-    scale = 1 / np.sqrt(x.mean(0) + 1e-5)
-    x = np.hstack((x * scale, np.ones((len(x), 1), np.float32)))
+    scale = 1 / np.sqrt(x[:, :-1].mean(0) + 1e-5)
+    x[:, :-1] *= scale
     families = sorted({_FAMILY_OF.get(lang, lang) for lang in languages})
     family_of = np.array([families.index(_FAMILY_OF.get(lang, lang)) for lang in languages])
     code = np.array([languages.index(lang) for lang in label])
     pairs = [(a, b) for a, b in combinations(range(len(languages)), 2) if family_of[a] == family_of[b]]
     machines = [_machine(x, np.where(family_of[code] == f, 1, -1).astype(np.float32)) for f in range(len(families))] if len(families) > 1 else [(np.zeros(FEATURES), 1.0)]
     for a, b in pairs:
-        both = (code == a) | (code == b)
-        machines.append(_machine(x[both], np.where(code[both] == a, 1, -1).astype(np.float32)))
+        machines.append(_machine(x, (code == a).astype(np.float32) - (code == b)))
     weights = np.stack([w for w, _ in machines], 1) * scale[:, None]
     return Model(languages, family_of, pairs, weights.astype(np.float32), np.array([b for _, b in machines], np.float32), len(families))
 
