@@ -1,7 +1,7 @@
 """Array operations on the bytes of many texts at once.
 
 Texts arrive in Arrow batches, whose text column is one run of bytes with offsets.
-These helpers cut a batch into slices of a few megabytes and work on all bytes of a
+These helpers cut a batch into slices of a megabyte and work on all bytes of a
 slice with numpy, so that per-word work costs nanoseconds and memory stays bounded.
 A text longer than the slice size forms a slice of its own.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 
 # Word separators: the space and the characters 9 to 13.
 SPACE = np.zeros(256, bool)
