@@ -22,49 +22,57 @@ def q_of(d):
     return (d.month - 1) // 3 + 1
 
 
-def sine_panel(spark, n, omega, a, b):
+def wandering_prices(n, seed):
+    """Closes of three tickers that change at random every day, made up for the tests."""
+    rnd = random.Random(seed)
     rows = []
-    for i in range(n):
-        d = day(i)
-        rows.append(("AAPL", d, 100 + a * math.sin(omega * i), q_of(d), 2008))
-        rows.append(("MSFT", d, 200 + b * math.cos(omega * i), q_of(d), 2008))
-    return spark.createDataFrame(rows, RISK)
-
-
-def test_two_ticker_portfolio_returns(spark):
-    rows = [(t, day(i, dt.date(2020, 1, 2)), float(p), 1, 2020)
-            for t, prices in (("AAPL", [100, 105, 110]), ("MSFT", [200, 210, 220])) for i, p in enumerate(prices)]
+    for ticker, price in (("FIR", 20.0), ("OAK", 75.0), ("YEW", 310.0)):
+        for i in range(n):
+            price *= math.exp(rnd.gauss(0, 0.015))
+            rows.append((ticker, day(i), price, q_of(day(i)), day(i).year))
+    return rows
+
+
+def brute_portfolio(rows):
+    """Mean log return of all tickers on each date but the first."""
+    closes = {}
+    for ticker, d, close, _, _ in rows:
+        closes.setdefault(d, {})[ticker] = close
+    dates = sorted(closes)
+    return [(d, sum(math.log(closes[d][t] / closes[p][t]) for t in closes[d]) / len(closes[d])) for p, d in zip(dates, dates[1:])]
+
+
+def brute_loss_quantiles(series, least):
+    """For each date with ``least`` returns before it, the 99 % loss of up to 252 of them."""
+    out = {}
+    for i in range(least, len(series)):
+        losses = sorted(-r for _, r in series[max(0, i - 252):i])
+        out[series[i][0]] = losses[-(-99 * len(losses) // 100) - 1]
+    return out
+
+
+def test_portfolio_return_is_the_mean_over_tickers(spark):
+    # One ticker doubles, then rests; the other rests, then falls to a third.
+    rows = [("PINE", day(0), 8.0, 1, 2008), ("PINE", day(1), 16.0, 1, 2008), ("PINE", day(4), 16.0, 1, 2008),
+            ("REED", day(0), 27.0, 1, 2008), ("REED", day(1), 27.0, 1, 2008), ("REED", day(4), 9.0, 1, 2008)]
     port = RT.portfolio_returns(RT.log_returns(spark.createDataFrame(rows, RISK))).orderBy("trade_date").collect()
-    assert len(port) == 2
-    assert port[0]["PortfolioLogReturn"] == pytest.approx(0.048790164, abs=1e-9)
-    assert port[1]["PortfolioLogReturn"] == pytest.approx(0.046520016, abs=1e-9)
-
-
-@pytest.mark.parametrize(
-    "n,omega,a,b,kind,rows,first,last",
-    [
-        (300, 0.1, 5, 8, "var", 47, (day(253), 0.003180846), (day(299), 0.003179893)),
-        (100, 0.2, 15, 25, "svar", 79, (day(21), 0.019309002), (day(99), 0.019324931)),
-        (300, 0.1, 10, 15, "both", 47, (day(253), 0.006160641), (day(299), 0.006163560)),
-    ],
-)
-def test_rolling_figures_on_sine_prices(spark, n, omega, a, b, kind, rows, first, last):
-    series = R.portfolio_series(sine_panel(spark, n, omega, a, b))
-    if kind == "var":
-        out, c = R.rolling_var(series), "VaR1Day99Rolling"
-    elif kind == "svar":
-        out, c = R.rolling_stressed_var(series), "SVaR1Day99Rolling"
-    else:
-        out, c = R.var_svar(series), "VaR1Day99Rolling"
-    got = out.orderBy("trade_date").collect()
-    assert len(got) == rows
-    assert (got[0]["trade_date"], got[-1]["trade_date"]) == (first[0], last[0])
-    assert got[0][c] == pytest.approx(first[1], abs=1e-9)
-    assert got[-1][c] == pytest.approx(last[1], abs=1e-9)
-    if kind == "both":
-        assert all(r["SVaR1Day99Rolling"] == r["VaR1Day99Rolling"] for r in got)
-    if kind != "svar":
-        assert all(r["VaR10Day99Rolling"] / r["VaR1Day99Rolling"] == pytest.approx(math.sqrt(10)) for r in got)
+    assert [r["PortfolioLogReturn"] for r in port] == pytest.approx([math.log(2) / 2, -math.log(3) / 2])
+
+
+@pytest.mark.parametrize("figure", ["var", "svar", "both"])
+def test_rolling_figures_match_brute_force(spark, figure):
+    rows = wandering_prices(290, seed=41)
+    series, expected = R.portfolio_series(spark.createDataFrame(rows, RISK)), brute_portfolio(rows)
+    job = {"var": R.rolling_var, "svar": R.rolling_stressed_var, "both": R.var_svar}[figure]
+    got = {r["trade_date"]: r for r in job(series).collect()}
+    if figure != "svar":
+        var = brute_loss_quantiles(expected, 252)
+        assert {d: r["VaR1Day99Rolling"] for d, r in got.items()} == pytest.approx(var)
+        assert {d: r["VaR10Day99Rolling"] for d, r in got.items()} == pytest.approx({d: v * math.sqrt(10) for d, v in var.items()})
+    if figure != "var":
+        svar = brute_loss_quantiles(expected, 20)
+        assert figure == "both" or set(got) == set(svar)
+        assert {d: r["SVaR1Day99Rolling"] for d, r in got.items()} == pytest.approx({d: svar[d] for d in got})
 
 
 def test_null_and_zero_closes(spark):
