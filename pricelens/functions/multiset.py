@@ -11,28 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Copies produced from one input row by one task before the rest are moved to other tasks.
+# Copies of one input row that are produced together; the chunks of a row go to different tasks.
 COPIES_PER_CHUNK = 100_000
 
 
 def expand_copies(df: DataFrame, count_col: str = "copies", chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row repeated ``count_col`` times, without the count column.
 
-    A row with more than ``chunk`` copies is cut into chunks that are spread over
-    tasks by a shuffle of the (few) chunk rows, so one very common row never
-    makes one task emit all of its copies; no array longer than ``chunk`` is built.
+    Every row is cut into chunks of at most ``chunk`` copies, which a shuffle spreads
+    over the tasks before they are expanded.  One very common row therefore never makes
+    one task emit all of its copies, and no array longer than ``chunk`` is built.
     """
     n = F.col(count_col).cast("long")
     keep = [F.col(f"`{c}`") for c in df.columns if c != count_col]
-    rows = df.where(n > 0)
-    small = rows.where(n <= chunk).select(*keep, n.cast("int").alias("__size"))
-    big = (
-        rows.where(n > chunk)
-        .select(*keep, n.alias("__n"), F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))).alias("__chunk"))
-        .select(*keep, F.least(F.lit(chunk).cast("long"), F.col("__n") - F.col("__chunk") * chunk).cast("int").alias("__size"),
-                F.col("__chunk"))
-        .repartition(F.col("__chunk"))
-        .drop("__chunk")
-    )
-    sized = small.unionByName(big)
-    return sized.select(*keep, F.explode(F.array_repeat(F.lit(True), F.col("__size"))).alias("__copy")).drop("__copy")
+    chunks = df.where(n > 0).select(*keep, n.alias("__n"), F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))).alias("__chunk"))
+    size = F.least(F.lit(chunk).cast("long"), F.col("__n") - F.col("__chunk") * chunk).cast("int")
+    return chunks.repartition(*keep, "__chunk").select(*keep, F.explode(F.array_repeat(F.lit(True), size)).alias("__copy")).drop("__copy")

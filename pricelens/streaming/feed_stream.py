@@ -121,15 +121,10 @@ def compact_latest_values(spark: SparkSession, table_dir: str, upto_epoch: int,
 
     ``upto_epoch`` must be a committed batch (for example the stream's last
     progress ``batchId``).  The snapshot folder is written with overwrite, so
-    repeating a compaction replaces it; change folders are left in place.
+    repeating a compaction replaces it.  It is built from an earlier snapshot, never
+    from the one it replaces; change folders are left in place.
     """
-    previous = _last_snapshot(spark, table_dir)
-    changes = spark.read.parquet(f"{table_dir}/changes").where(F.col("epoch") <= upto_epoch)
-    if previous is None:
-        rows = changes.drop("epoch")
-    else:
-        snapshot = spark.read.parquet(f"{table_dir}/snapshots").where(F.col("upto") == previous).drop("upto")
-        rows = snapshot.unionByName(changes.where(F.col("epoch") > previous).drop("epoch"))
+    rows = _rows_upto(spark, table_dir, upto_epoch, _snapshot_upto(spark, table_dir, upto_epoch - 1))
     latest = latest_per_key(rows, cols, LATEST_PAYLOAD).select(*cols.key, *LATEST_PAYLOAD)
     latest.write.mode("overwrite").parquet(f"{table_dir}/snapshots/upto={upto_epoch}")
 
@@ -148,25 +143,23 @@ def _snapshot_upto(spark: SparkSession, table_dir: str, max_epoch: int) -> int |
     return None if found is None else int(found)
 
 
-def _rows_upto(spark: SparkSession, table_dir: str, max_epoch: int) -> DataFrame:
-    """Unresolved latest-value rows of every epoch up to ``max_epoch`` (snapshot plus later changes)."""
-    upto = _snapshot_upto(spark, table_dir, max_epoch)
+def _rows_upto(spark: SparkSession, table_dir: str, max_epoch: int, upto: int | None) -> DataFrame:
+    """Unresolved latest-value rows of every epoch up to ``max_epoch``: the snapshot ``upto``, if any, and later changes."""
     changes = spark.read.parquet(f"{table_dir}/changes").where(F.col("epoch") <= max_epoch)
     if upto is None:
         return changes.drop("epoch")
-    snapshot = spark.read.parquet(f"{table_dir}/snapshots").where(F.col("upto") == upto).drop("upto")
+    snapshot = spark.read.parquet(f"{table_dir}/snapshots/upto={upto}")
     return snapshot.unionByName(changes.where(F.col("epoch") > upto).drop("epoch"))
 
 
 def _contributions(rows: DataFrame, bounds: DataFrame, cols: PanelColumns) -> DataFrame:
     """Per date: sum, non-NULL count and row count of the touched tickers' log returns from their first changed date."""
-    latest = latest_per_key(rows, cols, LATEST_PAYLOAD)
     d = iso_date(col(cols.date))
-    scoped = latest.join(bounds, cols.ticker).where(
+    scoped = rows.join(bounds, cols.ticker).where(
         d.isNotNull() & (F.col("__from").isNull() | (d >= F.col("__from")))
     )
     returns = (
-        log_return_groups(scoped, cols)
+        log_return_groups(latest_per_key(scoped, cols, LATEST_PAYLOAD), cols)
         .join(bounds.select(F.col(cols.ticker).alias("ticker"), "__first"), "ticker")
         .where(F.col("trade_date") >= F.col("__first"))
     )
@@ -198,7 +191,7 @@ def start_portfolio_returns(stream: DataFrame, table_dir: str, checkpoint: str,
         d = iso_date(col(cols.date))
         # Each touched ticker's earliest changed ISO date.
         first = changed.where(d.isNotNull()).groupBy(cols.ticker).agg(F.min(d).alias("__first"))
-        after = _rows_upto(spark, table_dir, epoch_id)
+        after = _rows_upto(spark, table_dir, epoch_id, _snapshot_upto(spark, table_dir, epoch_id))
         keys = after.select(cols.ticker, d.alias("__d")).where(F.col("__d").isNotNull())
         # The last date before each touched ticker's first changed date (unchanged by the batch).
         previous = keys.join(first, cols.ticker).where(F.col("__d") < F.col("__first")).groupBy(cols.ticker).agg(
@@ -207,7 +200,8 @@ def start_portfolio_returns(stream: DataFrame, table_dir: str, checkpoint: str,
         bounds = first.join(previous, cols.ticker, "left")
         new = _contributions(after, bounds, cols)
         if epoch_id > 0:
-            old = _contributions(_rows_upto(spark, table_dir, epoch_id - 1), bounds, cols)
+            before = _rows_upto(spark, table_dir, epoch_id - 1, _snapshot_upto(spark, table_dir, epoch_id - 1))
+            old = _contributions(before, bounds, cols)
             deltas = new.unionByName(
                 old.select("trade_date", (-F.col("d_sum")).alias("d_sum"), (-F.col("d_values")).alias("d_values"),
                            (-F.col("d_rows")).alias("d_rows"))
@@ -238,14 +232,18 @@ def _report_rules(cols: PanelColumns):
 
 
 def _additive_parts(spark: SparkSession, out_dir: str, part: str, max_epoch: int | None = None) -> DataFrame:
-    """Rows of one additive part (``counts`` or ``keys``): newest snapshot plus the epochs after it."""
+    """Rows of one additive part (``counts`` or ``keys``): newest snapshot plus the epochs after it.
+
+    With ``max_epoch``, later epochs are left out, and so is a snapshot of that epoch itself,
+    which a repeated compaction replaces.
+    """
     epochs = spark.read.parquet(f"{out_dir}/{part}")
     if max_epoch is not None:
         epochs = epochs.where(F.col("epoch") <= max_epoch)
     try:
         snapshots = spark.read.parquet(f"{out_dir}/{part}_snapshots")
         if max_epoch is not None:
-            snapshots = snapshots.where(F.col("upto") <= max_epoch)
+            snapshots = snapshots.where(F.col("upto") < max_epoch)
         upto = snapshots.agg(F.max("upto")).first()[0]
     except AnalysisException:
         upto = None

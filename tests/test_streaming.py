@@ -156,3 +156,28 @@ def test_incremental_portfolio_with_late_rows_and_compaction(spark, scratch_dir)
     latest = FD.latest_per_key(spark.createDataFrame(rows, FEED_SCHEMA), payload=S.LATEST_PAYLOAD)
     expected = portfolio_returns(log_returns(latest))
     assert diff_rows(*spark_rows(got), *spark_rows(expected), rel=1e-9, abs_=1e-12) is None
+
+
+def test_repeated_compaction_does_not_read_the_snapshot_it_replaces(spark, scratch_dir):
+    rows = made_up_feed(seed=37)
+    landing = os.path.join(scratch_dir, "landing")
+    values, counts = os.path.join(scratch_dir, "values"), os.path.join(scratch_dir, "counts")
+    write_loads(spark, landing, rows, range(4))
+    run(S.start_latest_values(stream_of(spark, landing), values, os.path.join(values, "_cp"), compact_every=None))
+    run(S.start_report_counts(stream_of(spark, landing), counts, os.path.join(counts, "_cp"), compact_every=None))
+    last = 3
+    S.compact_latest_values(spark, values, last)
+    S.compact_report_counts(spark, counts, last)
+    # A snapshot that was cut short, as by a lost job: the repetition must not build on it.
+    nothing = spark.read.parquet(f"{values}/snapshots/upto={last}").where("false")
+    nothing.write.mode("overwrite").parquet(f"{values}/snapshots/upto={last}")
+    zero = spark.read.parquet(f"{counts}/counts_snapshots/upto={last}").where("false")
+    zero.write.mode("overwrite").parquet(f"{counts}/counts_snapshots/upto={last}")
+    S.compact_latest_values(spark, values, last)
+    S.compact_report_counts(spark, counts, last)
+    feed = spark.createDataFrame([r for r in rows if r[0] <= last], FEED_SCHEMA)
+    got = S.latest_values(spark, values)
+    expected = FD.latest_per_key(feed, payload=S.LATEST_PAYLOAD).select(*got.columns)
+    assert diff_rows(*spark_rows(got), *spark_rows(expected)) is None
+    report = Q.consolidated_report(feed.drop("batch_id", "loaded_at"), DAY)
+    assert diff_rows(*spark_rows(S.report_from_counts(spark, counts, DAY)), *spark_rows(report)) is None
