@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.rules import Rule, failed_labels, preset_rules
 from pricelens.operators import quality as Q
 from pricelens.plans.tables import LIMITS, REPORT_DATE, REPORT_HISTORY, panel, read_table
+from pricelens.sources.jdbc import append_report
 from pricelens.sources.storage import append_report_history, run_dir
 from pricelens.schema import REPORT_COLUMNS
 
@@ -106,11 +107,13 @@ def _seed_history(spark: SparkSession, data_dir: str, history_path: str) -> int:
 
 
 def dq_report_run_job(spark: SparkSession, data_dir: str, checked_on: dt.date = REPORT_DATE,
-                      history_path: str | None = None, show: bool = True) -> DataFrame:
+                      history_path: str | None = None, show: bool = True, url: str | None = None,
+                      table: str = "DQ_REPORT") -> DataFrame:
     """Nightly run: score the panel on all four dimensions and append the report to the history.
 
     The report is computed once, appended under a new run id, and returned as
     read back from the history, so showing and returning it costs no second pass.
+    With ``url``, it is also appended to ``table`` of that database under the same run id.
     """
     if history_path is None:
         history_path = run_dir(spark, "dq_report_history") + "/history"
@@ -126,6 +129,8 @@ def dq_report_run_job(spark: SparkSession, data_dir: str, checked_on: dt.date =
     sections = F.array(*[F.lit(d) for d in Q.DIMENSIONS])
     order = [F.array_position(sections, F.lower("check_type")), F.array_position(labels, F.col("logical_attribute"))]
     stored = spark.read.parquet(history_path).where(F.col("run_id") == run_id).orderBy(*order).select(*REPORT_COLUMNS)
+    if url:
+        append_report(stored, url, table, run_id)
     if show:
         stored.show(40, truncate=False)
     return stored

@@ -7,6 +7,7 @@ import pytest
 from pricelens.operators import quality as Q
 from pricelens.plans import profile_jobs, quality_jobs
 from pricelens.plans.tables import REPORT_DATE, panel
+from pricelens.sources import jdbc
 
 
 def test_report_history_appends_each_run(spark, data_root, scratch_dir):
@@ -69,3 +70,13 @@ def test_feed_merge_replaces_the_stored_table_in_place(spark, data_root, scratch
     twice = sorted(map(repr, io_jobs.feed_upsert_job(spark, data, table).collect()))
     assert once == twice
     assert len(spark.read.parquet(table).columns) == 13
+
+
+def test_report_run_appends_to_a_database(spark, data_root):
+    url = jdbc.embedded_url("report_run")
+    data_dir = f"{data_root}/sf0.001"
+    first = quality_jobs.dq_report_run_job(spark, data_dir, show=False, url=url).collect()
+    quality_jobs.dq_report_run_job(spark, data_dir, show=False, url=url)
+    rows = jdbc.table_scan(spark, url, "DQ_REPORT")
+    assert rows.count() == 2 * len(first)
+    assert sorted(map(tuple, rows.drop("run_id").distinct().collect())) == sorted(map(tuple, first))
