@@ -1,5 +1,6 @@
 """Profiling figures on small rows built by the tests, with constant, empty and NaN inputs."""
 
+import datetime as dt
 import math
 import os
 import statistics
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import approx as A
 from pricelens.operators import profiling as P
+from pricelens.operators.quality import threshold_gate
 from pricelens.plans.tables import panel
 
 NAN = float("nan")
@@ -105,3 +107,35 @@ def test_estimated_distinct_and_heavy_tickers(spark, data_root):
         assert counts[r["ticker"]] >= kth - 0.001 * n_rows
     must = {t for t, n in counts.items() if n > kth + 0.001 * n_rows}
     assert must <= {r["ticker"] for r in top}
+
+
+def small_panel(spark):
+    """Four rows made up for the test: one repeated key, and a missing date, close and year."""
+    rows = [("ASH", "2020-01-02", 1.0, 2020), ("ASH", "2020-01-02", 1.5, 2020), ("ASH", None, 2.0, 2019), ("BAY", "2020-01-03", None, None)]
+    return spark.createDataFrame(rows, "ticker string, trade_date string, close_price double, year int")
+
+
+def test_limits_are_met_by_equal_figures(spark):
+    limits = spark.createDataFrame(
+        [("missingDataPercentage", 25.0), ("duplicatePercentage", 20.0), ("minObservationsPerTicker", 2.0)],
+        "limit_name string, limit_value double",
+    )
+    assert {tuple(r) for r in threshold_gate(small_panel(spark), limits).collect()} == {
+        ("missing", "ticker", 0.0, 25.0, True),
+        ("missing", "trade_date", 25.0, 25.0, True),
+        ("missing", "close_price", 25.0, 25.0, True),
+        ("missing", "year", 25.0, 25.0, True),
+        ("duplicates", "ticker + trade_date", 25.0, 20.0, False),
+        ("history", "ASH", 2.0, 2.0, True),
+        ("history", "BAY", 1.0, 2.0, False),
+    }
+
+
+def test_coverage_cells_and_repeats_of_a_small_panel(spark):
+    panel = small_panel(spark)
+    first, last = dt.date(2020, 1, 2), dt.date(2020, 1, 3)
+    assert tuple(P.temporal_coverage(panel).first()) == (first, last, 1, 2, 2019, 2020, 2)
+    assert tuple(P.cell_completeness(panel).first()) == (16, 3, 81.25, 3)
+    assert tuple(P.duplicate_summary(panel).first()) == (4, 1, 25.0)
+    assert [tuple(r) for r in P.duplicate_rows(panel).orderBy("close_price").collect()] == [
+        ("ASH", "2020-01-02", 1.0, 2020, 2), ("ASH", "2020-01-02", 1.5, 2020, 2)]
