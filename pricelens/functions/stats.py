@@ -26,14 +26,21 @@ def percent_double(count: Column, total: Column) -> Column:
     return F.try_divide(count.cast("double") * F.lit(100.0), total.cast("double"))
 
 
+def quantile_rank(n: Column, confidence: float) -> Column:
+    """ceil(confidence * n) in decimal arithmetic, so that 0.99 * 100 gives exactly 99."""
+    return F.ceil(F.lit(Decimal(str(confidence))) * n).cast("int")
+
+
 def nearest_rank(sorted_values: Column, n: Column, confidence: float) -> Column:
-    """The k-th smallest element, counting from 1, with k = ceil(confidence * n).
+    """The k-th smallest element, counting from 1, with k = ceil(confidence * n); no interpolation."""
+    return F.get(sorted_values, quantile_rank(n, confidence) - 1)
 
-    ``confidence * n`` is evaluated in decimal arithmetic so that, for example,
-    0.99 * 100 gives exactly 99.  No interpolation.
-    """
-    k = F.ceil(F.lit(Decimal(str(confidence))) * n).cast("int")
-    return F.get(sorted_values, k - 1)
+
+def mean_beyond_rank(sorted_values: Column, n: Column, confidence: float) -> Column:
+    """Mean of the elements after the one ``nearest_rank`` takes; that element itself where none follows."""
+    k = quantile_rank(n, confidence)
+    total = F.aggregate(F.slice(sorted_values, k + 1, n - k), F.lit(0.0), lambda total, x: total + x)
+    return F.when(n > k, total / (n - k)).otherwise(nearest_rank(sorted_values, n, confidence))
 
 
 def summary_aggs(value: Column, prefix: str, exact: bool = True, accuracy: int = 10_000) -> list[Column]:

@@ -53,13 +53,15 @@ def horizon_scaled(one_day: Column, horizon_days: int = HORIZON_DAYS) -> Column:
     return F.sqrt(F.lit(float(horizon_days))) * one_day
 
 
-def _in_years(year: Column, years: Sequence[int] | None) -> Column:
+def in_years(year: Column, years: Sequence[int] | None) -> Column:
+    """Whether ``year`` is one of ``years`` (any year when None); NULL years never are."""
     if years is None:
         return F.lit(True)
     return F.coalesce(year.isin(*years), F.lit(False))
 
 
-def _quantile_of_sorted(sorted_col: str, min_obs: int, confidence: float) -> Column:
+def quantile_of_sorted(sorted_col: str, min_obs: int, confidence: float) -> Column:
+    """Nearest-rank quantile of a sorted array column; NULL below ``min_obs`` elements."""
     n = F.size(F.col(sorted_col))
     return F.when(n >= min_obs, nearest_rank(F.col(sorted_col), n, confidence))
 
@@ -82,7 +84,7 @@ def _reachable_rows(series: DataFrame, report: Column, keys: list[Column], date_
     return nxt.where(needed).drop("__rn", "__report", "__next")
 
 
-def add_var_svar(
+def with_ranked_losses(
     series: DataFrame,
     return_col: str = "PortfolioLogReturn",
     date_col: str = "trade_date",
@@ -90,22 +92,13 @@ def add_var_svar(
     group_keys: Sequence[str] = (),
     report: Column | None = None,
     window: int = WINDOW,
-    var_min_obs: int = VAR_MIN_OBS,
-    svar_min_obs: int = SVAR_MIN_OBS,
-    confidence: float = CONFIDENCE,
-    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Add VaR and SVaR columns (1-day and ``horizon_days``) to a dated return series.
-
-    ``stressed`` flags the rows that form the stressed sample; SVaR is NULL on
-    other rows and where fewer than ``svar_min_obs`` stressed losses precede.  VaR
-    is NULL where fewer than ``var_min_obs`` losses precede.  When ``report`` is
-    given only rows where it holds are returned; for grouped series, rows no
-    returned window can reach are dropped before the windows run.
+    """Add the sorted losses that VaR (``__sorted``) and SVaR (``__ssorted``) are drawn from.
 
     Both windows share one partitioning: the stressed window orders rows by their
     running count of stressed rows and takes the ``window`` counts before the
     row's own, which is exactly the previous ``window`` stressed rows.
+    ``__ssorted`` is NULL on rows that are not stressed.
     """
     stressed = F.lit(False) if stressed is None else F.coalesce(stressed, F.lit(False))
     keys = [col(k) for k in group_keys]
@@ -125,11 +118,35 @@ def add_var_svar(
     if report is not None:
         out = out.where(report)
     # Sorted once into their own columns, then indexed.
-    out = out.withColumn("__sorted", F.sort_array("__losses")).withColumn(
+    return out.withColumn("__sorted", F.sort_array("__losses")).withColumn(
         "__ssorted", F.when(F.col("__stressed"), F.sort_array("__slosses"))
     )
-    out = out.withColumn("__var", _quantile_of_sorted("__sorted", var_min_obs, confidence)).withColumn(
-        "__svar", F.when(F.col("__stressed"), _quantile_of_sorted("__ssorted", svar_min_obs, confidence))
+
+
+def add_var_svar(
+    series: DataFrame,
+    return_col: str = "PortfolioLogReturn",
+    date_col: str = "trade_date",
+    stressed: Column | None = None,
+    group_keys: Sequence[str] = (),
+    report: Column | None = None,
+    window: int = WINDOW,
+    var_min_obs: int = VAR_MIN_OBS,
+    svar_min_obs: int = SVAR_MIN_OBS,
+    confidence: float = CONFIDENCE,
+    horizon_days: int = HORIZON_DAYS,
+) -> DataFrame:
+    """Add VaR and SVaR columns (1-day and ``horizon_days``) to a dated return series.
+
+    ``stressed`` flags the rows that form the stressed sample; SVaR is NULL on
+    other rows and where fewer than ``svar_min_obs`` stressed losses precede.  VaR
+    is NULL where fewer than ``var_min_obs`` losses precede.  When ``report`` is
+    given only rows where it holds are returned; for grouped series, rows no
+    returned window can reach are dropped before the windows run.
+    """
+    out = with_ranked_losses(series, return_col, date_col, stressed, group_keys, report, window)
+    out = out.withColumn("__var", quantile_of_sorted("__sorted", var_min_obs, confidence)).withColumn(
+        "__svar", quantile_of_sorted("__ssorted", svar_min_obs, confidence)
     )
     return out.select(
         *series.columns,
@@ -147,7 +164,7 @@ def portfolio_series(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) ->
 
 def stressed_returns(series: DataFrame, stress_years: Sequence[int] = STRESS_YEARS) -> DataFrame:
     """Portfolio rows whose stored year is a stress year, unchanged; NULL years are never stressed."""
-    return series.where(_in_years(F.col("year"), stress_years))
+    return series.where(in_years(F.col("year"), stress_years))
 
 
 def var_svar(
@@ -161,8 +178,8 @@ def var_svar(
     ``report_years=None`` reports every such date.  History before the reported
     years still fills the windows.
     """
-    report = None if report_years is None else _in_years(F.col("year"), report_years)
-    out = add_var_svar(series, stressed=_in_years(F.col("year"), stress_years), report=report, **params)
+    report = None if report_years is None else in_years(F.col("year"), report_years)
+    out = add_var_svar(series, stressed=in_years(F.col("year"), stress_years), report=report, **params)
     return out.where(F.col(VAR_COLUMNS[0]).isNotNull()).select(
         "trade_date", "quarter", "year", "PortfolioLogReturn", *VAR_COLUMNS, *SVAR_COLUMNS
     )
@@ -220,6 +237,18 @@ def clean_panel(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataF
     )
 
 
+def entity_return_series(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """(ticker, trade_date, r): log returns of each ticker's mean valid close per date, from its second date on."""
+    daily = entity_daily_close(panel, cols, drop_missing=True)
+    order = Window.partitionBy("ticker").orderBy("trade_date")
+    return (
+        daily.withColumn("__prev", F.lag("close_price").over(order))
+        .withColumn("__n", F.row_number().over(order))
+        .where(F.col("__n") > 1)
+        .select("ticker", "trade_date", F.ln(F.try_divide(F.col("close_price"), F.col("__prev"))).alias("r"))
+    )
+
+
 def entity_var(
     panel: DataFrame,
     cols: PanelColumns = DEFAULT_COLUMNS,
@@ -233,17 +262,10 @@ def entity_var(
     series has one row per trading date.  Stress and report years are calendar
     years of the date.  Windows are partitioned by ticker.
     """
-    daily = entity_daily_close(panel, cols, drop_missing=True)
-    order = Window.partitionBy("ticker").orderBy("trade_date")
-    returns = (
-        daily.withColumn("__prev", F.lag("close_price").over(order))
-        .withColumn("__n", F.row_number().over(order))
-        .where(F.col("__n") > 1)
-        .select("ticker", "trade_date", F.ln(F.try_divide(F.col("close_price"), F.col("__prev"))).alias("r"))
-    )
+    returns = entity_return_series(panel, cols)
     cal_year = F.year("trade_date")
-    out = add_var_svar(returns, return_col="r", stressed=_in_years(cal_year, stress_years),
-                       group_keys=["ticker"], report=_in_years(cal_year, report_years), **params)
+    out = add_var_svar(returns, return_col="r", stressed=in_years(cal_year, stress_years),
+                       group_keys=["ticker"], report=in_years(cal_year, report_years), **params)
     return out.where(F.col(VAR_COLUMNS[0]).isNotNull()).select(
         "ticker", "trade_date", *VAR_COLUMNS, *SVAR_COLUMNS
     )
@@ -262,3 +284,14 @@ def var_backtest(var_series: DataFrame) -> DataFrame:
         )
         .withColumn("exception_rate", F.col("exceptions") / F.col("days"))
     )
+
+
+def entity_var_backtest(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS, **params) -> DataFrame:
+    """Per ticker and calendar year, days with a return and a VaR, and those whose loss exceeded the VaR."""
+    rated = add_var_svar(entity_return_series(panel, cols), return_col="r", group_keys=["ticker"], **params)
+    return (
+        rated.where(F.col("r").isNotNull() & F.col(VAR_COLUMNS[0]).isNotNull())
+        .groupBy("ticker", F.year("trade_date").alias("year"))
+        .agg(F.count("*").alias("days"), F.count_if(-F.col("r") > F.col(VAR_COLUMNS[0])).alias("exceptions"))
+        .withColumn("exception_rate", F.col("exceptions") / F.col("days"))
+    )

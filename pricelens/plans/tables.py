@@ -11,6 +11,7 @@ EXTRACT_LINES = "price_csv"
 FEED = "price_feed"
 REPORT_HISTORY = "dq_report_history"
 LIMITS = "quality_limits"
+MEMBERS = "portfolio_members"
 
 # Date stamped on reports by the stored-table jobs unless the caller gives one;
 # fixed so that reruns reproduce the same rows.

@@ -61,6 +61,8 @@ def test_accepted_lines_match_python_csv(spark):
         row = []
         for f, v in zip(PANEL_SCHEMA.fields, fields):
             v = None if v in tokens else v
+            if v and f.name == "volume":  # thousands separators
+                v = v.replace(",", "")
             if v is None or f.dataType.simpleString() == "string":
                 row.append(v)
             elif f.dataType.simpleString() == "int":
