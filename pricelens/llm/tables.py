@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.sources.storage import run_dir
 
-# A key filter has this many bits at any input size: 16 MB when sent to the executors.
+# A key filter has this many bits at any input size: at most 16 MB when sent to the executors.
 FILTER_BITS = 27
 
 
@@ -27,7 +29,18 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
-def key_filter(keys: DataFrame, column: str) -> np.ndarray:
+class KeyFilter:
+    """A bitmap of keys that is compressed whenever it is sent or stored: most are nearly empty."""
+
+    def __init__(self, packed: bytes):
+        self.bits = np.frombuffer(zlib.decompress(packed), np.uint64)
+        self._packed = packed
+
+    def __reduce__(self):
+        return KeyFilter, (self._packed,)
+
+
+def key_filter(keys: DataFrame, column: str) -> KeyFilter:
     """A bitmap in which the bit of every key (a hashed 64-bit number) is set.
 
     Its size is fixed, so it can be broadcast at any input size.  More keys make it
@@ -40,10 +53,10 @@ def key_filter(keys: DataFrame, column: str) -> np.ndarray:
     found = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     out[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return out
+    return KeyFilter(zlib.compress(out, 1))
 
 
-def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def passes(wanted: KeyFilter, keys: np.ndarray) -> np.ndarray:
     """For each key, whether it may be one of those the filter was built from."""
     bit = keys.astype(np.uint64, copy=False) >> np.uint64(64 - FILTER_BITS)
-    return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+    return (wanted.bits[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
