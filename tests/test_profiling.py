@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import approx as A
 from pricelens.operators import profiling as P
+from pricelens.operators import returns as RT
 from pricelens.operators.quality import threshold_gate
 from pricelens.plans.tables import panel
 
@@ -139,3 +140,36 @@ def test_coverage_cells_and_repeats_of_a_small_panel(spark):
     assert tuple(P.duplicate_summary(panel).first()) == (4, 1, 25.0)
     assert [tuple(r) for r in P.duplicate_rows(panel).orderBy("close_price").collect()] == [
         ("ASH", "2020-01-02", 1.0, 2020, 2), ("ASH", "2020-01-02", 1.5, 2020, 2)]
+
+
+def test_signs_of_prices_by_hand(spark):
+    rows = [(-1.0, 0.0, None), (0.0, 5.0, 2.0), (NAN, 7.0, -3.0), (4.0, None, 0.0)]
+    df = spark.createDataFrame(rows, "close_price double, volume double, open_price double")
+    got = {r["column"]: tuple(r)[1:] for r in P.sign_profile(df).collect()}
+    assert got == {"close_price": (1, 1, 1, -1.0, 4.0), "volume": (0, 1, 1, 0.0, 7.0), "open_price": (1, 1, 1, None, None)}
+
+
+def test_rows_per_ticker_and_history_by_hand(spark):
+    rows = [("A", "2020-01-01"), ("A", "2020-01-01"), ("A", None), ("a", "bad"), (None, "2020-01-01")]
+    df = spark.createDataFrame(rows, "ticker string, trade_date string")
+    assert {tuple(r) for r in P.entity_counts(df).collect()} == {("A", 3), ("a", 1)}
+    assert [tuple(r) for r in P.sufficient_history(df, min_obs=2).collect()] == [("A", 2)]
+
+
+def test_return_matrix_and_correlation_by_hand(spark):
+    days = [dt.date(2020, 1, i) for i in (1, 2, 3)]
+    rows = [("A", d, r) for d, r in zip(days, (0.1, 0.2, 0.3))] + [("B", d, r) for d, r in zip(days, (-0.2, -0.4, -0.6))] + [("C", days[0], 9.0)]
+    returns = spark.createDataFrame(rows, "ticker string, trade_date date, log_return double")
+    ranked = spark.createDataFrame([(1, "B"), (2, "A")], "rank int, ticker string")
+    matrix = P.return_matrix(returns, ranked, k=3).orderBy("trade_date").collect()
+    assert [tuple(r) for r in matrix] == [(days[0], -0.2, 0.1, None), (days[1], -0.4, 0.2, None), (days[2], -0.6, 0.3, None)]
+    pairs = {(r["a"], r["b"]): (r["n"], r["corr"]) for r in P.return_correlation(returns, ranked, k=3).collect()}
+    assert pairs[("A", "B")] == (3, pytest.approx(-1.0))
+    assert all("C" not in pair for pair in pairs)
+
+
+def test_daily_returns_are_not_filled_over_missing_closes(spark):
+    rows = [("A", dt.date(2020, 1, i + 1), c) for i, c in enumerate((10.0, 15.0, None, 30.0, 15.0))]
+    got = RT.entity_returns(spark.createDataFrame(rows, "ticker string, trade_date date, close_price double")).orderBy("trade_date").collect()
+    assert [r["simple_return"] for r in got] == [None, 0.5, None, None, -0.5]
+    assert got[4]["log_return"] == pytest.approx(-math.log(2))
