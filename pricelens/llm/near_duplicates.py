@@ -8,8 +8,14 @@ to one centre instead of to each other.  Every link is confirmed on the full set
 
 Texts with equal sets are folded into one before any bucket is built, so groups of
 exact copies cost one text.  A member that fails against its centre may still belong to
-another member: further passes choose other centres between groups that are still
-apart, until a pass finds no new link.
+another member, so buckets go on with new centres, more of them in each pass, until all
+members that were not yet a centre are in one group.  Texts that share most buckets with
+others come first: the original of many edited copies is alike to all of them, while the
+copies may not be alike to each other.
+
+After the first pass, the texts still apart get new buckets, one for each of their rarest
+runs.  Two alike sets have one of these in common, whatever else they share, so texts
+that only have frequent runs in common are never paired, and no alike pair is lost.
 """
 
 from __future__ import annotations
@@ -107,6 +113,19 @@ def _sets(width: int, wanted):
     return run
 
 
+def _runs(width: int, wanted):
+    sets = _sets(width, wanted)
+
+    def run(batches):
+        for batch in sets(batches):
+            found = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
+            ends = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
+            values = pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], ["rep", "runs"])
+
+    return run
+
+
 def _confirm(percent: int):
     def run(batches):
         for batch in batches:
@@ -146,29 +165,40 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     signed = stored(source.mapInArrow(_signatures(width), "id long, n long, h1 long, h2 long, bands array<long>"), "signatures")
     same = ["h1", "h2", "n"]
     folded = stored(signed.where("n > 0").groupBy(*same).agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("rep")), "folded")
-    rows = folded.select("rep", F.explode("bands").alias("band"))
+    rows = folded.select("rep", "n", F.explode("bands").alias("band"))
+    sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(rows.join(sizes, "band"), "buckets")
+    waiting = shared.join(shared.groupBy("rep").agg(F.sum("size").alias("weight")), "rep").select("rep", "n", "band", "weight")
 
-    links, groups, tried = None, None, None
+    links, groups, tried, centres_each = None, None, None, 1
     while True:
         if groups is None:
-            placed, order = rows.withColumn("group", F.col("rep")), F.xxhash64("rep")
+            placed = waiting.withColumn("group", F.col("rep"))
         else:
-            placed = rows.join(groups, rows.rep == groups.id, "left").select("rep", "band", F.coalesce("component", "rep").alias("group"))
-            order = F.xxhash64("rep", "band")
-        centres = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "rep", "group")).alias("c"), F.min("group").alias("low"), F.max("group").alias("high"))
-        pairs = (
-            placed.join(centres.where("low <> high"), "band").where("group <> c.group")
-            .select(F.greatest("rep", "c.rep").alias("a"), F.least("rep", "c.rep").alias("b")).distinct()
-        )
+            placed = waiting.join(groups.withColumnRenamed("id", "rep"), "rep", "left").withColumn("group", F.coalesce("component", "rep")).drop("component")
+        apart = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("band")
+        placed = stored(placed.join(apart, "band", "left_semi"), "waiting")
+        if placed.isEmpty():
+            break
+        slot = F.pmod(F.xxhash64("rep", F.lit(centres_each)), F.lit(centres_each))
+        centres = placed.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("weight", F.xxhash64("rep").alias("order"), "rep", "n", "group")).alias("c")).drop("slot")
+        # Sets of too different sizes cannot overlap enough.
+        near = 100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n")
+        pairs = placed.join(centres, "band").where((F.col("group") != F.col("c.group")) & near).select(F.greatest("rep", "c.rep").alias("a"), F.least("rep", "c.rep").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
-        new = stored(_confirmed(source, pairs, percent, width), "links")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
+        waiting = placed.join(centres.select("band", F.col("c.rep").alias("rep")), ["band", "rep"], "left_anti").select("rep", "n", "band", "weight")
+        if centres_each == 1:
+            waiting = _by_rare_runs(source, waiting, percent, width)
+        centres_each *= 8
+        if pairs.isEmpty():
+            continue
         tried = pairs if tried is None else tried.unionByName(pairs)
-        groups = connected_components(links)
+        new = stored(_confirmed(source, pairs, percent, width), "links")
+        if not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            groups = connected_components(links)
 
     whole = signed.select("id", *same).join(folded.select(*same, "rep"), same, "left")
     if groups is not None:
@@ -181,6 +211,18 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
 
 
+def _by_rare_runs(source: DataFrame, waiting: DataFrame, percent: int, width: int) -> DataFrame:
+    """New buckets for the texts of ``waiting``: the rarest runs of each, as many as an alike text cannot all lack."""
+    texts = stored(waiting.select("rep", "n", "weight").distinct(), "apart")
+    wanted = source.sparkSession.sparkContext.broadcast(key_filter(texts.select(F.col("rep").alias("id")).mapInArrow(_mixed("key"), "key long"), "key"))
+    runs = source.mapInArrow(_runs(width, wanted), "rep long, runs array<long>").join(texts, "rep", "left_semi")
+    runs = stored(runs.select("rep", F.explode("runs").alias("band")), "runs")
+    counted = runs.join(runs.groupBy("band").agg(F.count("*").alias("size")), "band")
+    ranked = counted.groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("size", "band"))).alias("runs")).join(texts, "rep")
+    enough = (F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-6) + 1).cast("int")
+    return ranked.select("rep", "n", "weight", F.explode(F.slice("runs", F.lit(1), enough)).alias("run")).where("run.size > 1").select("rep", "n", F.col("run.band").alias("band"), "weight")
+
+
 def _confirmed(source: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs whose full sets are alike enough."""
     ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))

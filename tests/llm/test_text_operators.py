@@ -63,6 +63,18 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_find_the_original_of_many_edits(spark):
+    """Made up: 120 edits of one text, each alike to it at 0.9 but not to the others, and texts that are alike to none of them."""
+    base = made_up(8, 400).split(" ")
+    rows = [(1000, " ".join(base))]
+    for k in range(1, 121):
+        changed = set(random.Random(k).sample(range(4, 396, 10), 4))
+        rows.append((k, " ".join(f"{w}edit{k}" if j in changed else w for j, w in enumerate(base))))
+    rows += [(2000 + k, " ".join(f"{w}far{k}" if j % 40 == k else w for j, w in enumerate(base))) for k in range(12)]
+    found = by_id(near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=90))
+    assert {i: r["component_id"] for i, r in found.items()} == {i: 1 if i <= 1000 else i for i, _ in rows}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(20)] + [(31, 30), (30, 31), (5, 5)], "a long, b long")
     assert {(r["id"], r["component"]) for r in connected_components(links).collect()} == {(k, 0) for k in range(21)} | {(30, 30), (31, 30)}
