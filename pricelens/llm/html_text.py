@@ -4,8 +4,10 @@ Every element gets a density: its characters for each tag, lowered by the share
 that stands in links.  The element whose children have the largest sum of densities
 holds the article.  Beside it, parts of its ancestors count as text when their own
 density reaches the lowest density on the way from that element up to the body.
-Elements that are never article text, by tag or by the words of their class, id or
-role, are left out first.
+Elements that are never article text by their tag are left out first, and so are those
+whose class, id or role has a word for another part of the page.  Such a word may also
+describe the frame around the article ("has-sidebar"), so an element that holds the
+article or most of the text stays, and the densities decide.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ DROPPED_WORDS = frozenset(
     "sidebar aside complementary cookie cookies consent gdpr notice notices alert popup modal overlay comment comments disqus reply replies share sharing social related "
     "recommended newsletter subscribe signup login search pagination pager widget toolbar contentinfo hidden".split()
 )
+_KEPT_TAGS = frozenset(("body", "html", "main", "article"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = frozenset("script style textarea title iframe noscript".split())
 BLOCK_TAGS = frozenset(
@@ -43,15 +46,21 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
 def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is another part of the page; an article's own header holds its title."""
+    """Whether an element is surely another part of the page; an article's own header holds its title."""
     if tag in DROPPED_TAGS and not (in_article and tag == "header"):
         return True
-    if not attributes or tag in ("body", "html", "main", "article"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
+    return bool(attributes) and tag not in _KEPT_TAGS and bool(_HIDDEN.search(_NAMES.sub(" ", attributes)))
+
+
+def _marked(tag: str, attributes: str, in_article: bool) -> str:
+    """How the names of an element mark another part of the page: by a ``whole`` name, by a ``part`` of one, or not at all."""
+    if not attributes or tag in _KEPT_TAGS:
+        return ""
     words = DROPPED_WORDS - {"header"} if in_article else DROPPED_WORDS
-    return any(w.lower() in words for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or ""))
+    names = [name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]
+    if any(name.lower() in words for name in names):
+        return "whole"
+    return "part" if any(w.lower() in words for name in names for w in _WORD.findall(name)) else ""
 
 
 class _Page:
@@ -60,7 +69,10 @@ class _Page:
     def __init__(self, source: str):
         self.tag, self.parent, self.last = ["html"], [0], [0]
         self.pieces: list[tuple[int, str | None]] = []  # None: a block begins or ends
+        self.marked: dict[int, str] = {}
         self._read(source)
+        if self.marked:
+            self._leave_out()
 
     def _read(self, source: str) -> None:
         open_, dropped, at = [0], 0, 0  # dropped: depth of the outermost element left out
@@ -101,8 +113,12 @@ class _Page:
             if name in VOID_TAGS:
                 continue
             open_.append(node)
-            if not dropped and _is_dropped(name, attributes, any(self.tag[k] == "article" for k in open_)):
-                dropped = len(open_) - 1
+            if not dropped:
+                in_article = any(self.tag[k] == "article" for k in open_)
+                if _is_dropped(name, attributes, in_article):
+                    dropped = len(open_) - 1
+                elif mark := _marked(name, attributes, in_article):
+                    self.marked[node] = mark
             if name in RAW_TAGS:
                 end = re.compile(rf"</{name}\b", re.I).search(source, at)
                 at = end.start() if end else len(source)
@@ -118,6 +134,31 @@ class _Page:
         del open_[depth:]
         return dropped if dropped < depth else 0
 
+    def _leave_out(self) -> None:
+        """Remove the text of marked elements, except those that hold the article or most of the text outside links."""
+        n = len(self.tag)
+        plain, linked, under = [0] * n, [False] * n, [False] * n
+        for k in range(1, n):
+            linked[k] = linked[self.parent[k]] or self.tag[k] == "a"
+            under[k] = under[self.parent[k]] or k in self.marked
+        unmarked = 0
+        for node, text in self.pieces:
+            if text and not linked[node]:
+                plain[node] += len(text.strip())
+                unmarked += 0 if under[node] else len(text.strip())
+        for k in range(n - 1, 0, -1):
+            plain[self.parent[k]] += plain[k]
+        # An article inside a marked element counts if the page has no longer text outside of them.
+        article = max((k for k in range(n) if self.tag[k] in ("main", "article")), key=lambda k: (self.tag[k] == "main", plain[k]), default=0)
+        if plain[article] <= unmarked:
+            article = 0
+        out = bytearray(n)
+        for k, mark in self.marked.items():
+            if not out[k] and not k < article <= self.last[k] and not (mark == "part" and 2 * plain[k] > plain[0]):
+                out[k : self.last[k] + 1] = b"\2" * (self.last[k] + 1 - k)
+                out[k] = 1
+        self.pieces = [(node, text) for node, text in self.pieces if not out[node] or out[node] == 1 and text is None]
+
     def chosen(self) -> list[tuple[int, int]]:
         """Ranges of elements that hold the article."""
         n = len(self.tag)

@@ -221,6 +221,14 @@ def test_main_text_without_other_parts():
     assert [main_text(x) for x in ("", "<", "<p>", "<!-- x", "plain")] == ["", "<", "", "", "plain"]
 
 
+@pytest.mark.parametrize("name, tag", [*((n, t) for n in ("overflow-hidden", "has-sidebar", "no-comments", "with-footer") for t in ("article", "div")), ("hidden lg:block", "article")])
+def test_main_text_inside_a_frame_named_after_other_parts(name, tag):
+    story = [made_up(k, 60) for k in range(3)]
+    body = "".join(f"<p>{t}</p>" for t in story)
+    page = f'<body><div class="{name}"><{tag}>{body}</{tag}><div class="comments"><p>{made_up(9, 20)}</p></div></div><div class="related-posts"><p>{made_up(10, 20)}</p></div></body>'
+    assert main_text(page) == "\n".join(story)
+
+
 def test_slices_cover_every_row():
     texts = ["ab c", None, "", "déf" * 10, " x"]
     assert zlib.crc32(b"".join(p.data.tobytes() for p in B.slices(pa.array(texts), 5))) == zlib.crc32("".join(t or "" for t in texts).encode())
