@@ -3,7 +3,8 @@
 A run of five units is kept when the smallest hash among its inner pairs of units stands
 at its first or last pair.  That depends on the run alone, not on what surrounds it, so
 a passage yields the same anchors wherever it stands.  Units are words and, in short
-texts, also characters.  The fingerprint keeps the anchors with the smallest hashes,
+texts, also characters.  Where words are not told apart by spaces, characters stand for
+words at any length.  The fingerprint keeps the anchors with the smallest hashes,
 a sample that two texts draw alike.  All of it is plain column expressions.
 """
 
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 SAMPLE = 64
 # Texts of up to so many characters also get anchors of characters.
 SHORT_TEXT = 600
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters: scripts that put no spaces between words.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
+# A piece without spaces of so many characters is no word.
+_LONG_PIECE = 40
 
 
 def with_anchors(df: DataFrame, units: str, name: str) -> DataFrame:
@@ -34,6 +39,13 @@ def with_anchors(df: DataFrame, units: str, name: str) -> DataFrame:
     return df.withColumn(name, F.filter(F.transform(pairs, anchor), lambda a: a.isNotNull())).drop(pairs)
 
 
+def _words(text: Column) -> Column:
+    """The units of ``text`` at its spaces; unspaced scripts and long pieces give single characters."""
+    parted = F.regexp_replace(text, f"(?<={_UNSPACED})(?=[^ ])|(?<=[^ ])(?={_UNSPACED})", " ")
+    pieces = F.transform(F.split(parted, " "), lambda p: F.when(F.length(p) >= _LONG_PIECE, F.split(p, "")).otherwise(F.array(p)))
+    return F.when(text.rlike(f"{_UNSPACED}|[^ ]{{{_LONG_PIECE}}}"), F.flatten(pieces)).otherwise(F.split(text, " "))
+
+
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the text column ``name``: the fingerprint of the text column ``text``; NULL counts as empty.
 
@@ -42,7 +54,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     words, letters = f"__words_{name}", f"__letters_{name}"
-    df = df.withColumn(words, F.split(F.translate(whole, "\n\t\r", "   "), " "))
+    df = df.withColumn(words, _words(F.translate(whole, "\n\t\r", "   ")))
     df = df.withColumn(letters, F.when(F.length(whole) <= SHORT_TEXT, F.split(whole, "")).otherwise(F.expr("cast(array() as array<string>)")))
     for units in (words, letters):
         df = with_anchors(df, units, f"{units}_anchors")

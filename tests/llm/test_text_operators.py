@@ -211,6 +211,17 @@ def test_fingerprints_tell_copies_from_others(spark):
         assert {1: r["like"] == 1, 2: 0.3 < r["like"] < 1, 3: r["like"] < 0.1}[r["kind"]]
 
 
+@pytest.mark.parametrize("first", [0x4E00, 0x0E01, ord("a")])
+def test_fingerprints_of_long_texts_without_spaces(spark, first):
+    """Made up: random characters of one script."""
+    a, b = ("".join(chr(first + random.Random(seed * 10000 + k).randrange(26)) for k in range(1500)) for seed in (1, 2))
+    rows = spark.createDataFrame([(a, a[:700] + "7" + a[701:], b)], "a string, b string, c string")
+    for c in "abc":
+        rows = with_fingerprint(rows, c, f"{c}_print")
+    near, far = rows.select(likeness(F.col("a_print"), F.col("b_print")), likeness(F.col("a_print"), F.col("c_print"))).first()
+    assert near > 0.8 and far < 0.2
+
+
 def test_main_text_without_other_parts():
     # Made up pages.
     body = "<p>First   para &amp; more text that is long enough.<br>Next line.<p>Second para of the same article, long too.</p>"
