@@ -13,6 +13,9 @@ applies it to a stored table with production parameters:
 * ``fingerprints``    -- syncmer fingerprints of texts
 * ``lm_scoring``      -- log-probability of texts under a byte-context model
 * ``html_text``       -- main text of web pages
+* ``collocations``    -- word groups that stand together more often than their parts suggest
+* ``vector_search``   -- exact nearest vectors by inner product, on a bit-sliced index
+* ``middle_fill``     -- texts rearranged for learning to fill in their middle
 
 ``bytetext``, ``tokens``, ``components`` and ``tables`` are shared helpers.
 """
