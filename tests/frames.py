@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("daily_prices", "price_csv", "price_feed", "dq_report_history", "quality_limits", "portfolio_members")
+TABLES = ("daily_prices", "price_csv", "price_feed", "dq_report_history", "quality_limits", "portfolio_members", "documents", "embeddings")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
