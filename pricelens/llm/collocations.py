@@ -6,12 +6,13 @@ itself on adjacent places gives the occurrences of phrases that are one word lon
 These are counted, and only occurrences of frequent phrases stay for the next length:
 no phrase can be more frequent than its parts.
 
-The phrases of a run are numbered, and its relation holds the numbers; the words of each
-phrase stand beside it once.  A word's identity is a 64-bit hash of it and its language.
+The phrases of a run are numbered, and its relation holds the numbers, compressed; the words
+of each phrase stand beside it once.  A word's identity is a 64-bit hash of it and its language.
 """
 
 from __future__ import annotations
 
+import zlib
 from functools import reduce
 
 import numpy as np
@@ -31,12 +32,19 @@ _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?", *range(10, 14)]] = True
 _PLAIN = np.where(_ENDS, 32, B.LOWER).astype(np.uint8)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_RELATION = "place array<int>, phrase array<int>, words array<long>"
+_RELATION = "place binary, phrase binary, words array<long>"
 
 
 def _relation(place: np.ndarray, phrase: np.ndarray, words: np.ndarray) -> list[pa.Array]:
-    """One run as columns; ``words`` has a row for each phrase."""
-    return [pa.array([x], pa.list_(kind)) for x, kind in ((place.astype(np.int32), pa.int32()), (phrase.astype(np.int32), pa.int32()), (words.reshape(-1).view(np.int64), pa.int64()))]
+    """One run as columns: steps between places, numbers of the phrases, and the words of each phrase."""
+    packed = (zlib.compress(x.astype(np.int32), 1) for x in (np.diff(place, prepend=0), phrase))
+    return [*(pa.array([x], pa.binary()) for x in packed), pa.array([words.reshape(-1).view(np.int64)], pa.list_(pa.int64()))]
+
+
+def _read(batch: pa.RecordBatch, row: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The run that ``_relation`` was given."""
+    steps, phrase = (np.frombuffer(zlib.decompress(batch.column(c)[row].as_buffer()), np.int32) for c in range(2))
+    return np.cumsum(steps), phrase, batch.column(2).slice(row, 1).flatten().to_numpy().view(np.uint64).reshape(-1, length)
 
 
 def _runs(batches):
@@ -95,8 +103,7 @@ def _extended(length: int, before, after=None):
     def run(batches):
         for batch in batches:
             for k in range(len(batch)):
-                place, phrase, words = (batch.column(c).slice(k, 1).flatten().to_numpy() for c in range(3))
-                short = place, phrase, words.view(np.uint64).reshape(-1, length - 1)
+                short = _read(batch, k, length - 1)
                 *made, count = _longer(*(_only(before.value, *short) if before else short))
                 if after is None:
                     yield pa.RecordBatch.from_arrays([*(pa.array(made[2][:, c].view(np.int64)) if len(count) else pa.array([], pa.int64()) for c in range(length)), pa.array(count, pa.int64())], [*names, "n"])
