@@ -100,6 +100,30 @@ def test_read_extract_files_numbers_lines(spark, scratch_dir):
     assert X.parse_extract_lines(X.read_extract_files(spark, path)).count() == 3
 
 
+@pytest.mark.parametrize("split_bytes", [64, 1000, 1 << 20])
+def test_files_read_in_splits_keep_their_line_numbers(spark, scratch_dir, split_bytes):
+    """Made-up files: blank first and last lines, carriage returns, long lines, no final newline, an empty file."""
+    texts = {
+        "a.csv": "\n".join(LINES * 9) + "\n",
+        "b.csv": "\n\n" + "x" * 500 + "\n" + "\n".join(LINES[1:4]),
+        "c.csv": HEADER,
+        "d.csv": "",
+        "e.csv": HEADER + "\n" + "\r\n\rq\n" * 40,
+    }
+    for name, text in texts.items():
+        with open(os.path.join(scratch_dir, name), "w", newline="") as fh:
+            fh.write(text)
+    expected = sorted((name, k + 1, line) for name, text in texts.items() for k, line in enumerate(text.removeprefix("\ufeff").removesuffix("\n").split("\n") if text else []))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        rows = X.read_extract_files(spark, scratch_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((os.path.basename(r["file_name"]), r["line_no"], r["line"]) for r in rows) == expected
+    assert len({r["line_id"] for r in rows}) == len(rows)
+
+
 def test_jdbc_modes_and_partitioned_reads(spark):
     url = J.embedded_url("modes_test")
     old = spark.createDataFrame([(1, "a", 1.5), (2, None, float("nan"))], "id int, s string, x double")
@@ -119,6 +143,58 @@ def test_jdbc_modes_and_partitioned_reads(spark):
         J.write_table(new, url, "T", "merge")
 
 
+def test_a_folder_of_files_replaces_a_database_table(spark, scratch_dir):
+    """Made-up files with the same defects as the lines above; one run reads them whole, the other in many splits."""
+    for name, text in (("a.csv", "\n".join(LINES * 3) + "\n"), ("b.csv", "\n".join(LINES))):
+        os.makedirs(f"{scratch_dir}/files", exist_ok=True)
+        with open(f"{scratch_dir}/files/{name}", "w", newline="") as fh:
+            fh.write(text)
+    url, found, old = J.embedded_url("csv_folder"), [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for split_bytes in (old, "200"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            stored = io_jobs.onboard_csv_files(spark, f"{scratch_dir}/files", url, "PANEL", f"{scratch_dir}/rejects")
+            rejects = spark.read.parquet(f"{scratch_dir}/rejects").collect()
+            found.append((sorted(map(repr, stored.collect())), sorted((os.path.basename(r["file_name"]), r["line_no"], r["reason"]) for r in rejects)))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert found[0] == found[1]
+    # Headers inside the first file are data lines with 13 fields.
+    assert len(found[0][0]) == 3 * 4 + 2 + 4 and len(found[0][1]) == 3 * 3 + 3
+    with pytest.raises(Exception):
+        io_jobs.onboard_csv_files(spark, f"{scratch_dir}/missing", url, "PANEL", f"{scratch_dir}/rejects")
+    assert J.table_scan(spark, url, "PANEL").count() == len(found[0][0])
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_a_failed_write_leaves_the_old_rows(spark, mode):
+    """Made-up rows: one partition holds a text that is too long for its column."""
+    url = J.embedded_url(f"failed_write_{mode}")
+    narrow = {"createTableColumnTypes": "s VARCHAR(5)"}
+    J.write_table(spark.createDataFrame([(1, "old")], "id int, s string"), url, "T", properties=narrow)
+    new = spark.createDataFrame([(k, "new" * (1 + 5 * (k == 7))) for k in range(8)], "id int, s string").repartition(4)
+    with pytest.raises(Exception, match="(?i)varchar|truncat"):
+        J.write_table(new, url, "T", mode, properties=narrow)
+    assert [tuple(r) for r in J.table_scan(spark, url, "T").collect()] == [(1, "old")]
+    left = J.query_scan(spark, url, "SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").collect()
+    assert [r[0] for r in left] == ["T"]
+
+
+def test_rows_of_a_repeated_task_are_stored_once(spark, scratch_dir):
+    """A task that is repeated after its commit writes its rows again; equal rows of the input stay."""
+    url = J.embedded_url("repeated_task")
+    spark.createDataFrame([(k // 2, "same") for k in range(20)], "id int, s string").repartition(3).write.parquet(f"{scratch_dir}/rows")
+    rows = spark.read.parquet(f"{scratch_dir}/rows")
+    J.load_rows(rows, url, "STAGED")
+    J.load_rows(rows.where("id < 5"), url, "OTHER")
+    J.load_rows(rows, url, "STAGED")
+    J.move_rows(spark, url, "STAGED", "T", rows.columns, 20, replace=True)
+    assert sorted(r["id"] for r in J.table_scan(spark, url, "T").collect()) == sorted(k // 2 for k in range(20))
+    with pytest.raises(RuntimeError):
+        J.move_rows(spark, url, "OTHER", "T", rows.columns, 20, replace=True)
+    assert J.table_scan(spark, url, "T").count() == 20
+
+
 def test_partitioned_scan_reads_every_row_once(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     full = sorted(map(repr, io_jobs.jdbc_table_scan_job(spark, data).collect()))
