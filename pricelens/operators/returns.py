@@ -113,6 +113,24 @@ def returns_of_counted(groups: DataFrame) -> DataFrame:
     )
 
 
+def log_return_groups_after(earlier: DataFrame, later: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Log returns of the panel rows ``later``, as counted groups, when ``earlier`` holds the rows of all dates before theirs.
+
+    Of the earlier rows only each ticker's last close is used, so they are aggregated but never ordered.
+    """
+    rows = earlier.select(
+        col(cols.ticker).alias("ticker"), as_date(earlier, cols.date).alias("d"), _close_as_double(earlier, cols.close).alias("c")
+    ).where(F.col("ticker").isNotNull() & F.col("d").isNotNull())
+    last = rows.groupBy("ticker").agg(F.max(F.struct("d", "c")).alias("last"))
+    groups = counted_rows(later, cols)
+    opening = last.select(
+        "ticker", F.col("last.d").alias("trade_date"), F.col("last.c").alias("close_price"),
+        *[F.lit(None).cast(groups.schema[c].dataType).alias(c) for c in ("open_price", "quarter", "year")], F.lit(1).cast("long").alias("copies"),
+    )
+    # An opening row has no row before it, so it gives no return of its own.
+    return returns_of_counted(groups.unionByName(opening))
+
+
 def log_returns(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Per-ticker log returns from consecutive closes, one row per kept panel row.
 

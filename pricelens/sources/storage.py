@@ -13,14 +13,18 @@ import tempfile
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.functions.columns import as_date
 from pricelens.schema import REPORT_COLUMNS, REPORT_SCHEMA
 
 RISK_PARTITIONS = ("year", "quarter")
 
+# Partition column of tables stored by month: 202501 for January 2025, 0 for texts that are no ISO date.
+MONTH = "trade_month"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared working folder: ``spark.checkpoint.dir`` or the context's checkpoint folder."""
@@ -40,6 +44,29 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/pricelens/{job}/{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared working folder and read back."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def month_number(date: Column) -> Column:
+    """A date's month as stored in ``MONTH``."""
+    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+
+
+def write_months(df: DataFrame, path: str, date_column: str = "trade_date") -> None:
+    """Store ``df`` in one folder per month of ``date_column``, replacing the months it holds rows of.
+
+    Other months keep their files.  The rows are first computed into a staged copy, which
+    may read the table itself; the stored months change only when all of it is written
+    again, so a run that fails on the way leaves the table as it was.
+    """
+    rows = staged(df.withColumn(MONTH, month_number(as_date(df, date_column))), "months")
+    rows.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+
+
 def write_report_files(report: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a quality report as headered files, one folder per check_type; overwrites ``path``."""
     writer = report.select(*REPORT_COLUMNS).write.mode("overwrite").partitionBy("check_type")
@@ -68,9 +95,9 @@ def write_risk_series(risk: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a risk series partitioned by year then quarter, replacing the whole output.
 
     Overwriting the whole folder makes a rerun after a failure leave exactly one
-    copy of the rows.
+    copy of the rows.  They are computed before the old output is touched.
     """
-    writer = risk.write.mode("overwrite").partitionBy(*RISK_PARTITIONS)
+    writer = staged(risk, "risk_series").write.mode("overwrite").partitionBy(*RISK_PARTITIONS)
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.format(fmt).save(path)

@@ -1,13 +1,19 @@
 """Stored-table jobs that write results: history appends, dimension choice and the profiling run."""
 
+import datetime as dt
 import os
+import pathlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.operators import quality as Q
-from pricelens.plans import profile_jobs, quality_jobs
+from pricelens.operators import returns as RT
+from pricelens.operators.feed import merge_latest
+from pricelens.plans import desk_jobs, io_jobs, profile_jobs, quality_jobs
 from pricelens.plans.tables import REPORT_DATE, panel
 from pricelens.sources import jdbc
+from pricelens.sources.storage import write_months
 
 
 def test_report_history_appends_each_run(spark, data_root, scratch_dir):
@@ -60,16 +66,64 @@ def test_reruns_leave_one_copy(spark, data_root, scratch_dir):
     assert once == twice > 0
 
 
-def test_feed_merge_replaces_the_stored_table_in_place(spark, data_root, scratch_dir):
-    from pricelens.plans import io_jobs
+def files_by_month(table):
+    """File names of every month of a table stored by month."""
+    return {m.name: sorted(f.name for f in m.glob("*.parquet")) for m in pathlib.Path(table).glob("trade_month=*")}
 
-    data = os.path.join(data_root, "sf0.001")
-    table = os.path.join(scratch_dir, "panel")
-    spark.read.parquet(f"{data}/daily_prices.parquet").write.parquet(table)
+
+def test_feed_merge_rewrites_only_touched_months(spark, data_root, scratch_dir):
+    data, table = os.path.join(data_root, "sf0.001"), os.path.join(scratch_dir, "panel")
+    write_months(panel(spark, data), table)
+    whole = files_by_month(table)
     once = sorted(map(repr, io_jobs.feed_upsert_job(spark, data, table).collect()))
+    after = files_by_month(table)
+    feed = spark.read.parquet(f"{data}/price_feed.parquet").where("ticker is not null and trade_date is not null")
+    dates = feed.selectExpr("case when trade_date rlike '^[0-9-]{10}$' then try_to_date(trade_date, 'yyyy-MM-dd') end").distinct().collect()
+    fed = {f"trade_month={d.year * 100 + d.month if d else 0}" for (d,) in dates}
+    assert {m for m in after if after[m] != whole.get(m)} == fed and len(fed) < len(after)
     twice = sorted(map(repr, io_jobs.feed_upsert_job(spark, data, table).collect()))
     assert once == twice
-    assert len(spark.read.parquet(table).columns) == 13
+    assert len(spark.read.parquet(table).columns) == 14
+
+
+def test_a_failed_merge_leaves_the_old_table(spark, scratch_dir):
+    """Made-up rows: a value of the second month cannot be computed."""
+    table = os.path.join(scratch_dir, "panel")
+    old = spark.createDataFrame([("A", "2025-01-02", 1), ("A", "2025-02-03", 2), ("A", "no date", 3)], "ticker string, trade_date string, x int")
+    write_months(old, table)
+    files = files_by_month(table)
+    broken = old.withColumn("x", F.when(F.col("x") == 2, F.raise_error(F.lit("made to fail"))).otherwise(9).cast("int"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_months(broken, table)
+    assert files_by_month(table) == files and set(files) == {"trade_month=202501", "trade_month=202502", "trade_month=0"}
+
+
+def test_risk_is_renewed_only_where_the_feed_reaches(spark, scratch_dir):
+    """Made-up prices of two tickers over 300 days, one of which pauses; the feed restates one day and adds another."""
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=k) for k in range(300)]
+    prices = [(t, str(d), 10.0 + ((k * (7 + i)) % 11) / 5) for k, d in enumerate(days) for i, t in enumerate("AB") if t == "A" or not 260 < k < 290]
+    schema = "ticker string, trade_date string, close_price double"
+    both = spark.createDataFrame([(*r, None, None, None, None) for r in prices], f"{schema}, open_price double, volume double, quarter int, year int")
+    fed = [("B", str(days[270]), 14.0), ("A", str(days[299] + dt.timedelta(days=1)), 9.0), ("A", "bad date", 1.0), (None, str(days[5]), 1.0)]
+    feed = spark.createDataFrame([(*r, None, None, None, None) for r in fed], both.schema).withColumn("loaded_at", F.expr("timestamp_ntz'2025-01-01 00:00:00'"))
+
+    def series(rows):
+        rated = desk_jobs._rated(RT.portfolio_returns(RT.log_return_groups(rows)))
+        return {r["trade_date"]: (r["return"], r["var"]) for r in rated.collect()}
+
+    write_months(both, f"{scratch_dir}/panel")
+    write_months(desk_jobs._rated(RT.portfolio_returns(RT.log_return_groups(both))), f"{scratch_dir}/risk")
+    files = files_by_month(f"{scratch_dir}/risk")
+    found = desk_jobs.refresh_risk(spark, feed, f"{scratch_dir}/panel", f"{scratch_dir}/risk").collect()
+    new, old = series(merge_latest(both, feed, keep_columns=both.columns)), series(both)
+    assert {r["trade_date"] for r in found} == {d for d in {*new, *old} if d >= days[270]}
+    for r in found:
+        assert (r["old_return"], r["old_var"]) == pytest.approx(old.get(r["trade_date"], (None, None)))
+        assert (r["new_return"], r["new_var"]) == pytest.approx(new[r["trade_date"]])
+    stored = {r["trade_date"]: (r["return"], r["var"]) for r in spark.read.parquet(f"{scratch_dir}/risk").collect()}
+    assert set(stored) == set(new) and all(stored[d] == pytest.approx(new[d]) for d in new)
+    kept = [m for m in files if m < "trade_month=202409"]
+    assert kept and all(files_by_month(f"{scratch_dir}/risk")[m] == files[m] for m in kept)
 
 
 def test_report_run_appends_to_a_database(spark, data_root):
