@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -36,11 +38,50 @@ def nearest_rank(sorted_values: Column, n: Column, confidence: float) -> Column:
     return F.get(sorted_values, quantile_rank(n, confidence) - 1)
 
 
-def mean_beyond_rank(sorted_values: Column, n: Column, confidence: float) -> Column:
-    """Mean of the elements after the one ``nearest_rank`` takes; that element itself where none follows."""
-    k = quantile_rank(n, confidence)
-    total = F.aggregate(F.slice(sorted_values, k + 1, n - k), F.lit(0.0), lambda total, x: total + x)
-    return F.when(n > k, total / (n - k)).otherwise(nearest_rank(sorted_values, n, confidence))
+def tail_length(n: int, confidence: float) -> int:
+    """How many of the largest of up to ``n`` values the quantile and the mean beyond it depend on."""
+    return n - math.ceil(Decimal(str(confidence)) * n) + 1
+
+
+def nearest_rank_of_tail(largest: Column, n: Column, confidence: float) -> Column:
+    """``nearest_rank`` of ``n`` values, from only the largest of them in descending order."""
+    return F.get(largest, (n - quantile_rank(n, confidence)).cast("int"))
+
+
+def mean_beyond_rank(largest: Column, n: Column, confidence: float) -> Column:
+    """Mean of the values that rank after the one ``nearest_rank`` takes; that value itself where none does."""
+    beyond = (n - quantile_rank(n, confidence)).cast("int")
+    total = F.aggregate(F.slice(largest, F.lit(1), beyond), F.lit(0.0), lambda total, x: total + x)
+    return F.when(beyond > 0, total / beyond).otherwise(F.get(largest, 0))
+
+
+def with_sliding_tail(df: DataFrame, value: Column, keys: Sequence[Column], order_column: str, window: int, keep: int, name: str) -> DataFrame:
+    """Add the ``keep`` largest non-NULL values of the ``window`` rows before each row, and their number.
+
+    ``name`` holds the values in descending order and ``name_n`` counts all non-NULL ones.
+    Every row first gets the largest values of a short block that ends at it, then of a
+    block of such blocks; a few of those make up the window, so no row ever holds it whole.
+    """
+    order = Window.partitionBy(*keys).orderBy(order_column)
+    none = F.expr("cast(array() as array<double>)")
+
+    def largest(blocks: list[Column]) -> Column:
+        return F.slice(F.sort_array(F.flatten(F.array(*(F.coalesce(b, none) for b in blocks))), asc=False), 1, keep)
+
+    radix = max(2, math.ceil(round(window ** (1 / 3), 9)))
+    sizes = [1, radix, radix * radix]
+    seen = F.count(value).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = df.withColumns({f"{name}_1": F.array_compact(F.array(value.cast("double"))), f"{name}_seen": seen})
+    for size in sizes[:-1]:
+        block = F.col(f"{name}_{size}")
+        out = out.withColumn(f"{name}_{size * radix}", largest([F.lag(block, k * size).over(order) for k in range(radix)]))
+    blocks, before = [], 1
+    for size in reversed(sizes):
+        while before + size <= window + 1:
+            blocks.append(F.lag(f"{name}_{size}", before).over(order))
+            before += size
+    count = F.coalesce(F.lag(f"{name}_seen", 1).over(order), F.lit(0)) - F.coalesce(F.lag(f"{name}_seen", window + 1).over(order), F.lit(0))
+    return out.withColumns({name: largest(blocks), f"{name}_n": count}).drop(f"{name}_seen", *(f"{name}_{s}" for s in sizes))
 
 
 def summary_aggs(value: Column, prefix: str, exact: bool = True, accuracy: int = 10_000) -> list[Column]:

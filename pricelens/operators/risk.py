@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.columns import as_date, col
 from pricelens.functions.rules import passes_all, preset_rules
-from pricelens.functions.stats import nearest_rank
+from pricelens.functions.stats import nearest_rank_of_tail, tail_length, with_sliding_tail
 from pricelens.operators.returns import (
     counted_rows,
     entity_daily_close,
@@ -60,10 +60,10 @@ def in_years(year: Column, years: Sequence[int] | None) -> Column:
     return F.coalesce(year.isin(*years), F.lit(False))
 
 
-def quantile_of_sorted(sorted_col: str, min_obs: int, confidence: float) -> Column:
-    """Nearest-rank quantile of a sorted array column; NULL below ``min_obs`` elements."""
-    n = F.size(F.col(sorted_col))
-    return F.when(n >= min_obs, nearest_rank(F.col(sorted_col), n, confidence))
+def quantile_of_tail(tail: str, min_obs: int, confidence: float) -> Column:
+    """Nearest-rank quantile of a window from its tail column (``with_loss_tails``); NULL below ``min_obs`` losses."""
+    n = F.col(f"{tail}_n")
+    return F.when(n >= min_obs, nearest_rank_of_tail(F.col(tail), n, confidence))
 
 
 def _reachable_rows(series: DataFrame, report: Column, keys: list[Column], date_col: str, window: int) -> DataFrame:
@@ -84,7 +84,7 @@ def _reachable_rows(series: DataFrame, report: Column, keys: list[Column], date_
     return nxt.where(needed).drop("__rn", "__report", "__next")
 
 
-def with_ranked_losses(
+def with_loss_tails(
     series: DataFrame,
     return_col: str = "PortfolioLogReturn",
     date_col: str = "trade_date",
@@ -92,35 +92,27 @@ def with_ranked_losses(
     group_keys: Sequence[str] = (),
     report: Column | None = None,
     window: int = WINDOW,
+    confidence: float = CONFIDENCE,
 ) -> DataFrame:
-    """Add the sorted losses that VaR (``__sorted``) and SVaR (``__ssorted``) are drawn from.
+    """Add the largest losses of the windows that VaR (``__tail``) and SVaR (``__stail``) are drawn from.
 
-    Both windows share one partitioning: the stressed window orders rows by their
-    running count of stressed rows and takes the ``window`` counts before the
-    row's own, which is exactly the previous ``window`` stressed rows.
-    ``__ssorted`` is NULL on rows that are not stressed.
+    A quantile near the end of its window depends on few losses: at 99% and 252 rows, on
+    the largest three.  ``__tail_n`` and ``__stail_n`` count all losses of a window.  The stressed
+    window covers the previous ``window`` stressed rows and is NULL on other rows.
     """
     stressed = F.lit(False) if stressed is None else F.coalesce(stressed, F.lit(False))
     keys = [col(k) for k in group_keys]
-    partition = Window.partitionBy(*keys)
-    order = partition.orderBy(date_col)
-    loss = -F.col(return_col)
+    loss, keep = -F.col(return_col), tail_length(window, confidence)
     out = series.withColumn("__stressed", stressed)
     # Pruning pays off for many long series (one per group); a single portfolio
     # series is one row per date, and extra ordering passes would cost more.
     if report is not None and group_keys:
         out = _reachable_rows(out, report, keys, date_col, window)
-    out = out.withColumn(
-        "__sidx", F.sum(F.col("__stressed").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("__losses", F.collect_list(loss).over(order.rowsBetween(-window, -1)))
-    by_stressed = partition.orderBy("__sidx").rangeBetween(-window, -1)
-    out = out.withColumn("__slosses", F.collect_list(F.when(F.col("__stressed"), loss)).over(by_stressed))
+    out = with_sliding_tail(out, loss, keys, date_col, window, keep, "__tail")
+    out = with_sliding_tail(out, loss, [*keys, F.col("__stressed")], date_col, window, keep, "__stail")
     if report is not None:
         out = out.where(report)
-    # Sorted once into their own columns, then indexed.
-    return out.withColumn("__sorted", F.sort_array("__losses")).withColumn(
-        "__ssorted", F.when(F.col("__stressed"), F.sort_array("__slosses"))
-    )
+    return out.withColumns({c: F.when(F.col("__stressed"), F.col(c)) for c in ("__stail", "__stail_n")})
 
 
 def add_var_svar(
@@ -144,9 +136,9 @@ def add_var_svar(
     given only rows where it holds are returned; for grouped series, rows no
     returned window can reach are dropped before the windows run.
     """
-    out = with_ranked_losses(series, return_col, date_col, stressed, group_keys, report, window)
-    out = out.withColumn("__var", quantile_of_sorted("__sorted", var_min_obs, confidence)).withColumn(
-        "__svar", quantile_of_sorted("__ssorted", svar_min_obs, confidence)
+    out = with_loss_tails(series, return_col, date_col, stressed, group_keys, report, window, confidence)
+    out = out.withColumn("__var", quantile_of_tail("__tail", var_min_obs, confidence)).withColumn(
+        "__svar", quantile_of_tail("__stail", svar_min_obs, confidence)
     )
     return out.select(
         *series.columns,

@@ -22,8 +22,8 @@ from pricelens.operators.risk import (
     WINDOW,
     horizon_scaled,
     in_years,
-    quantile_of_sorted,
-    with_ranked_losses,
+    quantile_of_tail,
+    with_loss_tails,
 )
 
 BACKTEST_DAYS = 250
@@ -42,16 +42,16 @@ def expected_shortfall(series: DataFrame, stress_years: Sequence[int] = STRESS_Y
     from; where none ranks after it (few stressed losses), it equals the quantile.
     """
     var, svar = VAR_COLUMNS[0], SVAR_COLUMNS[0]
-    ranked = with_ranked_losses(series, stressed=in_years(F.col("year"), stress_years), window=window)
+    ranked = with_loss_tails(series, stressed=in_years(F.col("year"), stress_years), window=window, confidence=confidence)
 
     def beyond(losses: str, quantile: str):
-        return F.when(F.col(quantile).isNotNull(), mean_beyond_rank(F.col(losses), F.size(losses), confidence))
+        return F.when(F.col(quantile).isNotNull(), mean_beyond_rank(F.col(losses), F.col(f"{losses}_n"), confidence))
 
     rated = ranked.withColumns({
-        var: quantile_of_sorted("__sorted", var_min_obs, confidence),
-        svar: quantile_of_sorted("__ssorted", svar_min_obs, confidence),
+        var: quantile_of_tail("__tail", var_min_obs, confidence),
+        svar: quantile_of_tail("__stail", svar_min_obs, confidence),
     }).where(F.col(var).isNotNull())
-    means = rated.withColumns({"ES1Day99Rolling": beyond("__sorted", var), "SES1Day99Rolling": beyond("__ssorted", svar)})
+    means = rated.withColumns({"ES1Day99Rolling": beyond("__tail", var), "SES1Day99Rolling": beyond("__stail", svar)})
     return means.select(
         "trade_date",
         var, "ES1Day99Rolling", horizon_scaled(F.col("ES1Day99Rolling")).alias("ES10Day99Rolling"),

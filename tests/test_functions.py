@@ -2,11 +2,13 @@
 
 import datetime as dt
 import math
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import is_present, iso_date
-from pricelens.functions.stats import nearest_rank
+from pricelens.functions.stats import nearest_rank, with_sliding_tail
 from pricelens.operators.returns import pack_pair, unpack_pair
 
 
@@ -69,3 +71,30 @@ def test_exact_quantiles_by_selection_match_brute_force(spark):
         assert n == len(vs)
         for q, value in zip(qs, values):
             assert math.isclose(value, interpolated(vs, q), rel_tol=1e-12, abs_tol=1e-12), (g, q)
+
+
+@pytest.mark.parametrize("window,keep", [(1, 1), (5, 2), (13, 3), (64, 3), (252, 3)])
+def test_sliding_tail_matches_sorting_every_window(spark, window, keep):
+    rnd = random.Random(window)
+    values = {k: [rnd.choice([None, 1.0, rnd.gauss(0, 1), float("nan")]) for _ in range(300)] for k in "ab"}
+    rows = spark.createDataFrame([(k, i, v) for k, vs in values.items() for i, v in enumerate(vs)], "k string, i int, v double")
+    for r in with_sliding_tail(rows, F.col("v"), [F.col("k")], "i", window, keep, "top").collect():
+        before = [v for v in values[r["k"]][max(0, r["i"] - window) : r["i"]] if v is not None]
+        expected = sorted(before, key=lambda v: (math.isnan(v), v), reverse=True)[:keep]
+        assert r["top_n"] == len(before)
+        assert r["top"] == pytest.approx(expected, nan_ok=True)
+
+
+@pytest.mark.parametrize("margin", [-20, -1, 0])
+def test_quantiles_of_missed_brackets_are_searched_again(spark, monkeypatch, margin):
+    """A margin this small puts brackets beside the ranks they should hold."""
+    from pricelens.functions import quantiles
+
+    monkeypatch.setattr(quantiles, "BRACKET_MARGIN", margin)
+    rnd = random.Random(5)
+    values = {g: [round(rnd.gauss(0, 3), 2) for _ in range(n)] for g, n in (("a", 900), ("b", 701), ("c", 3))}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g string, v double")
+    found = {r["g"]: r["quantiles"] for r in quantiles.exact_quantiles(df, ["g"], "v", (0.25, 0.5, 0.75), accuracy=100).collect()}
+    for g, vs in values.items():
+        vs, n = sorted(vs), len(vs) - 1
+        assert found[g] == pytest.approx([vs[int(q * n)] + (q * n - int(q * n)) * (vs[min(n, int(q * n) + 1)] - vs[int(q * n)]) for q in (0.25, 0.5, 0.75)])

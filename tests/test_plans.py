@@ -39,3 +39,9 @@ def test_year_filter_stays_above_the_windows(spark, data_root):
     found = scans(plan(R.var_svar(R.portfolio_series(p))))
     # The stress-year filter must apply after the windows, never to the scanned rows.
     assert found and all("In(year" not in s and "EqualTo(year" not in s for s in found)
+
+
+def test_var_windows_hold_no_lists(spark, data_root):
+    p = panel(spark, os.path.join(data_root, "sf0.001"))
+    for df in (R.var_svar(R.portfolio_series(p)), R.entity_var(p)):
+        assert "collect_list" not in plan(df)
