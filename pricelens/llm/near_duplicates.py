@@ -16,6 +16,8 @@ copies may not be alike to each other.
 After the first pass, the texts still apart get new buckets, one for each of their rarest
 runs.  Two alike sets have one of these in common, whatever else they share, so texts
 that only have frequent runs in common are never paired, and no alike pair is lost.
+Runs that no other text has bound what a text can share: it leaves the buckets whose
+members are all too large for it to be alike to any.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import bytetext as B
@@ -168,7 +170,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     rows = folded.select("rep", "n", F.explode("bands").alias("band"))
     sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(rows.join(sizes, "band"), "buckets")
-    waiting = shared.join(shared.groupBy("rep").agg(F.sum("size").alias("weight")), "rep").select("rep", "n", "band", "weight")
+    # ``most`` runs of a text can also be in another.
+    columns = ["rep", "n", "most", "band", "weight"]
+    waiting = shared.join(shared.groupBy("rep").agg(F.sum("size").alias("weight")), "rep").withColumn("most", F.col("n")).select(*columns)
 
     links, groups, tried, centres_each = None, None, None, 1
     while True:
@@ -176,19 +180,22 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             placed = waiting.withColumn("group", F.col("rep"))
         else:
             placed = waiting.join(groups.withColumnRenamed("id", "rep"), "rep", "left").withColumn("group", F.coalesce("component", "rep")).drop("component")
-        apart = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("band")
-        placed = stored(placed.join(apart, "band", "left_semi"), "waiting")
+        buckets = placed.groupBy("band").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), F.min("n").alias("least_n"), F.max("most").alias("most_shared")
+        )
+        able = _may_overlap(F.col("n"), F.col("least_n"), F.least("most", "most_shared"), percent)
+        placed = stored(placed.join(buckets.where("low <> high"), "band").where(able).select(*columns, "group"), "waiting")
         if placed.isEmpty():
             break
         slot = F.pmod(F.xxhash64("rep", F.lit(centres_each)), F.lit(centres_each))
-        centres = placed.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("weight", F.xxhash64("rep").alias("order"), "rep", "n", "group")).alias("c")).drop("slot")
-        # Sets of too different sizes cannot overlap enough.
-        near = 100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n")
+        centres = placed.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("weight", F.xxhash64("rep").alias("order"), "rep", "n", "most", "group")).alias("c")).drop("slot")
+        # Sets of too different sizes, or with too many runs of their own, cannot overlap enough.
+        near = _may_overlap(F.col("n"), F.col("c.n"), F.least("most", "c.most"), percent)
         pairs = placed.join(centres, "band").where((F.col("group") != F.col("c.group")) & near).select(F.greatest("rep", "c.rep").alias("a"), F.least("rep", "c.rep").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
-        waiting = placed.join(centres.select("band", F.col("c.rep").alias("rep")), ["band", "rep"], "left_anti").select("rep", "n", "band", "weight")
+        waiting = placed.join(centres.select("band", F.col("c.rep").alias("rep")), ["band", "rep"], "left_anti").select(*columns)
         if centres_each == 1:
             waiting = _by_rare_runs(source, waiting, percent, width)
         centres_each *= 8
@@ -211,16 +218,24 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
 
 
+def _may_overlap(n: Column, other: Column, shared: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``other`` runs can be alike when they share at most ``shared``."""
+    return 100 * shared >= percent * (n + F.greatest(other, shared) - shared)
+
+
 def _by_rare_runs(source: DataFrame, waiting: DataFrame, percent: int, width: int) -> DataFrame:
     """New buckets for the texts of ``waiting``: the rarest runs of each, as many as an alike text cannot all lack."""
     texts = stored(waiting.select("rep", "n", "weight").distinct(), "apart")
     wanted = source.sparkSession.sparkContext.broadcast(key_filter(texts.select(F.col("rep").alias("id")).mapInArrow(_mixed("key"), "key long"), "key"))
     runs = source.mapInArrow(_runs(width, wanted), "rep long, runs array<long>").join(texts, "rep", "left_semi")
     runs = stored(runs.select("rep", F.explode("runs").alias("band")), "runs")
-    counted = runs.join(runs.groupBy("band").agg(F.count("*").alias("size")), "band")
+    counted = runs.join(runs.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band")
     ranked = counted.groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("size", "band"))).alias("runs")).join(texts, "rep")
-    enough = (F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-6) + 1).cast("int")
-    return ranked.select("rep", "n", "weight", F.explode(F.slice("runs", F.lit(1), enough)).alias("run")).where("run.size > 1").select("rep", "n", F.col("run.band").alias("band"), "weight")
+    most = F.size("runs").cast("long")
+    # The rarest runs begin with those that only this text has.
+    enough = (F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-6) + 1 - (F.col("n") - most)).cast("int")
+    placed = ranked.where(enough > 0).select("rep", "n", "weight", most.alias("most"), F.explode(F.slice("runs", F.lit(1), enough)).alias("run"))
+    return placed.select("rep", "n", "most", F.col("run.band").alias("band"), "weight")
 
 
 def _confirmed(source: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
