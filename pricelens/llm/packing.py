@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm import bytetext as B
 from pricelens.llm.tables import documents, stored
-from pricelens.llm.tokens import tokenizer, with_end
+from pricelens.llm.tokens import SLICE_BYTES, tokenizer, with_end
 
 SEQUENCE_TOKENS = 4096
 
@@ -108,7 +108,7 @@ def _places(combinations: list[tuple[int, list[int]]]) -> dict[str, np.ndarray]:
 def _pieces(name: str, end_id: int, capacity: int):
     def run(batches):
         for batch in batches:
-            for texts in B.slices(batch.column(1)):
+            for texts in B.slices(batch.column(1), SLICE_BYTES):
                 ids, bounds = with_end(*tokenizer(name).encode(texts), end_id)
                 raw, rows = memoryview(ids.astype("<u4").tobytes()), []
                 for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm import bytetext as B
 from pricelens.llm.tables import documents
-from pricelens.llm.tokens import tokenizer, with_end
+from pricelens.llm.tokens import SLICE_BYTES, tokenizer, with_end
 from pricelens.sources.storage import run_dir
 
 ROW_GROUP_BYTES = 32 << 20
@@ -30,7 +30,7 @@ def _encode(name: str, end_id: int):
     def run(batches):
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for texts in B.slices(batch.column(1)):
+            for texts in B.slices(batch.column(1), SLICE_BYTES):
                 ids, bounds = with_end(*tokenizer(name).encode(texts), end_id)
                 n = len(bounds) - 1
                 yield pa.RecordBatch.from_arrays(

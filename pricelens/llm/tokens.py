@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 
 from pricelens.llm import bytetext as B
 
-# Words remembered by a worker; beyond it the memory starts afresh.
-CACHED_WORDS = 700_000
+# Words remembered by a worker, some 60 MB; beyond it those seen only once are forgotten.
+CACHED_WORDS = 400_000
+# Texts tokenized at a time: many words of a larger slice repeat, and each is looked up once.
+SLICE_BYTES = 3 << 20
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -57,7 +59,25 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {}
+        # Every known word has a number; its ids lie in ``ids`` between two ``bounds``.
+        self.known: dict[str, int] = {}
+        self.ids, self.bounds, self.again = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, bool)
+
+    def _forget(self, keep: np.ndarray) -> None:
+        """Keep only the words with the given numbers, which are numbered anew in this order."""
+        words, size = list(self.known), np.diff(self.bounds)[keep]
+        bounds = np.concatenate(([0], np.cumsum(size)))
+        self.ids = self.ids[np.arange(bounds[-1]) + np.repeat(self.bounds[keep] - bounds[:-1], size)]
+        self.known = {words[k]: n for n, k in enumerate(keep.tolist())}
+        self.bounds, self.again = bounds, np.zeros(len(keep), bool)
+
+    def _learn(self, words: list[str]) -> None:
+        encoded = (self.model.encode_batch_fast(words[k : k + 2000], add_special_tokens=False) for k in range(0, len(words), 2000))
+        found = [e.ids for e in chain.from_iterable(encoded)]
+        ends = self.bounds[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1] - self.bounds[-1]))))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.bounds, self.again = np.concatenate((self.bounds, ends)), np.concatenate((self.again, np.zeros(len(words), bool)))
 
     def encode(self, texts: B.Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and each text's number of ids."""
@@ -68,20 +88,22 @@ class WordTokenizer:
         bounds = np.append(start, len(texts.data)).astype(np.int64)
         pieces = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(bounds), pa.py_buffer(texts.data)).dictionary_encode()
         words = pieces.dictionary.to_pylist()
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, words
-        for k in range(0, len(new), 2000):
-            part = new[k : k + 2000]
-            self.known.update(zip(part, (tuple(e.ids) for e in self.model.encode_batch_fast(part, add_special_tokens=False))))
-        ids = [self.known[w] for w in words]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum()))
+        number = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        old, new = number >= 0, np.flatnonzero(number < 0)
+        self.again[number[old]] = True
+        if len(new) and len(self.known) + len(new) > CACHED_WORDS:
+            keep = np.flatnonzero(self.again)
+            self._forget(keep)
+            number[old] = np.searchsorted(keep, number[old])
+        if len(new):
+            number[new] = len(self.known) + np.arange(len(new))
+            self._learn([words[k] for k in new])
+        begin, size = self.bounds[number], self.bounds[number + 1] - self.bounds[number]
         which = pieces.indices.to_numpy()
         many = size[which]
         before = np.concatenate(([0], np.cumsum(many)))
-        at = np.arange(before[-1]) + np.repeat((np.cumsum(size) - size)[which] - before[:-1], many)
-        return flat[at], np.diff(before[np.searchsorted(start, texts.offsets)])
+        at = np.arange(before[-1]) + np.repeat(begin[which] - before[:-1], many)
+        return self.ids[at], np.diff(before[np.searchsorted(start, texts.offsets)])
 
 
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

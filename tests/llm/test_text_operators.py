@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricelens.llm import bytetext as B
-from pricelens.llm import language_id, lm_scoring
+from pricelens.llm import language_id, lm_scoring, tokens
 from pricelens.llm.bwt import repeated_windows
 from pricelens.llm.chat_format import conversation_digests, format_conversations, read_turns, text_parts
 from pricelens.llm.components import connected_components
@@ -119,6 +119,15 @@ def test_tokens_equal_the_library(name):
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [whole.encode(t, add_special_tokens=False).ids for t in odd]
 
 
+def test_tokens_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 60)
+    small = tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for k in range(30):
+        texts = [made_up(k % 7, 40), made_up(k, 9)]
+        (part,) = B.slices(pa.array(texts))
+        assert small.encode(part)[0].tolist() == [i for t in texts for i in small.model.encode(t, add_special_tokens=False).ids]
+
+
 def test_packing_uses_every_piece_once(docs):
     rows = pack_documents(docs, "word_bpe_49k.json", end_id=1, capacity=64).collect()
     sequences = {}
