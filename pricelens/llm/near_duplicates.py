@@ -16,8 +16,8 @@ copies may not be alike to each other.
 After the first pass, the texts still apart get new buckets, one for each of their rarest
 runs.  Two alike sets have one of these in common, whatever else they share, so texts
 that only have frequent runs in common are never paired, and no alike pair is lost.
-Runs that no other text has bound what a text can share: it leaves the buckets whose
-members are all too large for it to be alike to any.
+Runs that are rarer than a bucket's bound what a text can share there: it leaves the
+buckets whose members are all too large for it to be alike to any.
 """
 
 from __future__ import annotations
@@ -170,7 +170,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     rows = folded.select("rep", "n", F.explode("bands").alias("band"))
     sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(rows.join(sizes, "band"), "buckets")
-    # ``most`` runs of a text can also be in another.
+    # Texts that meet in a bucket share at most ``most`` runs.
     columns = ["rep", "n", "most", "band", "weight"]
     waiting = shared.join(shared.groupBy("rep").agg(F.sum("size").alias("weight")), "rep").withColumn("most", F.col("n")).select(*columns)
 
@@ -231,11 +231,12 @@ def _by_rare_runs(source: DataFrame, waiting: DataFrame, percent: int, width: in
     runs = stored(runs.select("rep", F.explode("runs").alias("band")), "runs")
     counted = runs.join(runs.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band")
     ranked = counted.groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("size", "band"))).alias("runs")).join(texts, "rep")
-    most = F.size("runs").cast("long")
+    shared = F.size("runs").cast("long")
     # The rarest runs begin with those that only this text has.
-    enough = (F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-6) + 1 - (F.col("n") - most)).cast("int")
-    placed = ranked.where(enough > 0).select("rep", "n", "weight", most.alias("most"), F.explode(F.slice("runs", F.lit(1), enough)).alias("run"))
-    return placed.select("rep", "n", "most", F.col("run.band").alias("band"), "weight")
+    enough = (F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-6) + 1 - (F.col("n") - shared)).cast("int")
+    placed = ranked.where(enough > 0).select("rep", "n", "weight", shared.alias("shared"), F.posexplode(F.slice("runs", F.lit(1), enough)).alias("at", "run"))
+    # Two texts are paired for the rarest run they share, so they share none of the rarer ones before it.
+    return placed.select("rep", "n", (F.col("shared") - F.col("at")).alias("most"), F.col("run.band").alias("band"), "weight")
 
 
 def _confirmed(source: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
