@@ -189,7 +189,19 @@ def _covered(found: list, length: int) -> np.ndarray:
     return np.stack((spans[first, 0], reach[np.append(first[1:], len(spans)) - 1]), 1)
 
 
-def _cut(length: int):
+def _whole_characters(data: bytes, ranges: np.ndarray) -> np.ndarray:
+    """The ranges, widened to the characters that they begin or end in."""
+    out = ranges.copy()
+    for k, (a, b) in enumerate(ranges.tolist()):
+        while data[a] & 0xC0 == 0x80 and a:
+            a -= 1
+        while b < len(data) and data[b] & 0xC0 == 0x80:
+            b += 1
+        out[k] = a, b
+    return out
+
+
+def _cut(length: int, characters: bool):
     def run(batches):
         for batch in batches:
             for k in range(0, len(batch), 500):
@@ -198,6 +210,8 @@ def _cut(length: int):
                 for text, found in zip(part.column(0), part.column(1)):
                     data = text.as_buffer().to_pybytes() if text.is_valid else b""
                     ranges = _covered(found.as_py(), length)
+                    if characters:
+                        ranges = _whole_characters(data, ranges)
                     at, left = 0, []
                     for a, b in ranges.tolist():
                         left.append(data[at:a])
@@ -211,14 +225,14 @@ def _cut(length: int):
     return run
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = MIN_BYTES, keep: tuple[str, ...] = ()) -> DataFrame:
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = MIN_BYTES, keep: tuple[str, ...] = (), characters: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` UTF-8 bytes that also starts elsewhere.
 
     Strings lie within one text, may overlap, and are judged on the input; all places of
     a repeated string are removed, the first included.  Returns ``id_column`` (unique
     integers), the columns ``keep``, ``n_bytes``, ``spans`` (removed ranges, start and end in bytes) and ``kept``
-    (the remaining bytes, joined; a range may begin or end inside a character).  NULL
-    counts as empty text; texts shorter than ``length`` are kept whole.
+    (the remaining bytes, joined).  A range may begin or end inside a character; with
+    ``characters`` such characters are removed whole, so that valid text stays valid.  NULL counts as empty text; texts shorter than ``length`` are kept whole.
     """
     context = docs.sparkSession.sparkContext
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -250,7 +264,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     whole = docs.select(F.col(text_column).alias("__text"), F.col(id_column).cast("long").alias("__id"), *keep)
     cut = whole.join(spans, "__id", "left").select("__text", F.coalesce("__found", empty).alias("__found"), F.col("__id").alias(id_column), *keep)
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in cut.schema.fields[2:])
-    return cut.mapInArrow(_cut(length), f"{fields}n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    return cut.mapInArrow(_cut(length, characters), f"{fields}n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
 def repeated_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
