@@ -232,7 +232,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     a repeated string are removed, the first included.  Returns ``id_column`` (unique
     integers), the columns ``keep``, ``n_bytes``, ``spans`` (removed ranges, start and end in bytes) and ``kept``
     (the remaining bytes, joined).  A range may begin or end inside a character; with
-    ``characters`` such characters are removed whole, so that valid text stays valid.  NULL counts as empty text; texts shorter than ``length`` are kept whole.
+    ``characters`` such characters are removed whole, so that valid text stays valid.  NULL
+    counts as empty text; texts shorter than ``length`` are kept whole.
     """
     context = docs.sparkSession.sparkContext
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
