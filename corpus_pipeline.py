@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept, as a table with the columns
-of ``documents``, and the last returns the pieces of the packed sequences.
+of ``documents``, and the last returns the pieces of the packed sequences.  Ids are unique.
+Documents with a NULL text go in the first stage; NULLs in other columns stay as they are.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pricelens.llm.tables import documents, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which a language can be told; those without text or letters go."""
+    """Documents in which a language can be told: those without text or without any letter go."""
     found = predict(docs, train(docs), keep=tuple(docs.columns))
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
@@ -29,10 +30,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents without the strings of 200 bytes that occur more than once; characters that a cut splits go too."""
-    left = without_repeats(docs, keep=("lang", "source"))
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """All documents without the strings of 200 bytes that occur more than once; a text may become empty."""
+    left = without_repeats(docs, keep=("lang", "source"), characters=True).withColumn("text", F.col("kept").cast("string"))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
