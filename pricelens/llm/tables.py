@@ -13,12 +13,24 @@ from pricelens.sources.storage import run_dir
 # A key filter has this many bits at any input size: at most 16 MB when sent to the executors.
 FILTER_BITS = 27
 
+# Rows that Spark sends to a Python worker at a time.  Texts and sets of runs take kilobytes each,
+# and executors hold several batches outside their heap.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From now on the session sends at most ``BATCH_ROWS`` rows to Python workers at a time."""
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared working folder and read back.
 
     Cuts the lineage, so a lost executor never repeats the work before it.
     """
+    small_batches(df.sparkSession)
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -26,6 +38,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ``documents`` table."""
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
