@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm import bytetext as B
 from pricelens.llm.tables import documents, stored
-from pricelens.llm.tokens import SLICE_BYTES, tokenizer, with_end
+from pricelens.llm.tokens import SLICE_BYTES, release, tokenizer, with_end
 
 SEQUENCE_TOKENS = 4096
 
@@ -120,6 +120,7 @@ def _pieces(name: str, end_id: int, capacity: int):
                     [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crc)],
                     ["id", "piece", "start", "length", "ids_crc32"],
                 )
+        release()
 
     return run
 

@@ -32,6 +32,11 @@ def tokenizer(name: str) -> WordTokenizer:
     return _LOADED[path]
 
 
+def release() -> None:
+    """Free the tokenizers of this worker, which Spark may use for other work next."""
+    _LOADED.clear()
+
+
 def _cuts(texts: B.Texts) -> np.ndarray:
     """Places where every pre-tokenizer of the usual kind separates two pieces.
 
