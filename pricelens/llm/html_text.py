@@ -29,6 +29,8 @@ DROPPED_WORDS = frozenset(
     "recommended newsletter subscribe signup login search pagination pager widget toolbar contentinfo hidden".split()
 )
 _KEPT_TAGS = frozenset(("body", "html", "main", "article"))
+# Blocks of an article's own text.  Their names often come from their words, such as the id of a heading.
+_TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption dt dd td th".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = frozenset("script style textarea title iframe noscript".split())
 BLOCK_TAGS = frozenset(
@@ -54,7 +56,7 @@ def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
 
 def _marked(tag: str, attributes: str, in_article: bool) -> str:
     """How the names of an element mark another part of the page: by a ``whole`` name, by a ``part`` of one, or not at all."""
-    if not attributes or tag in _KEPT_TAGS:
+    if not attributes or tag in _KEPT_TAGS or tag in _TEXT_TAGS:
         return ""
     words = DROPPED_WORDS - {"header"} if in_article else DROPPED_WORDS
     names = [name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]

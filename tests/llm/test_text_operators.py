@@ -249,6 +249,15 @@ def test_main_text_inside_a_frame_named_after_other_parts(name, tag):
     assert main_text(page) == "\n".join(story)
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_keeps_blocks_named_after_their_words(tag):
+    # A made up page whose headings and paragraphs have names like those of other parts of a page.
+    story = [made_up(k, 50) for k in range(3)]
+    body = f'<h2 id="related-work">Related work</h2><p id="notice-period">{story[0]}</p><h2 id="search">Search</h2><p>{story[1]}</p><p class="share">{story[2]}</p>'
+    page = f'<body><{tag}>{body}<div class="ad-banner"><p>Buy now</p></div></{tag}><section id="comments"><p>{made_up(9, 12)}</p></section></body>'
+    assert main_text(page) == "\n".join(["Related work", story[0], "Search", *story[1:]])
+
+
 def test_slices_cover_every_row():
     texts = ["ab c", None, "", "déf" * 10, " x"]
     assert zlib.crc32(b"".join(p.data.tobytes() for p in B.slices(pa.array(texts), 5))) == zlib.crc32("".join(t or "" for t in texts).encode())
