@@ -4,9 +4,10 @@ The model is a trie of byte contexts of up to five bytes.  A byte is predicted f
 longest context in which it was seen; each context that has not seen it is left by an
 escape, whose chance grows with the number of different bytes seen there, and bytes that
 the longer context knows are excluded below it.  Counts come from all training texts.
-The trie keeps the most frequent contexts of every length up to a fixed number of
-entries, which bounds what is sent to the executors; rarer ones are left by their
-shorter contexts.
+The most frequent contexts of every length, up to a fixed number of entries, are sent
+to the executors.  The rare rest stays a table: bytes whose longest context is not among
+the frequent ones are counted by text and looked up there by joins, so scores do not
+depend on where the line is drawn.
 
 Beside it stands a unigram word model.  Counts of frequent words travel with the trie,
 and the rare rest is looked up by a join.
@@ -73,6 +74,12 @@ class Level(NamedTuple):
     kinds: np.ndarray
     excluded: np.ndarray
 
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """For each context with its next byte: that byte's count, and the context's total, kinds and exclusions; 0 where unknown."""
+        gram, context = self.grams.find(grams), self.contexts.find(grams >> np.uint64(8))
+        found = ((gram, self.counts), (context, self.total), (context, self.kinds), (context, self.excluded))
+        return np.array([np.where(row >= 0, values[row], 0.0) if len(values) else np.zeros(len(grams)) for row, values in found])
+
 
 def _framed(texts: B.Texts) -> tuple[np.ndarray, np.ndarray]:
     """The bytes with edges between the texts, and the positions to predict: every byte and one edge after each text."""
@@ -117,8 +124,18 @@ def _count_words(batches):
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def train_trie(texts: DataFrame, entries: int = TRIE_ENTRIES) -> list[Level]:
-    """The trie of all ``texts`` (one text column), level k holding the contexts of k bytes."""
+def _shorter(gram: np.ndarray, k: int) -> np.ndarray:
+    """The last ``k`` bytes of the context, with the byte after it."""
+    return gram & np.uint64((1 << 8 * (k + 1)) - 1)
+
+
+def train_trie(texts: DataFrame, entries: int = TRIE_ENTRIES) -> tuple[list[Level], DataFrame | None]:
+    """Byte contexts of all ``texts`` (one text column): frequent ones as a trie, the rest as a table.
+
+    Level k of the trie holds the contexts of k bytes.  A context's shorter forms occur at
+    least as often as it does, so they are in the trie whenever it is.  The table is None
+    if every context is in the trie.
+    """
     longest = stored(texts.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
     level = F.explode(F.array(*(F.struct(F.lit(k).alias("level"), F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")) for k in range(ORDER + 1))))
     grams = longest.select("n", level.alias("g")).groupBy("g.level", "g.gram").agg(F.sum("n").alias("n"))
@@ -132,7 +149,8 @@ def train_trie(texts: DataFrame, entries: int = TRIE_ENTRIES) -> list[Level]:
         if room < 0:
             least = r["size"] + 1
             break
-    kept = contexts.where((F.floor(8 * F.log2("total")) >= least) | (F.col("level") == 0))
+    frequent = (F.floor(8 * F.log2("total")) >= least) | (F.col("level") == 0)
+    kept = contexts.where(frequent)
     found = grams.join(kept.select("level", "context"), ["level", "context"], "left_semi").select("level", "gram", "n").toArrow()
     number, gram, n = (found[c].to_numpy() for c in ("level", "gram", "n"))
     out: list[Level] = []
@@ -148,38 +166,101 @@ def train_trie(texts: DataFrame, entries: int = TRIE_ENTRIES) -> list[Level]:
         contexts_table, at = Table.of(context)
         total, kinds = np.bincount(which, counts, len(context)), np.bincount(which, minlength=len(context))
         out.append(Level(table, counts.astype(np.float64), contexts_table, total[at], kinds[at].astype(np.float64), excluded[at]))
-    return out
+    return out, _rare_contexts(grams, contexts.where(~frequent)) if room < 0 else None
 
 
-def log_probability(trie: list[Level], texts: B.Texts) -> np.ndarray:
-    """Log10 probability of each text, its end included."""
-    data, at = _framed(texts)
-    gram = _grams(data, at)
-    out = np.zeros(len(gram))
-    left = np.arange(len(gram))
-    excluded, known = np.zeros(len(gram)), np.zeros(len(gram))
+def _rare_contexts(grams: DataFrame, contexts: DataFrame) -> DataFrame:
+    """One row for each of ``contexts``: its total, kinds and exclusions, and the count of every byte seen after it."""
+    shorter = grams.select((F.col("level") + 1).alias("level"), F.col("gram").alias("shorter"), F.col("n").alias("lower"))
+    after = grams.join(contexts, ["level", "context"]).withColumn("shorter", F.expr("gram & (shiftleft(1L, 8 * level) - 1)"))
+    rows = after.join(shorter, ["level", "shorter"]).groupBy("level", "context").agg(
+        F.first("total").alias("total"), F.first("kinds").alias("kinds"), F.sum("lower").alias("excluded"),
+        F.map_from_entries(F.collect_list(F.struct(F.col("gram").bitwiseAND(255).alias("byte"), "n"))).alias("next"),
+    )
+    return stored(rows, "rare_contexts")
+
+
+def _log_chances(n: int, find) -> np.ndarray:
+    """Log10 chance of each of ``n`` bytes; ``find(k, which)`` is ``Level.find`` of some of them in their contexts of k bytes."""
+    out, left = np.zeros(n), np.arange(n)
+    excluded, known = np.zeros(n), np.zeros(n)
     for k in range(ORDER, -1, -1):
-        level, own = trie[k], gram[left] & np.uint64((1 << 8 * (k + 1)) - 1)
-        row, context = level.grams.find(own), level.contexts.find(own >> np.uint64(8))
-        there = context >= 0
-        kinds = np.where(there, level.kinds[context] if len(level.kinds) else 0, 0) - known
+        count, total, kinds, lower = find(k, left)
         # Every kind of byte gives half a count to the escape.
-        total = 2 * (np.where(there, level.total[context] if len(level.total) else 0, 0) - excluded)
-        seen = row >= 0
-        out[left[seen]] += np.log10((2 * level.counts[row[seen]] - 1) / total[seen])
-        escaped = there & ~seen & (kinds > 0)
-        out[left[escaped]] += np.log10(kinds[escaped] / total[escaped])
-        left, there, context = left[~seen], there[~seen], context[~seen]
-        excluded = np.where(there, level.excluded[context] if len(level.excluded) else 0, 0)
-        known = np.where(there, level.kinds[context] if len(level.kinds) else 0, 0)
+        total = 2 * (total - excluded)
+        seen = count > 0
+        out[left[seen]] += np.log10((2 * count[seen] - 1) / total[seen])
+        escaped = ~seen & (kinds > known)
+        out[left[escaped]] += np.log10((kinds - known)[escaped] / total[escaped])
+        left, excluded, known = left[~seen], lower[~seen], kinds[~seen]
     out[left] -= np.log10(256 - known)
+    return out
+
+
+class Unsettled(NamedTuple):
+    """Bytes whose longest context is not in the trie: their text, their context with them, and how often it occurs there."""
+
+    text: np.ndarray
+    gram: np.ndarray
+    times: np.ndarray
+
+
+def text_scores(trie: list[Level], texts: B.Texts, whole: bool) -> tuple[np.ndarray, Unsettled]:
+    """Log10 probability of each text, its end included, without the bytes that only rare contexts can settle.
+
+    There are none of those if the trie is ``whole``.
+    """
+    gram = _grams(*_framed(texts))
+    longest = trie[ORDER].find(gram)
+    chances = _log_chances(len(gram), lambda k, which: longest if k == ORDER else trie[k].find(_shorter(gram[which], k)))
     first = np.concatenate(([0], texts.offsets[1:-1] + np.arange(1, len(texts.offsets) - 1)))
-    return np.add.reduceat(out, first)
+    open_at = np.flatnonzero(longest[1] == 0) if not whole else np.zeros(0, np.int64)
+    chances[open_at] = 0
+    text, gram = np.searchsorted(first, open_at, "right") - 1, gram[open_at]
+    order = np.lexsort((gram, text))
+    text, gram = text[order], gram[order]
+    new = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (gram[1:] != gram[:-1])))[: len(text)])
+    return np.add.reduceat(chances, first), Unsettled(text[new], gram[new], np.diff(np.append(new, len(text))))
+
+
+def log_probability(trie: list[Level], texts: B.Texts) -> np.ndarray:
+    """Log10 probability of each text, its end included, under a trie that holds all contexts."""
+    return text_scores(trie, texts, whole=True)[0]
+
+
+def _settle(model):
+    """Chances of bytes from the trie and from what was found of their rare contexts, by length from 1 on."""
+    def run(batches):
+        trie = model.value[0]
+        for batch in batches:
+            gram = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+            found = batch.column(1).flatten()
+            rare = np.array([found.field(c).to_numpy(zero_copy_only=False) for c in range(1, 5)]).reshape(4, len(gram), ORDER)
+
+            def find(k, which, gram=gram, rare=rare):
+                frequent = trie[k].find(_shorter(gram[which], k))
+                return frequent + rare[:, which, k - 1] if k else frequent
+
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_log_chances(len(gram), find))], ["key", "chance"])
+
+    return run
+
+
+def _settled(asked: DataFrame, rare: DataFrame, model) -> DataFrame:
+    """The ``chance`` (log10) of each ``key``: a byte with the bytes before it."""
+    forms = F.array(*(
+        F.struct(F.lit(k).alias("level"), F.shiftright(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1), 8).alias("context")) for k in range(1, ORDER + 1)
+    ))
+    each = asked.select("key").distinct().select("key", F.inline(forms)).join(rare, ["level", "context"], "left")
+    count = F.try_element_at("next", F.col("key").bitwiseAND(255))
+    known = (F.coalesce(c.cast("double"), F.lit(0.0)).alias(name) for name, c in (("n", count), *((c, F.col(c)) for c in ("total", "kinds", "excluded"))))
+    found = each.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("level", *known))).alias("found"))
+    return found.mapInArrow(_settle(model), "key long, chance double")
 
 
 def _score(model):
     def run(batches):
-        trie, frequent, counts, end_count = model.value
+        trie, whole, frequent, counts, end_count = model.value
         logs = np.log10(counts + 0.5)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -192,30 +273,33 @@ def _score(model):
                 known = np.bincount(w.text[seen], minlength=n) + (end_count > 0)
                 base = np.bincount(w.text[seen], logs[row[seen]], n) + np.log10(end_count + 0.5)
                 rare = w.text[~seen]
-                none = np.zeros(len(rare))
+                score, unsettled = text_scores(trie, texts, whole)
+                none, zero = np.zeros(len(rare) + len(unsettled.text)), np.zeros(len(rare) + len(unsettled.text), np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate((own, own[rare]))),
-                        pa.array(np.concatenate((B.mix(own.view(np.uint64)), w.hash[~seen])).view(np.int64)),
-                        pa.array(np.concatenate((np.bincount(w.text, minlength=n) + 1, none.astype(np.int64)))),
-                        pa.array(np.concatenate((known, none.astype(np.int64)))),
+                        pa.array(np.concatenate((own, own[rare], own[unsettled.text]))),
+                        pa.array(np.concatenate((B.mix(own.view(np.uint64)), w.hash[~seen], unsettled.gram)).view(np.int64)),
+                        pa.array(np.concatenate((np.zeros(n + len(rare), np.int64), unsettled.times))),
+                        pa.array(np.concatenate((np.bincount(w.text, minlength=n) + 1, zero))),
+                        pa.array(np.concatenate((known, zero))),
                         pa.array(np.concatenate((base, none))),
-                        pa.array(np.concatenate((log_probability(trie, texts), none))),
+                        pa.array(np.concatenate((score, none))),
                     ],
-                    ["id", "word", "n_tokens", "n_known", "base", "score"],
+                    ["id", "key", "times", "n_tokens", "n_known", "base", "score"],
                 )
 
     return run
 
 
-def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", entries: int = TRIE_ENTRIES) -> DataFrame:
     """Score every text under models learned from the rows for which ``training`` is true.
 
     Returns ``id_column`` (unique integers), ``n_tokens`` (words and one end), ``n_known``
     (those seen in training), ``train_tokens``, ``base_score`` (log10 probability under
     word counts with half a count added) and ``score`` (log10 probability of the text's
-    bytes and its end under the trie).  NULL counts as empty text.  Without training
-    texts every byte is equally likely.
+    bytes and its end under the contexts).  NULL counts as empty text.  Without training
+    texts every byte is equally likely.  ``entries`` bounds the trie sent to the executors
+    and changes no score.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -231,16 +315,24 @@ def score_documents(docs: DataFrame, training: Column, id_column: str = "doc_id"
     word, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
     end_count = int(n[word == _END_WORD].sum())
     frequent, order = Table.of(word[word != _END_WORD])
-    model = spark.sparkContext.broadcast((train_trie(learned), frequent, n[word != _END_WORD][order], end_count))
-
-    # One row for each text and one for each of its rare words; a text's own row carries a spread key that no word has.
-    rows = source.mapInArrow(_score(model), "id long, word long, n_tokens long, n_known long, base double, score double")
-    rest = vocabulary.where(size < least).withColumnRenamed("n", "count")
+    trie, rare_contexts = train_trie(learned, entries)
+    model = spark.sparkContext.broadcast((trie, rare_contexts is None, frequent, n[word != _END_WORD][order], end_count))
+
+    # One row for each text, for each of its rare words and for each of its bytes in rare contexts.
+    # A text's own row carries a spread key that no word has.
+    rows = source.mapInArrow(_score(model), "id long, key long, times long, n_tokens long, n_known long, base double, score double")
+    if rare_contexts is not None:
+        rows = stored(rows, "scores")
+    rest = vocabulary.where(size < least).select(F.col("word").alias("key"), F.col("n").alias("count"))
     rare, count = F.col("n_tokens") == 0, F.coalesce("count", F.lit(0))
-    looked_up = rows.join(rest, "word", "left").select(
+    looked_up = rows.where("times = 0").join(rest, "key", "left").select(
         "id", "n_tokens", (F.col("n_known") + F.when(rare & (count > 0), 1).otherwise(0)).alias("n_known"),
         (F.col("base") + F.when(rare, F.log10(count + 0.5)).otherwise(0.0)).alias("base"), "score",
     )
+    if rare_contexts is not None:
+        asked = rows.where("times > 0")
+        settled = asked.join(_settled(asked, rare_contexts, model), "key")
+        looked_up = looked_up.union(settled.select("id", "n_tokens", "n_known", "base", F.col("times") * F.col("chance")))
     scored = looked_up.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
     whole = float(np.log10(tokens + 0.5 * (words + 1)))
     return scored.select(

@@ -158,7 +158,7 @@ def test_token_files_round_trip(spark, docs, scratch_dir):
 
 
 def test_probabilities_of_the_next_byte_add_up(spark, monkeypatch):
-    trie = lm_scoring.train_trie(spark.createDataFrame([("abracadabra abra",), ("cad abrac",), ("",), (None,)], "text string"))
+    trie, _ = lm_scoring.train_trie(spark.createDataFrame([("abracadabra abra",), ("cad abrac",), ("",), (None,)], "text string"))
     for before in (b"", b"a", b"abra", b"zzz", b" abrx"):
         total = 0.0
         for byte in range(256):
