@@ -6,6 +6,10 @@ own digits name, all rows of a block at once, with bitwise operations only; the
 slices again.  Reading them from the most significant one down splits the rows into those
 surely among the best, those surely not, and the few that tie at the border, which the
 smaller id decides.
+
+Most words of the bitmaps hold none of a query's best rows.  A first pass finds the highest
+score in each word, for many queries by one matrix product, and from all blocks together the
+score that a query's best rows reach at least.  Slices are added only in words that reach it.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from pricelens.llm.tables import stored
 BLOCK_ROWS = 8192
 # Components of the queries that are sent to the executors at a time: 32 MB.
 QUERY_COMPONENTS = 4 << 20
+# Queries multiplied with a block at a time: 8 MB of scores.
+_TOGETHER = 256
 # Components beyond this size could push a score over 64 bits.
 _LARGEST = 1 << 24
 _BLOCK = "ids array<long>, width int, digits int, low array<long>, slices binary"
@@ -126,8 +132,8 @@ def _positions(bitmap: np.ndarray) -> np.ndarray:
     return word[which] * 64 + bit
 
 
-def _best_of_block(ids: np.ndarray, low: np.ndarray, slices: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the best rows of a block for one query.
+def _best_of_block(ids: np.ndarray, among: np.ndarray, low: np.ndarray, slices: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the best rows of a block for one query, from the rows in the bitmap ``among``.
 
     Where the query is negative, the slices are inverted, so that only positive numbers
     are added; what that shifts is the same for every row.
@@ -144,23 +150,95 @@ def _best_of_block(ids: np.ndarray, low: np.ndarray, slices: np.ndarray, query_i
         part[:, shift : shift + digits] = signed[named]
         terms.append(part)
     sums = add_slices(np.concatenate(terms)) if terms else np.zeros((1, slices.shape[2]), np.uint64)
-    among = np.packbits(np.pad(ids != query_id, (0, slices.shape[2] * 64 - len(ids))), bitorder="little").view(np.uint64)
     at = highest(sums, among, k)
     bits = (sums[:, at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1)
     scores = (bits.astype(np.int64) << np.arange(len(sums))[:, None]).sum(0)
     return ids[at], scores + int(query @ low) - most * int(size[query < 0].sum())
 
 
-def _searched(queries, k: int):
-    """The best rows of a task's blocks for every query; they are merged block by block."""
+def _numbers(low: np.ndarray, slices: np.ndarray, kind: type) -> np.ndarray:
+    """The components of a block, one row for each, read back from the slices."""
+    out = np.repeat(low.astype(kind)[:, None], slices.shape[2] * 64, 1)
+    for k in range(slices.shape[1]):
+        out += np.unpackbits(np.ascontiguousarray(slices[:, k]).view(np.uint8), axis=1, bitorder="little") * kind(1 << k)
+    return out
+
+
+def words_that_matter(tops: np.ndarray, least: np.ndarray, k: int) -> np.ndarray:
+    """Which words can hold one of a query's ``k`` best rows, given the highest score in each word (-inf: no row, inf: unknown).
+
+    ``tops`` has a row for each query, and ``least`` the score that its rows must reach.  ``k``
+    words reach the k-th highest top, so lower ones cannot matter; of the words that just
+    reach it the first ``k`` are enough, as ties go to the smaller id.
+    """
+    border = np.partition(tops, -k, axis=1)[:, -k:][:, :1] if tops.shape[1] > k else np.full((len(tops), 1), -np.inf)
+    tied = (tops == border) & (tops < np.inf)
+    return (tops > -np.inf) & (tops >= least[:, None]) & ((tops > border) | (tops == np.inf) | (tied & (np.cumsum(tied, axis=1) <= k)))
+
+
+def _tops(ids: np.ndarray, low: np.ndarray, slices: np.ndarray, query_ids: np.ndarray, queries: np.ndarray):
+    """The highest score in each word of a block's bitmaps, for some queries at a time: the first one's number and a row for each.
+
+    Products are exact, since all sums are whole numbers that the chosen type holds.  Where
+    no type does, every word may hold any score.
+    """
+    largest = int((np.abs(queries) @ np.maximum(np.abs(low), np.abs(low + (1 << slices.shape[1])))).max())
+    kind = np.float32 if largest < 1 << 24 else np.float64
+    numbers = _numbers(low, slices, kind) if largest < 1 << 53 else None
+    own = np.searchsorted(ids, query_ids, "left"), np.searchsorted(ids, query_ids, "right")
+    for first in range(0, len(queries), _TOGETHER):
+        part = slice(first, first + _TOGETHER)
+        if numbers is None:
+            yield first, np.full((len(queries[part]), slices.shape[2]), np.inf)
+            continue
+        scores = queries[part].astype(kind) @ numbers
+        scores[:, len(ids) :] = -np.inf
+        for n in np.flatnonzero(own[0][part] < own[1][part]).tolist():
+            scores[n, own[0][first + n] : own[1][first + n]] = -np.inf
+        yield first, scores.reshape(len(scores), -1, 64).max(2)
+
+
+def _blocks(batches, wanted: dict):
+    """Width, ids, lowest components and slices of the blocks that some query fits."""
+    for batch in batches:
+        for block in batch.to_pylist():
+            if block["width"] in wanted:
+                slices = np.frombuffer(block["slices"], np.uint64).reshape(block["width"], block["digits"], -1)
+                yield block["width"], np.array(block["ids"], np.int64), np.array(block["low"], np.int64), slices
+
+
+def _reached(queries, k: int):
+    """For every query the ``k`` highest scores that a task finds in different words."""
+    def run(batches):
+        wanted = queries.value
+        best = {w: np.full((len(ids), k), -np.inf) for w, (ids, _) in wanted.items()}
+        for width, ids, low, slices in _blocks(batches, wanted):
+            for first, tops in _tops(ids, low, slices, *wanted[width]):
+                part = best[width][first : first + len(tops)]
+                part[:] = np.partition(np.hstack((part, np.where(tops < np.inf, tops, -np.inf))), -k, axis=1)[:, -k:]
+        for width, scores in best.items():
+            n, at = np.nonzero(scores > -np.inf)
+            yield pa.RecordBatch.from_arrays([pa.array(wanted[width][0][n]), pa.array(scores[n, at])], ["query_id", "score"])
+
+    return run
+
+
+def _searched(queries, least, k: int):
+    """The best rows of a task's blocks for every query, of those that reach its score in ``least``; they are merged block by block."""
     def run(batches):
         wanted, best = queries.value, {}
-        for batch in batches:
-            for block in batch.to_pylist():
-                ids, low = np.array(block["ids"], np.int64), np.array(block["low"], np.int64)
-                slices = np.frombuffer(block["slices"], np.uint64).reshape(block["width"], block["digits"], -1)
-                for query_id, query in zip(*wanted.get(block["width"], ((), ()))):
-                    found = _best_of_block(ids, low, slices, query_id, query, k)
+        floors = {w: np.array([least.value.get(x, -np.inf) for x in ids.tolist()]) for w, (ids, _) in wanted.items()}
+        for width, ids, low, slices in _blocks(batches, wanted):
+            query_ids, vectors = wanted[width]
+            padded = np.pad(ids, (0, slices.shape[2] * 64 - len(ids))).reshape(-1, 64)
+            filled = (np.arange(padded.size) < len(ids)).reshape(-1, 64)
+            for first, tops in _tops(ids, low, slices, query_ids, vectors):
+                matter = words_that_matter(tops, floors[width][first : first + len(tops)], k)
+                for n in np.flatnonzero(matter.any(1)).tolist():
+                    query_id, words = int(query_ids[first + n]), np.flatnonzero(matter[n])
+                    some = padded[words]
+                    among = np.packbits(filled[words] & (some != query_id), axis=1, bitorder="little").view(np.uint64).ravel()
+                    found = _best_of_block(some.ravel(), among, low, slices[:, :, words], vectors[first + n], k)
                     if query_id in best:
                         found = tuple(np.concatenate(x) for x in zip(best[query_id], found))
                         order = np.lexsort((found[0], -found[1]))[:k]
@@ -174,10 +252,10 @@ def _searched(queries, k: int):
     return run
 
 
-def _by_width(rows: pa.Table) -> dict[int, tuple[list[int], np.ndarray]]:
+def _by_width(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     ids, vectors = rows["id"].to_numpy(), rows["vector"].to_pylist()
     sizes = np.array([len(v) for v in vectors])
-    return {w: (ids[sizes == w].tolist(), np.array([v for v in vectors if len(v) == w], np.int64)) for w in np.unique(sizes).tolist()}
+    return {w: (ids[sizes == w], np.array([v for v in vectors if len(v) == w], np.int64)) for w in np.unique(sizes).tolist()}
 
 
 def nearest(index: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -190,17 +268,21 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
     queries with one id the smallest vector counts.  Other columns are ignored.
 
     Queries are sent to the executors in groups of a fixed size, and every group reads the
-    index once; no row of the index leaves its task unless it is among a query's best there.
+    index twice; no row of the index leaves its task unless it is among a query's best there.
     """
     context = index.sparkSession.sparkContext
     wanted = stored(whole_numbers(queries, scale, id_column, vector_column).groupBy("id").agg(F.min("vector").alias("vector")), "queries")
     components = wanted.agg(F.sum(F.size("vector"))).first()[0] or 0
     groups = -(-components // QUERY_COMPONENTS) or 1
+    highest_first = Window.partitionBy("query_id").orderBy(F.desc("score"))
     found = []
     for group in range(groups):
         part = context.broadcast(_by_width(wanted.where(F.pmod(F.xxhash64("id"), F.lit(groups)) == group).toArrow()))
-        found.append(stored(index.mapInArrow(_searched(part, k), _FOUND), "nearest"))
+        reached = index.mapInArrow(_reached(part, k), "query_id long, score double").withColumn("n", F.row_number().over(highest_first)).where(F.col("n") == k)
+        least = context.broadcast(dict(zip(*(c.to_pylist() for c in reached.select("query_id", "score").toArrow().columns))))
+        found.append(stored(index.mapInArrow(_searched(part, least, k), _FOUND), "nearest"))
         part.destroy()
+        least.destroy()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

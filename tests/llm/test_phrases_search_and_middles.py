@@ -4,6 +4,7 @@ import random
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,31 @@ def test_slices_add_up():
         assert sorted(best) == sorted(np.lexsort((np.arange(128), -numbers.sum(0)))[:9])
 
 
+def test_slices_are_added_only_in_words_that_matter(spark, monkeypatch):
+    """Made up: 4000 random vectors, and 300 copies of one; every query needs few of the 68 words."""
+    rnd = np.random.default_rng(3)
+    numbers = np.vstack((rnd.integers(-90, 90, (4000, 8)), np.repeat(rnd.integers(-90, 90, (1, 8)), 300, 0)))
+    ids, chosen = np.arange(len(numbers)), np.arange(0, len(numbers), 50)
+    blocks = list(vector_search._sliced([pa.RecordBatch.from_arrays([pa.array(ids), pa.array(list(numbers))], ["id", "vector"])]))
+    added, add = [], vector_search.add_slices
+    monkeypatch.setattr(vector_search, "add_slices", lambda x: added.append(x.shape[2]) or add(x))
+    queries = spark.sparkContext.broadcast({8: (chosen, numbers[chosen])})
+    (found,) = vector_search._searched(queries, spark.sparkContext.broadcast({}), 5)(blocks)
+    assert max(added) < 10 and len(added) == len(chosen)
+    scores = numbers[chosen] @ numbers.T
+    expected = {(int(q), int(k), int(s[k])) for q, s in zip(chosen, scores) for k in [k for k in np.lexsort((ids, -s))[:6] if k != q][:5]}
+    assert set(zip(*(c.to_pylist() for c in found.columns))) == expected
+
+
+def test_large_numbers_are_ranked_exactly(spark):
+    """Made up: components whose scores need more digits than a float has."""
+    rows = [(k, [float((1 << 23) - k % 7), float((1 << 23) - k % 5), 1.0 + k % 3] * 30) for k in range(200)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest(vector_search.build_index(vectors, 1), vectors.where("vec_id = 50"), 7, 1).orderBy("rank").collect()
+    scores = sorted((-sum(int(a) * int(b) for a, b in zip(rows[50][1], v)), k) for k, v in rows if k != 50)
+    assert [(-r["score"], r["vec_id"]) for r in found] == scores[:7]
+
+
 def test_middles_match_sql(docs):
     made = middle_fill.fill_in_middle(docs)
     rows = made.select(
