@@ -57,19 +57,6 @@ def counted_rows(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> Data
     )
 
 
-def labels_of_counted(groups: DataFrame) -> DataFrame:
-    """Per date, the smallest (year, quarter) pair among counted rows with both labels set.
-
-    Reading ``copies`` keeps this on the counted rows' shuffle rather than a new scan.
-    """
-    return (
-        groups.where(F.col("quarter").isNotNull() & F.col("year").isNotNull() & (F.col("copies") > 0))
-        .groupBy("trade_date")
-        .agg(F.min(pack_pair(F.col("year"), F.col("quarter"))).alias("__label"))
-        .select("trade_date", unpack_pair(F.col("__label")).alias("__label"))
-    )
-
-
 def log_return_groups(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Log returns as counted groups: the columns of ``log_returns`` plus ``copies``."""
     return returns_of_counted(counted_rows(panel, cols))
@@ -144,6 +131,20 @@ def log_returns(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataF
     return expand_copies(log_return_groups(panel, cols), "copies").select(*RETURN_COLUMNS)
 
 
+def log_returns_of_days(daily: DataFrame) -> DataFrame:
+    """Log returns of a panel with one row per (ticker, date), in the columns of ``log_returns``.
+
+    Rows without a PrevClose stay, with a NULL return.
+    """
+    order = Window.partitionBy("ticker").orderBy("trade_date")
+    closes = daily.where(F.col("ticker").isNotNull() & F.col("trade_date").isNotNull()).select(
+        "ticker", "trade_date", _close_as_double(daily, "close_price").alias("close_price"), "quarter", "year"
+    )
+    return closes.withColumn("PrevClose", F.lag("close_price").over(order)).withColumn(
+        "LogReturn", F.ln(F.try_divide(F.col("close_price"), F.col("PrevClose")))
+    )
+
+
 def portfolio_returns(returns: DataFrame, date_col: str = "trade_date", value_col: str = "LogReturn") -> DataFrame:
     """Equal-weighted portfolio return per date: the mean of that date's log returns.
 

@@ -25,11 +25,9 @@ from pricelens.functions.columns import as_date, col
 from pricelens.functions.rules import passes_all, preset_rules
 from pricelens.functions.stats import nearest_rank_of_tail, tail_length, with_sliding_tail
 from pricelens.operators.returns import (
-    counted_rows,
     entity_daily_close,
-    labels_of_counted,
-    returns_of_counted,
     log_return_groups,
+    log_returns_of_days,
     pack_pair,
     portfolio_calendar,
     portfolio_returns,
@@ -195,12 +193,17 @@ def rolling_stressed_var(series: DataFrame, stress_years: Sequence[int] = STRESS
 def clean_portfolio_series(clean: DataFrame) -> DataFrame:
     """The labelled portfolio series of a panel from ``clean_panel``.
 
-    Every row of a clean panel has a ticker, an ISO date and both labels, so the
-    date labels come from the same counted rows as the returns.
+    A clean panel has one row per ticker and date, so the row before is the ticker's
+    previous day, and one aggregate per date gives both the mean return and the label.
     """
-    groups = counted_rows(clean)
-    portfolio = portfolio_returns(returns_of_counted(groups))
-    return portfolio_calendar(portfolio, clean, labels=labels_of_counted(groups))
+    returns = log_returns_of_days(clean)
+    return returns.groupBy("trade_date").agg(
+        F.avg("LogReturn").alias("PortfolioLogReturn"),
+        F.count("PrevClose").alias("__n"),
+        F.min(pack_pair(F.col("year"), F.col("quarter"))).alias("__label"),
+    ).where(F.col("__n") > 0).select("trade_date", "PortfolioLogReturn", unpack_pair(F.col("__label")).alias("__label")).select(
+        "trade_date", F.col("__label.q").alias("quarter"), F.col("__label.y").alias("year"), "PortfolioLogReturn"
+    )
 
 
 def clean_panel(panel: DataFrame, cols: PanelColumns = DEFAULT_COLUMNS) -> DataFrame:

@@ -45,3 +45,9 @@ def test_var_windows_hold_no_lists(spark, data_root):
     p = panel(spark, os.path.join(data_root, "sf0.001"))
     for df in (R.var_svar(R.portfolio_series(p)), R.entity_var(p)):
         assert "collect_list" not in plan(df)
+
+
+def test_clean_series_orders_the_rows_once(spark, data_root):
+    p = panel(spark, os.path.join(data_root, "sf0.001"))
+    text = plan(R.clean_portfolio_series(R.clean_panel(p)))
+    assert len(scans(text)) == 1 and text.count("Window [") == 1 and "Join" not in text
