@@ -20,7 +20,9 @@ _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK = np.zeros(256, bool)
 _MARK[33:127] = True
 _SPLIT = np.zeros(256, bool)
-_SPLIT[[44, 46]] = True  # comma and full stop
+_SPLIT[list(b"!#$%&()*,.:;?")] = True  # none is part of a contraction or usual in the names of added tokens
+# Stands between new words that are encoded in one string.
+_BETWEEN = " ~"
 _LOADED: dict[str, WordTokenizer] = {}
 
 
@@ -40,8 +42,8 @@ def release() -> None:
 def _cuts(texts: B.Texts) -> np.ndarray:
     """Places where every pre-tokenizer of the usual kind separates two pieces.
 
-    These are single spaces and line ends between visible characters, and commas and
-    full stops after letters.  Only characters known to be visible count as such: ASCII
+    These are single spaces and line ends between visible characters, and common marks
+    after letters.  Only characters known to be visible count as such: ASCII
     marks and the letters of Latin-1.
     """
     d = np.concatenate((np.zeros(2, np.uint8), texts.data, np.zeros(1, np.uint8)))
@@ -64,6 +66,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
+        self.between = self.model.encode(_BETWEEN, add_special_tokens=False).ids
         # Every known word has a number; its ids lie in ``ids`` between two ``bounds``.
         self.known: dict[str, int] = {}
         self.ids, self.bounds, self.again = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, bool)
@@ -76,11 +79,27 @@ class WordTokenizer:
         self.known = {words[k]: n for n, k in enumerate(keep.tolist())}
         self.bounds, self.again = bounds, np.zeros(len(keep), bool)
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = (self.model.encode_batch_fast(words[k : k + 2000], add_special_tokens=False) for k in range(0, len(words), 2000))
+    def _ids(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all strings in order, and each string's number of ids."""
+        encoded = (self.model.encode_batch_fast(strings[k : k + 2000], add_special_tokens=False) for k in range(0, len(strings), 2000))
         found = [e.ids for e in chain.from_iterable(encoded)]
-        ends = self.bounds[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1] - self.bounds[-1]))))
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
+
+    def _joined_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The same for words of a space and letters, many in one string; None if their ids cannot be told apart."""
+        if len(self.between) != 1:
+            return None
+        ids, _ = self._ids([_BETWEEN.join([*words[k : k + 200], ""]) for k in range(0, len(words), 200)])
+        ends = np.flatnonzero(ids == self.between[0])
+        return (np.delete(ids, ends), np.diff(ends, prepend=-1) - 1) if len(ends) == len(words) else None
+
+    def _learn(self, plain: list[str], others: list[str]) -> None:
+        """Number new words, first those of a space and letters: together they cost half as much as alone."""
+        words, found = plain + others, self._joined_ids(plain)
+        parts = [found, self._ids(others)] if found else [self._ids(words)]
+        ends = self.bounds[-1] + np.cumsum(np.concatenate([counts for _, counts in parts]))
+        self.ids = np.concatenate((self.ids, *(ids for ids, _ in parts)))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.bounds, self.again = np.concatenate((self.bounds, ends)), np.concatenate((self.again, np.zeros(len(words), bool)))
 
@@ -101,8 +120,10 @@ class WordTokenizer:
             self._forget(keep)
             number[old] = np.searchsorted(keep, number[old])
         if len(new):
-            number[new] = len(self.known) + np.arange(len(new))
-            self._learn([words[k] for k in new])
+            plain = np.fromiter((words[k][0] == " " and words[k][1:].isalpha() for k in new), bool, len(new))
+            first, others = new[plain], new[~plain]
+            number[np.concatenate((first, others))] = len(self.known) + np.arange(len(new))
+            self._learn([words[k] for k in first], [words[k] for k in others])
         begin, size = self.bounds[number], self.bounds[number + 1] - self.bounds[number]
         which = pieces.indices.to_numpy()
         many = size[which]

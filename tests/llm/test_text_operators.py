@@ -128,6 +128,28 @@ def test_tokens_stay_right_when_words_are_forgotten(monkeypatch):
         assert small.encode(part)[0].tolist() == [i for t in texts for i in small.model.encode(t, add_special_tokens=False).ids]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_many_at_a_time(name):
+    """Made-up words, some with marks, digits or the sign that stands between words in a string."""
+    class Counting:
+        def __init__(self, model):
+            self.model, self.strings = model, 0
+
+        def encode_batch_fast(self, strings, **options):
+            self.strings += len(strings)
+            return self.model.encode_batch_fast(strings, **options)
+
+    rnd = random.Random(8)
+    new = ["".join(rnd.choice("abcdeghiorstÉüßñжλ字") for _ in range(rnd.randrange(1, 12))) for _ in range(5000)]
+    odd = ["a~", "~", "~b", "don't", "isn't!", "x%%%", "what?!", "f(x)=2", "a#b", "c:d;e", "<|endoftext|>", "a<|endoftext|>b", "9$", "Å&Å", "ΟΔΟΣ", "e\u0301t\u00e9"]
+    fresh = tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    whole, fresh.model = fresh.model, Counting(fresh.model)
+    texts = [" ".join(new), " ".join(odd), " ".join(f"{a} {b}" for a, b in zip(odd, new))]
+    (part,) = B.slices(pa.array(texts))
+    assert fresh.encode(part)[0].tolist() == [i for t in texts for i in whole.encode(t, add_special_tokens=False).ids]
+    assert fresh.model.strings < 1000
+
+
 def test_packing_uses_every_piece_once(docs):
     rows = pack_documents(docs, "word_bpe_49k.json", end_id=1, capacity=64).collect()
     sequences = {}
