@@ -8,7 +8,9 @@ A text longer than the slice size forms a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+# For work that holds tens of numbers for each byte: its arrays then take megabytes, not tens of them.
+SMALL_SLICE_BYTES = 1 << 18
 
 # Word separators: the space and the characters 9 to 13.
 SPACE = np.zeros(256, bool)
@@ -47,6 +51,21 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
+def returns_memory(run: Callable) -> Callable:
+    """A function for ``mapInArrow`` that ends by returning freed memory to the system.
+
+    Spark keeps Python workers for later tasks, and what they hold meanwhile adds up.
+    """
+    @wraps(run)
+    def returning(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # where the C library has it
+            trim(0)
+
+    return returning
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Cut a string column into slices of about ``limit`` bytes; NULL counts as empty text."""
     if column.null_count:
@@ -77,7 +96,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def _powers(base: int, n: int) -> np.ndarray:
     found = _POWERS.get(base)
     if found is None or len(found) < n:
-        found = np.full(max(n, SLICE_BYTES + (SLICE_BYTES >> 3)), base, np.uint64)
+        found = np.full(n + (n >> 3), base, np.uint64)
         found[0] = 1
         np.multiply.accumulate(found, out=found)
         _POWERS[base] = found
@@ -89,7 +108,9 @@ class Hasher:
 
     def __init__(self, data: np.ndarray, lower: bool = False):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((_LOWER_VALUE if lower else _BYTE_VALUE)[data] * _powers(_BASE, max(1, len(data)))[: len(data)], out=self.sums[1:])
+        values = (_LOWER_VALUE if lower else _BYTE_VALUE)[data]
+        values *= _powers(_BASE, max(1, len(data)))[: len(data)]
+        np.cumsum(values, out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the bytes from ``start`` to ``end``, equal for equal bytes wherever they stand."""

@@ -50,6 +50,7 @@ def _passages(grid: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.cumsum(within % (ROWS) == 0) - 1
 
 
+@B.returns_memory
 def _frequencies(batches):
     """In how many passages each feature occurs; feature ``FEATURES`` counts the passages."""
     total = np.zeros(FEATURES + 1, np.int64)
@@ -66,8 +67,17 @@ def _frequencies(batches):
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(total)], ["feature", "n"])
 
 
+def _row_sums(vectors: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """For each row of ``grid``, the sum of the vectors that it names; 512 rows at a time gather 2 MB."""
+    out = np.empty((len(grid), vectors.shape[1]), vectors.dtype)
+    for k in range(0, len(grid), 512):
+        vectors[grid[k : k + 512]].sum(1, out=out[k : k + 512])
+    return out
+
+
 def _products(shared):
     """The task's share of AᵀAΩ, in blocks of 64 features."""
+    @B.returns_memory
     def run(batches):
         weight, omega = shared.value
         weighted = np.vstack((omega * weight[:, None], np.zeros((1, RANK), np.float32)))
@@ -79,16 +89,16 @@ def _products(shared):
                     continue
                 passage = _passages(grid, text)
                 start = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
-                seen = np.add.reduceat(weighted[grid].sum(1), start)
+                seen = np.add.reduceat(_row_sums(weighted, grid), start)
                 flat = grid.ravel()
                 order = np.argsort(flat.astype(np.int16), kind="stable")  # a radix sort
                 order = order[: np.count_nonzero(flat != FEATURES)]
                 feature = flat[order]
                 first = np.flatnonzero(np.concatenate(([True], feature[1:] != feature[:-1]))[: len(feature)])
                 rows = np.repeat(passage, STEP)[order]
-                for k in range(0, len(first), 1024):  # bounds the gathered rows
-                    part = first[k : k + 1024]
-                    end = first[k + 1024] if k + 1024 < len(first) else len(rows)
+                for k in range(0, len(first), 256):  # bounds the gathered rows
+                    part = first[k : k + 256]
+                    end = first[k + 256] if k + 256 < len(first) else len(rows)
                     total[feature[part]] += np.add.reduceat(seen[rows[part[0] : end]], part - part[0])
         total *= weight[:, None]
         blocks = total.reshape(-1, 64 * RANK)
@@ -97,6 +107,7 @@ def _products(shared):
     return run
 
 
+@B.returns_memory
 def _summed(batches):
     """Sums of the parts of each block; a task holds one sum for each of its blocks."""
     sums: dict[int, np.ndarray] = {}
@@ -134,7 +145,7 @@ def latent_space(texts: DataFrame) -> np.ndarray:
 
 def _vectors(space: np.ndarray, grid: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
     """Unit vectors of the passages of 1 to ``ROWS`` steps that begin at each row of ``grid``, ended by their text."""
-    parts = space[grid].sum(1)
+    parts = _row_sums(space, grid)
     total, out = parts.copy(), []
     for k in range(ROWS):
         if 0 < k < len(parts):
@@ -168,8 +179,8 @@ class _Queries:
         """(row, item, first word of the item) where a passage is close and shares half of its words with the item."""
         found = set()
         for rows in range(1, ROWS + 1):
-            for k in range(0, len(self.owner[rows - 1]), 1024):
-                part = slice(k, k + 1024)
+            for k in range(0, len(self.owner[rows - 1]), 256):  # bounds the matrix of cosines
+                part = slice(k, k + 256)
                 row, query = np.nonzero(vectors[rows - 1] @ np.array(self.vectors[rows - 1][part], np.float32).T >= cosine)
                 item, shift = np.array(self.owner[rows - 1][part])[query], np.array(self.shift[rows - 1][part])[query]
                 at = np.minimum(word[row][:, None] + np.arange(rows * STEP), len(hashes) - 1)
@@ -198,6 +209,7 @@ def common_words(a: list[int], b: list[int]) -> int:
 
 
 def _search(shared, overlap: float, cosine: float):
+    @B.returns_memory
     def run(batches):
         space, items, answers, queries = shared.value
         for batch in batches:

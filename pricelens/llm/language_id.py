@@ -70,12 +70,13 @@ def features(texts: B.Texts) -> np.ndarray:
 
 
 def _blocks(column: pa.Array):
-    """Slices of at most 500 texts, which bounds the feature matrix."""
-    for k in range(0, len(column), 500):
-        for texts in B.slices(column.slice(k, 500)):
+    """Slices of at most 125 texts, which bounds the feature matrix."""
+    for k in range(0, len(column), 125):
+        for texts in B.slices(column.slice(k, 125)):
             yield texts._replace(first=k + texts.first)
 
 
+@B.returns_memory
 def _examples(batches):
     """Each training text whole, and a short piece from its middle, since many texts are short."""
     for batch in batches:
@@ -170,6 +171,7 @@ def _has_letter(texts: B.Texts) -> np.ndarray:
 
 
 def _predict(shared):
+    @B.returns_memory
     def run(batches):
         model = shared.value
         for batch in batches:

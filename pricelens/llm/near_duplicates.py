@@ -79,9 +79,10 @@ def signature(found: np.ndarray) -> np.ndarray:
 def _signatures(width: int):
     number = np.arange(BANDS, dtype=np.uint64)
 
+    @B.returns_memory
     def run(batches):
         for batch in batches:
-            for texts in B.slices(batch.column(1)):
+            for texts in B.slices(batch.column(1), B.SMALL_SLICE_BYTES):
                 rows = []
                 for found in shingle_sets(texts, width):
                     if not len(found):
@@ -103,12 +104,13 @@ def _signatures(width: int):
 
 
 def _sets(width: int, wanted):
+    @B.returns_memory
     def run(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             keep = passes(wanted.value, B.mix(ids.astype(np.int64).view(np.uint64)))
             batch = batch.filter(pa.array(keep))
-            for texts in B.slices(batch.column(1)):
+            for texts in B.slices(batch.column(1), B.SMALL_SLICE_BYTES):
                 found = [x.tobytes() for x in shingle_sets(texts, width)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(found)), pa.array(found, pa.binary())], ["id", "found"])
 
@@ -118,6 +120,7 @@ def _sets(width: int, wanted):
 def _runs(width: int, wanted):
     sets = _sets(width, wanted)
 
+    @B.returns_memory
     def run(batches):
         for batch in sets(batches):
             found = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
@@ -129,6 +132,7 @@ def _runs(width: int, wanted):
 
 
 def _confirm(percent: int):
+    @B.returns_memory
     def run(batches):
         for batch in batches:
             for k in range(0, len(batch), 256):
@@ -146,6 +150,7 @@ def _confirm(percent: int):
 
 def _mixed(column: str):
     """The same spreading of ids as ``bytetext.mix``, so that a filter built here can be asked there."""
+    @B.returns_memory
     def run(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -106,6 +106,7 @@ def _places(combinations: list[tuple[int, list[int]]]) -> dict[str, np.ndarray]:
 
 
 def _pieces(name: str, end_id: int, capacity: int):
+    @B.returns_memory
     def run(batches):
         for batch in batches:
             for texts in B.slices(batch.column(1), SLICE_BYTES):
@@ -126,6 +127,7 @@ def _pieces(name: str, end_id: int, capacity: int):
 
 
 def _placed(places):
+    @B.returns_memory
     def run(batches):
         at = places.value
         keys = (at["length"] << 44) + at["rank"]

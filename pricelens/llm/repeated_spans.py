@@ -67,40 +67,45 @@ def _segments(texts: B.Texts, length: int, crowded: np.ndarray | None = None):
 
 
 def _count(length: int):
+    @B.returns_memory
     def run(batches):
         for batch in batches:
-            for texts in B.slices(batch.column(1)):
-                keys, _, _, digest = _segments(texts, length)[:4]
-                order = np.lexsort((digest, keys))
-                keys, digest = keys[order], digest[order]
-                new = np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)]
-                other = new | np.concatenate(([True], digest[1:] != digest[:-1]))[: len(keys)]
-                start = np.flatnonzero(new)
-                n = np.diff(np.append(start, len(keys)))
-                kinds = np.add.reduceat(other.astype(np.int64), start) if len(start) else n
-                low, high = digest[start].view(np.int64), digest[start + n - 1].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[start].view(np.int64)), pa.array(n), pa.array(kinds), pa.array(np.minimum(low, high)), pa.array(np.maximum(low, high))],
-                    ["key", "n", "kinds", "low", "high"],
-                )
+            found = [_segments(texts, length)[::3] for texts in B.slices(batch.column(1), B.SMALL_SLICE_BYTES)]
+            if not found:
+                continue
+            keys, digest = map(np.concatenate, zip(*found))
+            order = np.lexsort((digest, keys))
+            keys, digest = keys[order], digest[order]
+            new = np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)]
+            other = new | np.concatenate(([True], digest[1:] != digest[:-1]))[: len(keys)]
+            start = np.flatnonzero(new)
+            n = np.diff(np.append(start, len(keys)))
+            kinds = np.add.reduceat(other.astype(np.int64), start) if len(start) else n
+            low, high = digest[start].view(np.int64), digest[start + n - 1].view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[start].view(np.int64)), pa.array(n), pa.array(kinds), pa.array(np.minimum(low, high)), pa.array(np.maximum(low, high))],
+                ["key", "n", "kinds", "low", "high"],
+            )
 
     return run
 
 
 def _candidates(length: int, mixed, crowded):
     """Segments whose anchor has different ones; a task sends the bytes of equal ones once."""
+    @B.returns_memory
     def run(batches):
         sent = np.zeros(0, np.uint64)
         for batch in batches:
-            for texts in B.slices(batch.column(1)):
+            for texts in B.slices(batch.column(1), B.SMALL_SLICE_BYTES):
                 found = _segments(texts, length, crowded.value)
                 if not len(found[0]):
                     continue
                 keep = passes(mixed.value, found[4]) | passes(crowded.value, found[4])
                 keys, first, many, digest = (x[keep] for x in found[:4])
                 digest, at, n = np.unique(digest, return_index=True, return_counts=True)
-                old = np.isin(digest, sent, assume_unique=True)
-                sent = np.concatenate((sent, digest[~old]))
+                place = np.searchsorted(sent, digest)
+                old = np.searchsorted(sent, digest, "right") > place
+                sent = np.insert(sent, place[~old], digest[~old])
                 raw = texts.data.tobytes()
                 data = [None if o else raw[a : a + m + length - 1] for o, a, m in zip(old, first[at], many[at])]
                 yield pa.RecordBatch.from_arrays(
@@ -137,6 +142,7 @@ def _search(length: int):
                     out.append(s)
         return pa.RecordBatch.from_arrays([pa.array(out_digest, pa.int64()), pa.array(out, pa.list_(pa.int32()))], ["digest", "found"])
 
+    @B.returns_memory
     def run(batches):
         pending, size, last = [], 0, None
         for batch in batches:
@@ -161,10 +167,11 @@ def _search(length: int):
 
 
 def _places(length: int, repeated, crowded):
+    @B.returns_memory
     def run(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for texts in B.slices(batch.column(1)):
+            for texts in B.slices(batch.column(1), B.SMALL_SLICE_BYTES):
                 found = _segments(texts, length, crowded.value)
                 if not len(found[0]):
                     continue
@@ -202,6 +209,7 @@ def _whole_characters(data: bytes, ranges: np.ndarray) -> np.ndarray:
 
 
 def _cut(length: int, characters: bool):
+    @B.returns_memory
     def run(batches):
         for batch in batches:
             for k in range(0, len(batch), 500):

@@ -27,6 +27,7 @@ PAGE_BYTES = 256 << 10
 
 
 def _encode(name: str, end_id: int):
+    @B.returns_memory
     def run(batches):
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -73,6 +74,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return files.join(F.broadcast(starts), "part").select("id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "tokens")
 
 
+@B.returns_memory
 def _checksums(batches):
     for batch in batches:
         tokens = batch.column(3)

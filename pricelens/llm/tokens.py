@@ -12,8 +12,8 @@ from pricelens.llm import bytetext as B
 
 # Words remembered by a worker, some 60 MB; beyond it those seen only once are forgotten.
 CACHED_WORDS = 400_000
-# Texts tokenized at a time: many words of a larger slice repeat, and each is looked up once.
-SLICE_BYTES = 3 << 20
+# Texts tokenized at a time: words of a slice repeat, and each is looked up once.
+SLICE_BYTES = 1 << 20
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -81,10 +81,12 @@ class WordTokenizer:
 
     def _ids(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all strings in order, and each string's number of ids."""
-        encoded = (self.model.encode_batch_fast(strings[k : k + 2000], add_special_tokens=False) for k in range(0, len(strings), 2000))
-        found = [e.ids for e in chain.from_iterable(encoded)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for k in range(0, len(strings), 200):  # the library's results take some hundred bytes for each id
+            found = [e.ids for e in self.model.encode_batch_fast(strings[k : k + 200], add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(counts[-1].sum())))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def _joined_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
         """The same for words of a space and letters, many in one string; None if their ids cannot be told apart."""

@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricelens.llm import bytetext as B
-from pricelens.llm import language_id, lm_scoring, tokens
+from pricelens.llm import decontamination, language_id, lm_scoring, near_duplicates, repeated_spans, tokens
 from pricelens.llm.bwt import repeated_windows
 from pricelens.llm.chat_format import conversation_digests, format_conversations, read_turns, text_parts
 from pricelens.llm.components import connected_components
@@ -23,6 +25,7 @@ from pricelens.llm.html_text import main_text
 from pricelens.llm.near_duplicates import near_duplicate_groups
 from pricelens.llm.packing import pack_documents, plan
 from pricelens.llm.repeated_spans import without_repeats
+from pricelens.llm.tables import FILTER_BITS, KeyFilter, key_filter, passes
 from pricelens.llm.token_files import read_token_files, write_token_files
 from pricelens.llm.tokens import tokenizer
 
@@ -283,3 +286,36 @@ def test_main_text_keeps_blocks_named_after_their_words(tag):
 def test_slices_cover_every_row():
     texts = ["ab c", None, "", "déf" * 10, " x"]
     assert zlib.crc32(b"".join(p.data.tobytes() for p in B.slices(pa.array(texts), 5))) == zlib.crc32("".join(t or "" for t in texts).encode())
+
+
+@pytest.mark.parametrize("step", ["count", "candidates", "places", "signatures", "passages"])
+def test_python_workers_hold_little_for_each_batch(step):
+    rng = np.random.default_rng(5)  # made-up words
+    texts = [" ".join(map(str, rng.integers(0, 5000, 700))) for _ in range(900)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(900)), pa.array(texts)], ["id", "text"])
+    none = SimpleNamespace(value=KeyFilter(zlib.compress(np.zeros(1 << (FILTER_BITS - 6), np.uint64))))
+    if step == "passages":
+        batch = batch.select(["text"])
+    run = {
+        "count": lambda: repeated_spans._count(200),
+        "candidates": lambda: repeated_spans._candidates(200, none, none),
+        "places": lambda: repeated_spans._places(200, none, none),
+        "signatures": lambda: near_duplicates._signatures(5),
+        "passages": lambda: decontamination._products(SimpleNamespace(value=(np.ones(decontamination.FEATURES, np.float32), np.ones((decontamination.FEATURES, decontamination.RANK), np.float32)))),
+    }[step]()
+    tracemalloc.start()
+    try:
+        for _ in run([batch]):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < (80e6 if step == "passages" else 60e6)
+    finally:
+        tracemalloc.stop()
+
+
+def test_filters_of_few_keys_are_small_and_lose_none(spark):
+    keys = np.random.default_rng(6).integers(-(2**63), 2**63, 3000)
+    found = key_filter(spark.createDataFrame([(int(k),) for k in keys[:1000]], "key long"), "key")
+    assert found.bits.nbytes <= 1 << 20
+    assert passes(found, keys[:1000].view(np.uint64)).all()
+    assert passes(found, keys[1000:].view(np.uint64)).sum() < 40
+    assert not passes(key_filter(spark.createDataFrame([], "key long"), "key"), keys.view(np.uint64)).any()
