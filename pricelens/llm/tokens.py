@@ -58,6 +58,13 @@ def _cuts(texts: B.Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _strings(words: pa.LargeStringArray) -> list[bytes]:
+    """The UTF-8 bytes of each word; Arrow's own conversion to Python strings takes many times as long."""
+    _, bounds, data = words.buffers()
+    bounds, data = np.frombuffer(bounds, np.int64)[words.offset :][: len(words) + 1].tolist(), data.to_pybytes()
+    return [data[a:b] for a, b in zip(bounds, bounds[1:])]
+
+
 class WordTokenizer:
     """Encodes texts exactly as the library does, without special tokens added."""
 
@@ -68,7 +75,7 @@ class WordTokenizer:
         self.model = Tokenizer.from_file(path)
         self.between = self.model.encode(_BETWEEN, add_special_tokens=False).ids
         # Every known word has a number; its ids lie in ``ids`` between two ``bounds``.
-        self.known: dict[str, int] = {}
+        self.known: dict[bytes, int] = {}
         self.ids, self.bounds, self.again = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, bool)
 
     def _forget(self, keep: np.ndarray) -> None:
@@ -96,10 +103,10 @@ class WordTokenizer:
         ends = np.flatnonzero(ids == self.between[0])
         return (np.delete(ids, ends), np.diff(ends, prepend=-1) - 1) if len(ends) == len(words) else None
 
-    def _learn(self, plain: list[str], others: list[str]) -> None:
+    def _learn(self, words: list[bytes], plain: list[str], others: list[str]) -> None:
         """Number new words, first those of a space and letters: together they cost half as much as alone."""
-        words, found = plain + others, self._joined_ids(plain)
-        parts = [found, self._ids(others)] if found else [self._ids(words)]
+        found = self._joined_ids(plain)
+        parts = [found, self._ids(others)] if found else [self._ids(plain + others)]
         ends = self.bounds[-1] + np.cumsum(np.concatenate([counts for _, counts in parts]))
         self.ids = np.concatenate((self.ids, *(ids for ids, _ in parts)))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
@@ -113,7 +120,7 @@ class WordTokenizer:
         start = _cuts(texts)
         bounds = np.append(start, len(texts.data)).astype(np.int64)
         pieces = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(bounds), pa.py_buffer(texts.data)).dictionary_encode()
-        words = pieces.dictionary.to_pylist()
+        words = _strings(pieces.dictionary)
         number = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         old, new = number >= 0, np.flatnonzero(number < 0)
         self.again[number[old]] = True
@@ -122,10 +129,12 @@ class WordTokenizer:
             self._forget(keep)
             number[old] = np.searchsorted(keep, number[old])
         if len(new):
-            plain = np.fromiter((words[k][0] == " " and words[k][1:].isalpha() for k in new), bool, len(new))
-            first, others = new[plain], new[~plain]
-            number[np.concatenate((first, others))] = len(self.known) + np.arange(len(new))
-            self._learn([words[k] for k in first], [words[k] for k in others])
+            text = [words[k].decode() for k in new.tolist()]
+            plain = np.fromiter((w[0] == " " and w[1:].isalpha() for w in text), bool, len(new))
+            order = np.concatenate((np.flatnonzero(plain), np.flatnonzero(~plain)))
+            number[new[order]] = len(self.known) + np.arange(len(new))
+            text, first = [text[k] for k in order.tolist()], np.count_nonzero(plain)
+            self._learn([words[k] for k in new[order].tolist()], text[:first], text[first:])
         begin, size = self.bounds[number], self.bounds[number + 1] - self.bounds[number]
         which = pieces.indices.to_numpy()
         many = size[which]

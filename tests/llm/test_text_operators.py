@@ -131,6 +131,12 @@ def test_tokens_stay_right_when_words_are_forgotten(monkeypatch):
         assert small.encode(part)[0].tolist() == [i for t in texts for i in small.model.encode(t, add_special_tokens=False).ids]
 
 
+def test_words_are_taken_from_arrow_as_bytes():
+    words = pa.array(["left out", " élan", "", "x", "字 "], pa.large_string())
+    assert tokens._strings(words[1:]) == [" élan".encode(), b"", b"x", "字 ".encode()]
+    assert tokens._strings(words[:0]) == []
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_new_words_are_encoded_many_at_a_time(name):
     """Made-up words, some with marks, digits or the sign that stands between words in a string."""
