@@ -68,10 +68,35 @@ def _frequencies(batches):
 
 
 def _row_sums(vectors: np.ndarray, grid: np.ndarray) -> np.ndarray:
-    """For each row of ``grid``, the sum of the vectors that it names; 512 rows at a time gather 2 MB."""
+    """For each row of ``grid``, the sum of the vectors that it names; 512 rows at a time stay in the processor's cache."""
     out = np.empty((len(grid), vectors.shape[1]), vectors.dtype)
     for k in range(0, len(grid), 512):
-        vectors[grid[k : k + 512]].sum(1, out=out[k : k + 512])
+        names, part = grid[k : k + 512], out[k : k + 512]
+        part[:] = vectors[names[:, 0]]
+        for column in range(1, grid.shape[1]):
+            part += vectors[names[:, column]]
+    return out
+
+
+def _group_sums(vectors: np.ndarray, member: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the vectors named in ``member``, whose groups begin at ``first``.
+
+    Groups are cut into runs of 1, 2 and 4 members and any number of 8, so that runs of
+    one length are summed together; the sums of the eights are then grouped the same way.
+    """
+    size = np.diff(first, append=len(member))
+    out = np.zeros((len(first), vectors.shape[1]), vectors.dtype)
+    for width in (1, 2, 4):
+        group = np.flatnonzero(size & width)
+        begin = first[group] + (size[group] & (width - 1))
+        out[group] += _row_sums(vectors, member[begin[:, None] + np.arange(width)])
+    large = np.flatnonzero(size >= 8)
+    if len(large):
+        runs = size[large] // 8
+        before = np.cumsum(runs) - runs
+        begin = np.repeat(first[large] + size[large] % 8 - 8 * before, runs) + 8 * np.arange(runs.sum())
+        eights = _row_sums(vectors, member[begin[:, None] + np.arange(8)])
+        out[large] += _group_sums(eights, np.arange(len(eights)), before)
     return out
 
 
@@ -89,17 +114,15 @@ def _products(shared):
                     continue
                 passage = _passages(grid, text)
                 start = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
-                seen = np.add.reduceat(_row_sums(weighted, grid), start)
+                whole = np.full((len(start), ROWS, STEP), FEATURES, np.int64)
+                whole[passage, np.arange(len(passage)) - start[passage]] = grid
+                seen = _row_sums(weighted, whole.reshape(-1, ROWS * STEP))
                 flat = grid.ravel()
                 order = np.argsort(flat.astype(np.int16), kind="stable")  # a radix sort
                 order = order[: np.count_nonzero(flat != FEATURES)]
                 feature = flat[order]
                 first = np.flatnonzero(np.concatenate(([True], feature[1:] != feature[:-1]))[: len(feature)])
-                rows = np.repeat(passage, STEP)[order]
-                for k in range(0, len(first), 256):  # bounds the gathered rows
-                    part = first[k : k + 256]
-                    end = first[k + 256] if k + 256 < len(first) else len(rows)
-                    total[feature[part]] += np.add.reduceat(seen[rows[part[0] : end]], part - part[0])
+                total[feature[first]] += _group_sums(seen, np.repeat(passage, STEP)[order], first)
         total *= weight[:, None]
         blocks = total.reshape(-1, 64 * RANK)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks))), pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "part"])
@@ -150,7 +173,7 @@ def _vectors(space: np.ndarray, grid: np.ndarray, text: np.ndarray) -> list[np.n
     for k in range(ROWS):
         if 0 < k < len(parts):
             total[:-k] += parts[k:] * (text[k:] == text[:-k])[:, None]
-        out.append(total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-12))
+        out.append(total / np.maximum(np.sqrt(np.einsum("ij,ij->i", total, total)), 1e-12)[:, None])
     return out
 
 
@@ -181,7 +204,8 @@ class _Queries:
         for rows in range(1, ROWS + 1):
             for k in range(0, len(self.owner[rows - 1]), 256):  # bounds the matrix of cosines
                 part = slice(k, k + 256)
-                row, query = np.nonzero(vectors[rows - 1] @ np.array(self.vectors[rows - 1][part], np.float32).T >= cosine)
+                wanted = np.array(self.vectors[rows - 1][part], np.float32)
+                row, query = np.divmod(np.flatnonzero(vectors[rows - 1] @ wanted.T >= cosine), len(wanted))
                 item, shift = np.array(self.owner[rows - 1][part])[query], np.array(self.shift[rows - 1][part])[query]
                 at = np.minimum(word[row][:, None] + np.arange(rows * STEP), len(hashes) - 1)
                 keys = B.mix(hashes[at] + item[:, None].astype(np.uint64))

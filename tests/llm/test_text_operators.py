@@ -219,6 +219,17 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert language_id.train(docs.limit(0)) is None
 
 
+def test_vectors_are_summed_by_group():
+    rnd = np.random.default_rng(3)
+    vectors = rnd.integers(-9, 9, (50, 4)).astype(np.float32)
+    size = np.array([1, 7, 8, 9, 64, 1, 1000, 15, 16, 2])
+    member = rnd.integers(0, 50, size.sum())
+    first = np.cumsum(size) - size
+    wanted = [vectors[member[a : a + n]].sum(0).tolist() for a, n in zip(first, size)]
+    assert decontamination._group_sums(vectors, member, first).tolist() == wanted
+    assert len(decontamination._group_sums(vectors, member[:0], first[:0])) == 0
+
+
 def test_leaks_are_found_reworded(spark, docs):
     item = made_up(2, 60).split()[5:45]
     reworded = " ".join(w if k % 9 else "other" for k, w in enumerate(item))
